@@ -103,7 +103,7 @@ def name_search(text: str | Column, search: str | None) -> Column:
 def integer_text(c: str | Column) -> Column:
     """True when the text is an optionally signed base-10 integer that fits 64 bits."""
     v = col(c)
-    return v.rlike(r"^[+-]?[0-9]+$") & F.try_cast(v, "bigint").isNotNull()
+    return v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()
 
 
 def strip_text(c: str | Column) -> Column:
