@@ -36,7 +36,7 @@ def _number(text: Column) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit("0"))
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
+def parse_polls(polls: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct polls with decoded fields, validity, header values and occupied slots.
 
     A poll is online when it has a non-empty reply whose numbers all parse:
@@ -47,7 +47,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     # Decode below the de-duplication aggregate: a later filter on ``online``
     # then stops at the aggregate instead of re-inlining the decoder.
     decoded = polls.select("server_id", "poll_id", "ts", decode_fields("payload").alias("f"))
-    base = distinct_polls(decoded)
+    base = distinct_polls(decoded) if distinct else decoded
     num = F.coalesce(field("f", "numplayers"), F.lit("0"))
     mx = F.coalesce(field("f", "maxplayers"), F.lit("64"))
     n = num.try_cast("bigint")
@@ -110,8 +110,8 @@ STATUS_COLUMNS = ["server_id", "poll_id", "ts", "online", "host", "map_slug", "m
                   "tickets_team1", "tickets_team2"]
 
 
-def status_rows(polls: DataFrame) -> DataFrame:
-    return parse_polls(polls).select("server_id", "poll_id", "ts", "online", *status_columns(),
+def status_rows(polls: DataFrame, distinct: bool = True) -> DataFrame:
+    return parse_polls(polls, distinct).select("server_id", "poll_id", "ts", "online", *status_columns(),
                                      "_slots")
 
 
