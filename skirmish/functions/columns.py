@@ -60,7 +60,8 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 def clock(seconds: str | Column) -> Column:
     """Whole seconds as ``HH:MM:SS``; hours take at least two digits and are not capped."""
     s = col(seconds)
-    return F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor(s % 3600 / 60), s % 60)
+    return F.when(s.isNotNull(), F.format_string("%02d:%02d:%02d", F.floor(s / 3600),
+                                                 F.floor(s % 3600 / 60), s % 60))
 
 
 def duration_label(seconds: str | Column) -> Column:

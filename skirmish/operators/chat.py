@@ -127,3 +127,21 @@ def game_chat(t: Tables, game_id: int | None = None) -> DataFrame:
     return top_per_group(chat, ["game_id"], [F.col("inserttime").asc_nulls_last(), F.col("id")],
                          None).select("game_id", "position", "inserttime", "player_id",
                                        "player_name", "text", "channel")
+
+
+# Reference SQL (DuckDB).
+
+PENDING_LOGS_SQL = """
+SELECT DISTINCT f.server_id, f.file_name, f.modified FROM server_files f
+WHERE f.file_name LIKE 'ev\\_%.xml' ESCAPE '\\'
+  AND NOT EXISTS (SELECT 1 FROM server_files m
+                  WHERE m.server_id = f.server_id AND m.file_name = f.file_name || '.parsed')
+"""
+
+LATEST_LOGS_SQL = """
+SELECT server_id, file_name, modified, n_chars FROM (
+  SELECT server_id, file_name, modified, length(content) AS n_chars,
+         row_number() OVER (PARTITION BY server_id ORDER BY modified DESC, file_name DESC) AS rn
+  FROM server_files WHERE file_name LIKE 'ev\\_%.xml' ESCAPE '\\')
+WHERE rn = 1
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.columns import contains_pattern, ratio, strip_text, text_key
 from skirmish.functions.ordering import bounded_broadcast, number_rows
 from skirmish.operators.leaderboards import MAX_BROADCAST_TAGS, clan_member_ids
-from skirmish.operators.ranking import stored_ranking
+from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
 from skirmish.sources.tables import Tables, on_tables
 
 
@@ -90,3 +90,36 @@ def remove_clan_tags(tags: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("clan_key").isNotNull()).distinct()
     keyed = tags.select("clan_tag", text_key("clan_tag").alias("clan_key"))
     return keyed.join(gone, "clan_key", "left_anti").select("clan_tag")
+
+
+# Reference SQL (DuckDB): LIKE with backslash as the escape, so a backslash in a tag is
+# doubled to match itself.
+
+CLAN_MEMBERS_SQL = """
+SELECT p.id, p.name FROM players p
+WHERE EXISTS (SELECT 1 FROM clan_tags c WHERE c.clan_tag IS NOT NULL
+              AND p.name ILIKE '%' || replace(c.clan_tag, '\\', '\\\\') || '%' ESCAPE '\\')
+"""
+
+CLAN_RANKING_SQL = """
+WITH k AS (""" + RANKING_TABLE_SQL + """),
+     m AS (SELECT lower(rtrim(c.clan_tag)) AS ck, k.score, k.kills, k.deaths, k.rounds_played
+           FROM clan_tags c JOIN k ON c.clan_tag IS NOT NULL
+             AND k.playername ILIKE '%' || replace(c.clan_tag, '\\', '\\\\') || '%' ESCAPE '\\'),
+     shown AS (SELECT lower(rtrim(clan_tag)) AS ck, min(clan_tag) AS clan_tag FROM clan_tags
+               WHERE clan_tag IS NOT NULL GROUP BY 1),
+     agg AS (SELECT ck, count(*) AS members, sum(score) AS total_score, sum(kills) AS total_kills,
+                    sum(deaths) AS total_deaths, sum(rounds_played) AS total_rounds FROM m GROUP BY ck)
+SELECT row_number() OVER (ORDER BY a.total_score DESC NULLS LAST, s.clan_tag) AS position,
+       s.clan_tag, a.members, a.total_score, a.total_kills,
+       CAST(sign(a.total_kills) * sign(a.total_deaths) * ((2 * abs(a.total_kills) * 10000
+            + abs(a.total_deaths)) // nullif(2 * abs(a.total_deaths), 0)) AS DOUBLE) / 10000 AS avg_kd,
+       a.total_rounds
+FROM agg a JOIN shown s ON s.ck = a.ck
+"""
+
+CLAN_TAG_LIST_SQL = """
+SELECT row_number() OVER (ORDER BY clan_tag IS NOT NULL, lower(clan_tag), clan_tag) AS position,
+       clan_tag
+FROM clan_tags
+"""

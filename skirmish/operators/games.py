@@ -215,3 +215,97 @@ def site_summary(t: Tables) -> DataFrame:
         F.countDistinct("player_id").alias("ranked_players"),
         F.coalesce(F.sum("kills"), F.lit(0)).cast("bigint").alias("kills"),
     ).select("ranked_players", games.alias("games"), "kills", identities.alias("identities"))
+
+
+# Reference SQL (DuckDB, tables as views under their names), written in the naive
+# shape: NOT EXISTS for the band anti-join, plain joins and global row numbers.
+
+SURVIVING_GAMES_SQL = """
+SELECT g.id, g.servername, g.map, g.starttime FROM games g
+WHERE g.map IS NULL OR g.starttime IS NULL OR NOT EXISTS (
+  SELECT 1 FROM games h
+  WHERE h.id > g.id AND h.map IS NOT NULL AND h.starttime IS NOT NULL
+    AND lower(rtrim(h.map)) = lower(rtrim(g.map))
+    AND abs(epoch(h.starttime) - epoch(g.starttime)) <= 60)
+"""
+
+GAMES_LIST_SQL = """
+WITH kept AS (
+  SELECT g.* FROM games g
+  WHERE g.map IS NULL OR g.starttime IS NULL OR NOT EXISTS (
+    SELECT 1 FROM games h
+    WHERE h.id > g.id AND h.map IS NOT NULL AND h.starttime IS NOT NULL
+      AND lower(rtrim(h.map)) = lower(rtrim(g.map))
+      AND abs(epoch(h.starttime) - epoch(g.starttime)) <= 60)),
+counts AS (
+  SELECT r.game_id, count(DISTINCT ps.player_id) AS n
+  FROM playerstats ps JOIN rounds r ON ps.round_id = r.id
+  GROUP BY r.game_id)
+SELECT row_number() OVER (ORDER BY k.starttime DESC NULLS LAST, k.id DESC) AS position,
+       k.id, k.starttime AS start_time, k.servername AS server_name, k.modid AS mod_name,
+       k.map AS map_name, k.game_mode AS gamemode, coalesce(c.n, 0) AS player_count,
+       (SELECT count(*) FROM kept) AS total
+FROM kept k LEFT JOIN counts c ON c.game_id = k.id
+"""
+
+GAME_HEADERS_SQL = """
+SELECT id, starttime AS start_time, servername AS server_name, modid AS mod_name,
+       map AS map_name, game_mode AS gamemode, gametime, maxplayers, scorelimit
+FROM games
+"""
+
+GAME_ROUNDS_SQL = """
+SELECT game_id, row_number() OVER (PARTITION BY game_id ORDER BY id) AS round_no, id, starttime,
+       endtime, endtype, winning_team, start_tickets_team1, start_tickets_team2,
+       end_tickets_team1, end_tickets_team2
+FROM rounds WHERE game_id IS NOT NULL
+"""
+
+ROUND_OUTCOMES_SQL = """
+SELECT id, winner, tickets1, tickets2, s AS duration_sec,
+       CASE WHEN s >= 3600 THEN CAST(s // 3600 AS VARCHAR) || 'h ' || CAST((s % 3600) // 60 AS VARCHAR) || 'm'
+            WHEN s >= 60 THEN CAST(s // 60 AS VARCHAR) || 'm'
+            ELSE CAST(s AS VARCHAR) || 's' END AS duration,
+       endtime_text
+FROM (
+  SELECT id,
+         CASE WHEN winning_team IS NOT NULL AND winning_team <> 0 THEN winning_team
+              WHEN coalesce(end_tickets_team1, 0) > coalesce(end_tickets_team2, 0) THEN 1
+              WHEN coalesce(end_tickets_team2, 0) > coalesce(end_tickets_team1, 0) THEN 2
+              ELSE 0 END AS winner,
+         coalesce(end_tickets_team1, 0) AS tickets1, coalesce(end_tickets_team2, 0) AS tickets2,
+         coalesce(CAST(epoch(endtime) - epoch(starttime) AS BIGINT), 0) AS s,
+         coalesce(strftime(endtime, '%Y-%m-%d %H:%M'), '') AS endtime_text
+  FROM rounds)
+"""
+
+GAME_SCOREBOARD_SQL = """
+SELECT r.game_id,
+       row_number() OVER (PARTITION BY r.game_id ORDER BY ps.score DESC NULLS LAST, ps.id) AS position,
+       ps.id, ps.round_id, ps.player_id, p.name AS player_name, ps.team, ps.score, ps.kills,
+       ps.deaths, ps.tks, ps.captures, ps.attacks, ps.defences, ps.objectives, ps.heals, ps.repairs
+FROM playerstats ps
+JOIN rounds r ON ps.round_id = r.id
+JOIN games g ON r.game_id = g.id
+JOIN players p ON ps.player_id = p.id
+"""
+
+SITE_SUMMARY_SQL = """
+SELECT (SELECT count(DISTINCT ps.player_id) FROM playerstats ps
+        WHERE ps.player_id IN (SELECT id FROM players)) AS ranked_players,
+       (SELECT count(*) FROM games) AS games,
+       (SELECT coalesce(sum(ps.kills), 0) FROM playerstats ps
+        WHERE ps.player_id IN (SELECT id FROM players)) AS kills,
+       (SELECT count(*) FROM players) AS identities
+"""
+
+RECENT_ROUNDS_SQL = """
+WITH last AS (
+  SELECT r.* FROM rounds r
+  WHERE r.endtime IS NOT NULL AND r.game_id IN (SELECT id FROM games)
+  ORDER BY r.endtime DESC, r.id DESC LIMIT 10)
+SELECT row_number() OVER (ORDER BY l.endtime DESC, l.id DESC) AS position, l.id, g.map, o.winner,
+       o.tickets1, o.tickets2, o.duration,
+       (SELECT count(*) FROM playerstats ps WHERE ps.round_id = l.id) AS players, o.endtime_text
+FROM last l JOIN games g ON g.id = l.game_id JOIN (""" + ROUND_OUTCOMES_SQL + """) o ON o.id = l.id
+"""

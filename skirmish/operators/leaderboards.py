@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skirmish.functions.columns import contains_pattern, name_search, ratio
 from skirmish.functions.ordering import bounded_broadcast, number_rows, top_rows
-from skirmish.operators.ranking import stored_ranking
+from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
 from skirmish.sources.tables import Tables, on_tables
 
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
@@ -170,3 +170,47 @@ def search_players(t: Tables, name: str = "", server: str = "", day: int | None
     top = top_rows(rows, [F.col("score").desc_nulls_last(), F.col("id")], k)
     return top.select("position", "id", "name", "score", "kills", "deaths", "kd", "sr", "tks",
                       "rounds", "last_seen")
+
+
+# Reference SQL (DuckDB) for the default parameters.
+
+WEEKLY_LEADERBOARD_SQL = """
+SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, id) AS position, *
+FROM (
+  SELECT p.id, p.name, sum(ps.score) score, sum(ps.kills) kills, sum(ps.deaths) deaths,
+         CAST(sign(sum(ps.kills)) * sign(sum(ps.deaths)) * ((2 * abs(sum(ps.kills)) * 10000
+              + abs(sum(ps.deaths))) // nullif(2 * abs(sum(ps.deaths)), 0)) AS DOUBLE) / 10000 AS kd,
+         CAST(sign(sum(ps.score)) * ((2 * abs(sum(ps.score)) * 10000 + count(DISTINCT ps.round_id))
+              // (2 * count(DISTINCT ps.round_id))) AS DOUBLE) / 10000 AS sr,
+         sum(ps.tks) tks, count(DISTINCT ps.round_id) rounds, sum(ps.first) gold,
+         sum(ps.second) silver, sum(ps.third) bronze, sum(ps.repairs) repairs,
+         sum(ps.heals) heal_points
+  FROM playerstats ps
+  JOIN rounds r ON r.id = ps.round_id
+  JOIN players p ON p.id = ps.player_id
+  WHERE r.starttime >= TIMESTAMP '2026-04-01 00:00:00' - INTERVAL 7 DAY
+  GROUP BY p.id, p.name)
+"""
+
+ALL_TIME_LEADERBOARD_SQL = """
+SELECT row_number() OVER (ORDER BY b.score DESC NULLS LAST, b.player_id) AS position,
+       b.player_id AS id, b.playername AS name, b.rank, b.score, b.kills, b.deaths,
+       b.kdrate AS kd,
+       CAST(sign(b.score) * ((2 * abs(b.score) * 10000 + b.rounds_played)
+            // (2 * b.rounds_played)) AS DOUBLE) / 10000 AS sr,
+       b.tks, b.rounds_played AS rounds, b."first" AS gold, b."second" AS silver, b."third" AS bronze,
+       b.repairs, b.heals AS heal_points, b.last_visit AS last_seen
+FROM (""" + RANKING_TABLE_SQL + """) b
+"""
+
+PLAYERS_ON_SERVER_SQL = """
+SELECT g.servername, ps.player_id, count(DISTINCT ps.round_id) AS rounds
+FROM playerstats ps JOIN rounds r ON r.id = ps.round_id JOIN games g ON g.id = r.game_id
+WHERE ps.player_id IS NOT NULL AND g.servername IS NOT NULL
+GROUP BY g.servername, ps.player_id
+"""
+
+RANKED_TOTAL_SQL = """
+SELECT count(*) AS total FROM players p
+WHERE EXISTS (SELECT 1 FROM playerstats ps WHERE ps.player_id = p.id)
+"""

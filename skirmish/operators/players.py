@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skirmish.functions.columns import clock, name_search, percent, ratio
 from skirmish.functions.ordering import number_rows, top_per_group
-from skirmish.operators.games import surviving_games
-from skirmish.operators.ranking import stored_ranking
+from skirmish.operators.games import SURVIVING_GAMES_SQL, surviving_games
+from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
 from skirmish.sources.tables import Tables, on_tables
 
 
@@ -177,3 +177,105 @@ def merge_candidates(t: Tables, name: str = "") -> DataFrame:
     return numbered.select("position", "id", "name", "keyhash", "last_seen", "score", "kills",
                            "deaths", "rounds_played", "rank",
                            (F.col("position") == 1).alias("suggested_primary"))
+
+
+# Reference SQL (DuckDB). pct rounds half away from zero to 2 places.
+
+PLAYER_PROFILES_SQL = """
+SELECT p.id, p.name, p.keyhash, p.inserttime, k.rank, k.score, k.kills, k.deaths, k.kdrate AS kd,
+       CAST(sign(k.score) * ((2 * abs(k.score) * 10000 + k.rounds_played)
+            // (2 * k.rounds_played)) AS DOUBLE) / 10000 AS sr,
+       k.tks, k.rounds_played AS rounds, k."first" AS gold, k."second" AS silver, k."third" AS bronze,
+       k.repairs, k.heals AS heal_points, k.captures, k.attacks, k.defences, k.objectives,
+       k.last_visit AS last_seen
+FROM players p LEFT JOIN (""" + RANKING_TABLE_SQL + """) k ON k.player_id = p.id
+"""
+
+PLAYER_WEAPON_SHARES_SQL = """
+WITH w AS (SELECT player_id, weapon, sum(times_used) AS kills FROM kills_weapon
+           WHERE player_id IS NOT NULL GROUP BY player_id, weapon),
+     t AS (SELECT player_id, sum(kills) AS total FROM playerstats GROUP BY player_id),
+     n AS (SELECT w.*, row_number() OVER (PARTITION BY w.player_id
+                  ORDER BY w.kills DESC NULLS LAST, w.weapon ASC NULLS FIRST) AS position FROM w)
+SELECT n.player_id, n.position, n.weapon, n.kills,
+       CAST(sign(n.kills) * sign(t.total) * ((2 * abs(n.kills) * 10000 + abs(t.total))
+            // nullif(2 * abs(t.total), 0)) AS DOUBLE) / 100 AS pct
+FROM n LEFT JOIN t ON t.player_id = n.player_id WHERE n.position <= 30
+"""
+
+PLAYER_VEHICLE_TIMES_SQL = """
+WITH v AS (SELECT player_id, vehicle, sum(drivetime) AS total FROM drives
+           WHERE player_id IS NOT NULL GROUP BY player_id, vehicle),
+     o AS (SELECT player_id, sum(drivetime) AS own FROM drives WHERE player_id IS NOT NULL
+           GROUP BY player_id),
+     n AS (SELECT v.*, CAST(round_even(v.total, 0) AS BIGINT) AS seconds FROM v),
+     r AS (SELECT n.*, row_number() OVER (PARTITION BY n.player_id
+                  ORDER BY n.seconds DESC NULLS LAST, n.vehicle ASC NULLS FIRST) AS position FROM n)
+SELECT r.player_id, r.position, r.vehicle, r.seconds,
+       printf('%02d:%02d:%02d', r.seconds // 3600, (r.seconds % 3600) // 60, r.seconds % 60) AS time_fmt,
+       round(r.total * 100 / nullif(o.own, 0), 2) AS pct
+FROM r JOIN o ON o.player_id = r.player_id WHERE r.position <= 25
+"""
+
+TOP_VICTIMS_SQL = """
+WITH e AS (SELECT k.player_id, k.victim_id, p.name AS victim_name, sum(k.times_killed) AS kills
+           FROM kills_player k JOIN players p ON p.id = k.victim_id
+           WHERE k.player_id IS NOT NULL GROUP BY k.player_id, k.victim_id, p.name),
+     t AS (SELECT player_id, sum(kills) AS total FROM playerstats GROUP BY player_id),
+     n AS (SELECT e.*, row_number() OVER (PARTITION BY e.player_id
+                  ORDER BY e.kills DESC NULLS LAST, e.victim_id) AS position FROM e)
+SELECT n.player_id, n.position, n.victim_id, n.victim_name, n.kills,
+       CAST(sign(n.kills) * sign(t.total) * ((2 * abs(n.kills) * 10000 + abs(t.total))
+            // nullif(2 * abs(t.total), 0)) AS DOUBLE) / 100 AS pct
+FROM n LEFT JOIN t ON t.player_id = n.player_id WHERE n.position <= 15
+"""
+
+TOP_ASSASSINS_SQL = """
+WITH e AS (SELECT k.victim_id, k.player_id AS killer_id, p.name AS killer_name,
+                  sum(k.times_killed) AS kills
+           FROM kills_player k JOIN players p ON p.id = k.player_id
+           WHERE k.victim_id IS NOT NULL GROUP BY k.victim_id, k.player_id, p.name),
+     t AS (SELECT player_id, sum(deaths) AS total FROM playerstats GROUP BY player_id),
+     n AS (SELECT e.*, row_number() OVER (PARTITION BY e.victim_id
+                  ORDER BY e.kills DESC NULLS LAST, e.killer_id) AS position FROM e)
+SELECT n.victim_id, n.position, n.killer_id, n.killer_name, n.kills,
+       CAST(sign(n.kills) * sign(t.total) * ((2 * abs(n.kills) * 10000 + abs(t.total))
+            // nullif(2 * abs(t.total), 0)) AS DOUBLE) / 100 AS pct
+FROM n LEFT JOIN t ON t.player_id = n.victim_id WHERE n.position <= 15
+"""
+
+PLAYER_MAP_SCORES_SQL = """
+WITH m AS (SELECT ps.player_id, g.map AS map_name, sum(ps.score) score, sum(ps.kills) kills,
+                  sum(ps.deaths) deaths
+           FROM playerstats ps JOIN rounds r ON r.id = ps.round_id JOIN games g ON g.id = r.game_id
+           WHERE ps.player_id IS NOT NULL GROUP BY ps.player_id, g.map),
+     t AS (SELECT player_id, sum(score) AS total FROM playerstats GROUP BY player_id),
+     n AS (SELECT m.*, row_number() OVER (PARTITION BY m.player_id
+                  ORDER BY m.score DESC NULLS LAST, m.map_name ASC NULLS FIRST) AS position FROM m)
+SELECT n.player_id, n.position, n.map_name, n.score, n.kills, n.deaths,
+       CAST(sign(n.score) * sign(t.total) * ((2 * abs(n.score) * 10000 + abs(t.total))
+            // nullif(2 * abs(t.total), 0)) AS DOUBLE) / 100 AS pct
+FROM n LEFT JOIN t ON t.player_id = n.player_id WHERE n.position <= 20
+"""
+
+PLAYER_RECENT_GAMES_SQL = """
+WITH kept AS (""" + SURVIVING_GAMES_SQL + """),
+     pg AS (SELECT ps.player_id, r.game_id, sum(ps.score) score, sum(ps.kills) kills,
+                   sum(ps.deaths) deaths
+            FROM playerstats ps JOIN rounds r ON r.id = ps.round_id
+            WHERE ps.player_id IS NOT NULL GROUP BY ps.player_id, r.game_id),
+     n AS (SELECT pg.*, g.starttime, g.servername, g.modid, g.map, g.game_mode,
+                  row_number() OVER (PARTITION BY pg.player_id
+                       ORDER BY g.starttime DESC NULLS LAST, pg.game_id DESC) AS position
+           FROM pg JOIN games g ON g.id = pg.game_id WHERE g.id IN (SELECT id FROM kept))
+SELECT player_id, position, game_id, starttime AS start_time, servername AS server_name,
+       modid AS mod_name, map AS map_name, game_mode AS gamemode, score, kills, deaths
+FROM n WHERE position <= 20
+"""
+
+PLAYER_NICKNAMES_SQL = """
+SELECT player_id, row_number() OVER (PARTITION BY player_id
+           ORDER BY times_used DESC NULLS LAST, nickname ASC NULLS FIRST) AS position,
+       nickname AS name, times_used AS usage_count
+FROM nicknames WHERE player_id IS NOT NULL
+"""

@@ -90,3 +90,37 @@ def last_seen(t: Tables) -> DataFrame:
     rounds = t.rounds.select(F.col("id").alias("round_id"), "endtime")
     return (refs.join(rounds, "round_id", "left")
             .groupBy("player_id").agg(F.max("endtime").alias("last_seen")))
+
+
+# Reference SQL (DuckDB). Ratios round half away from zero with integer arithmetic:
+# sign(n)*sign(d) * ((2*|n|*10^s + |d|) // (2*|d|)) / 10^s.
+
+REBUILT_RANKING_SQL = """
+SELECT s.player_id, p.name AS playername, s.score, s.kills, s.deaths,
+       CAST(sign(s.kills) * sign(s.deaths) * ((2 * abs(s.kills) * 10000 + abs(s.deaths))
+            // nullif(2 * abs(s.deaths), 0)) AS DOUBLE) / 10000 AS kdrate,
+       s.tks, s.captures, s.attacks, s.defences, s.objectives, s.heals, s.repairs,
+       s."first", s."second", s."third", s.rounds_played
+FROM (SELECT player_id, sum(score) score, sum(kills) kills, sum(deaths) deaths, sum(tks) tks,
+             sum(captures) captures, sum(attacks) attacks, sum(defences) defences,
+             sum(objectives) objectives, sum(heals) heals, sum(repairs) repairs,
+             sum("first") AS "first", sum("second") AS "second", sum("third") AS "third", count(*) rounds_played
+      FROM playerstats WHERE player_id IS NOT NULL GROUP BY player_id) s
+JOIN players p ON p.id = s.player_id
+"""
+
+RANKING_TABLE_SQL = """
+SELECT b.player_id, b.playername,
+       row_number() OVER (ORDER BY b.score DESC NULLS LAST, b.player_id) AS rank,
+       b.score, b.kills, b.deaths, b.kdrate, b.tks, b.captures, b.attacks, b.defences,
+       b.objectives, b.heals, b.repairs, b."first", b."second", b."third", b.rounds_played,
+       (SELECT max(r.endtime) FROM playerstats ps JOIN rounds r ON r.id = ps.round_id
+        WHERE ps.player_id = b.player_id) AS last_visit
+FROM (""" + REBUILT_RANKING_SQL + """) b
+"""
+
+LAST_SEEN_SQL = """
+SELECT ps.player_id, max(r.endtime) AS last_seen
+FROM playerstats ps LEFT JOIN rounds r ON r.id = ps.round_id
+WHERE ps.player_id IS NOT NULL GROUP BY ps.player_id
+"""

@@ -384,3 +384,21 @@ def uptime_report(log: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFr
 def uptime_tracking(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per server 30-day uptime from one probe per status poll."""
     return uptime_report(probes(t.polls), as_of)
+
+
+# Reference SQL (DuckDB).
+
+UPTIME_SQL = """
+WITH p AS (SELECT DISTINCT server_id, poll_id, ts,
+                  CASE WHEN payload IS NOT NULL AND octet_length(payload) > 0 THEN 1 ELSE 0 END AS online
+           FROM polls),
+     a AS (SELECT server_id,
+                  count(*) FILTER (WHERE ts >= TIMESTAMP '2026-04-01 00:00:00' - INTERVAL 30 DAY
+                                   AND ts <= TIMESTAMP '2026-04-01 00:00:00') AS probes,
+                  sum(online) FILTER (WHERE ts >= TIMESTAMP '2026-04-01 00:00:00' - INTERVAL 30 DAY
+                                      AND ts <= TIMESTAMP '2026-04-01 00:00:00') AS up
+           FROM p GROUP BY server_id)
+SELECT server_id, probes,
+       CAST((2 * coalesce(up, 0) * 1000 + probes) // nullif(2 * probes, 0) AS DOUBLE) / 10 AS uptime_pct
+FROM a
+"""

@@ -113,3 +113,37 @@ def top_repairers(t: Tables, k: int = 20) -> DataFrame:
 def top_healers(t: Tables, k: int = 20) -> DataFrame:
     """Players by number of heals (self-heals included), with total heal seconds."""
     return _top_by_count(t, t.heals, "times_healed", "healtime", "heals", "healtime_sec", k)
+
+
+# Reference SQL (DuckDB).
+
+WEAPON_SHARES_SQL = """
+SELECT row_number() OVER (ORDER BY kills DESC NULLS LAST, weapon ASC NULLS FIRST) AS position,
+       weapon, kills,
+       CAST(sign(kills) * sign(whole) * ((2 * abs(kills) * 10000 + abs(whole))
+            // nullif(2 * abs(whole), 0)) AS DOUBLE) / 100 AS pct
+FROM (SELECT weapon, sum(times_used) AS kills, (SELECT sum(times_used) FROM kills_weapon) AS whole
+      FROM kills_weapon GROUP BY weapon)
+ORDER BY position LIMIT 50
+"""
+
+VEHICLE_SHARES_SQL = """
+SELECT row_number() OVER (ORDER BY seconds DESC NULLS LAST, vehicle ASC NULLS FIRST) AS position,
+       vehicle, seconds,
+       printf('%02d:%02d:%02d', seconds // 3600, (seconds % 3600) // 60, seconds % 60) AS time_fmt,
+       round(total * 100 / nullif(whole, 0), 2) AS pct
+FROM (SELECT vehicle, sum(drivetime) AS total, CAST(round_even(sum(drivetime), 0) AS BIGINT) AS seconds,
+             (SELECT sum(drivetime) FROM drives) AS whole
+      FROM drives GROUP BY vehicle)
+ORDER BY position LIMIT 30
+"""
+
+AIR_KILLS_SQL = """
+SELECT row_number() OVER (ORDER BY air_kills DESC NULLS LAST, player_id) AS position, *
+FROM (SELECT p.id AS player_id, p.name, sum(k.times_used) AS air_kills
+      FROM kills_weapon k JOIN players p ON p.id = k.player_id
+      WHERE lower(rtrim(k.weapon)) IN ('ac-47', 'corsair', 'mi8', 'mi8cargo', 'mig17', 'mig21',
+                                       'oh-6', 'uh1assault', 'uh1transport')
+      GROUP BY p.id, p.name)
+ORDER BY position LIMIT 15
+"""
