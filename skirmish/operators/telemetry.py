@@ -10,16 +10,23 @@ sorted in a single task.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skirmish.session import checkpoint_dir
 from skirmish.functions.columns import epoch_seconds, integer_text, ratio, text_key, title_case
-from skirmish.sources.status import decode_fields, distinct_polls, field
+from skirmish.sources.status import distinct_polls, field, with_fields
 from skirmish.sources.tables import Tables, on_tables
 
+# Python workers receive this module's functions by value, so executors need
+# only pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 DAY = 86_400
 SLOT_KEY = r"^player_(0|[1-9][0-9]*)$"
@@ -44,9 +51,14 @@ def parse_polls(polls: DataFrame, distinct: bool = True) -> DataFrame:
     occupied slot below numplayers. Slots are read from the keys present in
     the reply, so a corrupt player count never expands into a huge array.
     """
-    # Decode below the de-duplication aggregate: a later filter on ``online``
-    # then stops at the aggregate instead of re-inlining the decoder.
-    decoded = polls.select("server_id", "poll_id", "ts", decode_fields("payload").alias("f"))
+    # Hash-partition by poll id first (the shuffle the de-duplication needs
+    # anyway), decode in parallel, then de-duplicate: the aggregate sits above
+    # the decoder, so a later filter on ``online`` stops there instead of
+    # re-inlining the decoder.
+    raw = polls.select("server_id", "poll_id", "ts", "payload")
+    if distinct:
+        raw = raw.repartition("poll_id")
+    decoded = with_fields(raw, "payload", "f").drop("payload")
     base = distinct_polls(decoded) if distinct else decoded
     num = F.coalesce(field("f", "numplayers"), F.lit("0"))
     mx = F.coalesce(field("f", "maxplayers"), F.lit("64"))
@@ -127,8 +139,8 @@ def scoreboard_rows(parsed: DataFrame) -> DataFrame:
 @on_tables
 def status_payload_fields(t: Tables) -> DataFrame:
     """Each distinct poll's reply decoded into key/value fields."""
-    return (distinct_polls(t.polls)
-            .select("poll_id", "server_id", "ts", decode_fields("payload").alias("fields"))
+    return (with_fields(distinct_polls(t.polls))
+            .select("poll_id", "server_id", "ts", "fields")
             .withColumn("n_fields", F.size("fields").cast("bigint"))
             .withColumn("n_fields", F.when(F.col("fields").isNotNull(), F.col("n_fields"))))
 
@@ -208,6 +220,16 @@ def _signature() -> Column:
                        F.coalesce(F.col("tickets_team2"), F.lit(0)).cast("string"))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder.
+
+    Decoded polls feed several branches (windows, per-bucket tables, joins);
+    writing them once is cheaper than decoding every reply once per branch.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def online_segments(status: DataFrame) -> DataFrame:
     online = status.filter("online").withColumn("signature", _signature())
     return change_segments(online)
@@ -216,7 +238,7 @@ def online_segments(status: DataFrame) -> DataFrame:
 @on_tables
 def segment_polls(t: Tables) -> DataFrame:
     """Online polls of each server cut into segments at map or ticket changes."""
-    segs = online_segments(status_rows(t.polls))
+    segs = online_segments(materialized(status_rows(t.polls)))
     return segs.select("server_id", "poll_id", "ts", "segment", "signature", "closed")
 
 
@@ -242,7 +264,7 @@ def closed_segment_pings(status: DataFrame) -> DataFrame:
 @on_tables
 def segment_pings(t: Tables) -> DataFrame:
     """Mean ping (> 0) of each name in each closed segment, to 1 dp, halves up."""
-    pings = closed_segment_pings(status_rows(t.polls))
+    pings = closed_segment_pings(materialized(status_rows(t.polls)))
     return pings.select("server_id", "segment", "name", "start_ts", "close_ts",
                         F.col("samples").cast("bigint"),
                         ratio("ping_sum", "samples", scale=1).alias("avg_ping"))
@@ -332,7 +354,7 @@ def fold_ping_values(values: DataFrame, prior: DataFrame | None = None) -> DataF
 
 def ping_values(polls: DataFrame, players: DataFrame) -> DataFrame:
     """Rounded mean ping per (closed segment, resolved player), after dropping late polls."""
-    status = drop_late(status_rows(polls))
+    status = drop_late(materialized(status_rows(polls)))
     pings = closed_segment_pings(status).filter(F.trim("name") != "")
     x10 = F.floor((F.col("ping_sum") * 20 + F.col("samples")) / (F.col("samples") * 2))
     pings = pings.withColumn("x10", x10.cast("bigint"))

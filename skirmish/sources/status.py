@@ -29,14 +29,19 @@ def decode_fields(payload: str | Column) -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     text = F.decode(p, "ISO-8859-1")
     pair = F.lit(r"\\([^\\]*)\\([^\\]*)")
-    entries = F.arrays_zip(F.regexp_extract_all(text, pair, 1).alias("key"),
-                           F.regexp_extract_all(text, pair, 2).alias("value"))
+    keys = F.regexp_extract_all(text, pair, 1)
+    values = F.regexp_extract_all(text, pair, 2)
+    entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
     empty = F.array().cast("array<struct<key:string,value:string>>")
     last_wins = F.aggregate(
         entries, empty,
         lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)),
     )
-    return F.when(p.isNotNull(), F.map_from_entries(last_wins))
+    # Nearly every reply has distinct keys: build the map directly and fold only
+    # the rare reply that repeats a key.
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    fields = F.when(unique, F.map_from_arrays(keys, values)).otherwise(F.map_from_entries(last_wins))
+    return F.when(p.isNotNull(), fields)
 
 
 def field(fields: str | Column, key: str | Column) -> Column:
@@ -44,3 +49,27 @@ def field(fields: str | Column, key: str | Column) -> Column:
     f = F.col(fields) if isinstance(fields, str) else fields
     k = F.lit(key) if isinstance(key, str) else key
     return F.try_element_at(f, k)
+
+
+def with_fields(df: DataFrame, payload: str = "payload", name: str = "fields") -> DataFrame:
+    """Add the decoded fields map of ``payload`` as column ``name``.
+
+    The same result as ``decode_fields``, staged over three projections so the
+    decoded text and the key and value arrays are each computed once per row
+    (each is used more than once, so Spark keeps the projections apart).
+    """
+    pair = F.lit(r"\\([^\\]*)\\([^\\]*)")
+    staged = (df.withColumn("_text", F.decode(F.col(payload), "ISO-8859-1"))
+              .withColumn("_keys", F.regexp_extract_all("_text", pair, 1))
+              .withColumn("_values", F.regexp_extract_all("_text", pair, 2)))
+    keys, values = F.col("_keys"), F.col("_values")
+    entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
+    empty = F.array().cast("array<struct<key:string,value:string>>")
+    last_wins = F.aggregate(
+        entries, empty,
+        lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)))
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    fields = (F.when(F.col("_text").isNull(), F.lit(None))
+              .when(unique, F.map_from_arrays(keys, values))
+              .otherwise(F.map_from_entries(last_wins)))
+    return staged.withColumn(name, fields).drop("_text", "_keys", "_values")

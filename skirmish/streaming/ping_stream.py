@@ -13,9 +13,11 @@ named by the batch id, so a replayed batch is not folded twice.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ from skirmish.sources.store import publish, read_published, versions
 from skirmish.sources.tables import Tables
 from skirmish.streaming.common import run_folder, table_stream
 
+# Python workers receive this module's functions by value, so executors need
+# only pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEGMENT_SCHEMA = T.StructType([
     T.StructField("server_id", T.StringType()),
     T.StructField("segment", T.LongType()),
