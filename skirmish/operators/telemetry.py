@@ -252,13 +252,16 @@ def segment_bounds(segs: DataFrame) -> DataFrame:
 
 def closed_segment_pings(status: DataFrame) -> DataFrame:
     """Per (server, closed segment, name): ping samples > 0 and their sum."""
-    segs = online_segments(status).filter("closed")
+    every = online_segments(status)
+    segs = every.filter("closed")
     rows = (segs.select("server_id", "segment", F.inline("_slots"))
             .withColumn("ping", F.col("ping").cast("bigint"))
             .filter(F.col("ping") > 0))
     sums = rows.groupBy("server_id", "segment", "name").agg(
         F.count(F.lit(1)).alias("samples"), F.sum("ping").alias("ping_sum"))
-    return sums.join(segment_bounds(segs), ["server_id", "segment"])
+    # Bounds come from all segments: a closed segment's close time is the start
+    # of the next one, which may be the still-open last segment.
+    return sums.join(segment_bounds(every), ["server_id", "segment"])
 
 
 @on_tables
@@ -288,6 +291,11 @@ def drop_late(status: DataFrame, bucket: int = 1 << 20) -> DataFrame:
             .drop("_b", "_inner", "_outer"))
 
 
+def tenths_half_up(total: str, count: str) -> Column:
+    """Mean of positive integers in tenths, rounded half up, in exact integer arithmetic."""
+    return F.expr(f"({total} * 20 + {count}) div ({count} * 2)").cast("bigint")
+
+
 FOLD_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType()),
     T.StructField("avg_tenths", T.LongType()),
@@ -356,8 +364,7 @@ def ping_values(polls: DataFrame, players: DataFrame) -> DataFrame:
     """Rounded mean ping per (closed segment, resolved player), after dropping late polls."""
     status = drop_late(materialized(status_rows(polls)))
     pings = closed_segment_pings(status).filter(F.trim("name") != "")
-    x10 = F.floor((F.col("ping_sum") * 20 + F.col("samples")) / (F.col("samples") * 2))
-    pings = pings.withColumn("x10", x10.cast("bigint"))
+    pings = pings.withColumn("x10", tenths_half_up("ping_sum", "samples"))
     names = pings.select("name").distinct()
     return pings.join(resolve_names(names, players), "name")
 

@@ -14,12 +14,20 @@ def table_stream(spark: SparkSession, location: str, name: str, schema: T.Struct
                  max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``location``, each file once.
 
-    Works for a folder of files (``<name>/`` or ``<name>.parquet/``) and for a
-    single ``<name>.parquet`` file.
+    A table stored as a folder (``<name>.parquet/`` or ``<name>/``) is streamed
+    as that folder; a table stored as a single ``<name>.parquet`` file is
+    streamed from ``location`` with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for candidate in (f"{location.rstrip('/')}/{name}.parquet", f"{location.rstrip('/')}/{name}"):
+        path = jvm.org.apache.hadoop.fs.Path(candidate)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+            return reader.option("recursiveFileLookup", "true").parquet(candidate)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 

@@ -5,9 +5,15 @@ signature, start and per-name ping sums) plus the highest poll id and ts
 seen. Polls at or below the last processed poll id are repeats and are
 skipped; a poll whose ts is not after an earlier poll's is late and is
 dropped. When the signature (map and both tickets) changes, the open
-segment closes and one row per name is emitted. Each micro-batch then folds
-the closed segments into the published ping summary; the summary version is
-named by the batch id, so a replayed batch is not folded twice.
+segment closes and one row per name is emitted, plus one clock row per
+server carrying the newest ts it has seen.
+
+The fold is order-dependent (ordered by close time), so a micro-batch folds
+only the segments that closed at or before the slowest server's clock: no
+later poll can close a segment earlier than that. The rest wait in a pending
+table. The published summary, pending table and server clocks are versioned
+by batch id, so a replayed batch is not folded twice. The reported result is
+the summary with the pending segments folded in.
 """
 
 from __future__ import annotations
@@ -105,6 +111,8 @@ def close_segments(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
             n, total = sums.get(p["name"], (0, 0))
             sums[p["name"]] = (n + 1, total + int(p["ping"]))
     state.update((last_poll_id, max_ts, segment, signature, start_ts, json.dumps(sums)))
+    if max_ts is not None:
+        out.append((server_id, -1, None, _ts(max_ts), None, 0, 0))
     yield pd.DataFrame(out, columns=[f.name for f in SEGMENT_SCHEMA.fields])
 
 
@@ -114,21 +122,48 @@ def closed_segments(polls: DataFrame) -> DataFrame:
         close_segments, SEGMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
 
 
+def _values(segments: DataFrame, players: DataFrame) -> DataFrame:
+    values = segments.withColumn("x10", telemetry.tenths_half_up("ping_sum", "samples"))
+    names = values.select("name").distinct()
+    return values.join(telemetry.resolve_names(names, players), "name").select(
+        "player_id", "close_ts", "server_id", "start_ts", "name", "x10")
+
+
 def _fold_batch(players: DataFrame, output: str):
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in versions(spark, output, "ping_summary"):
+        if batch_id in versions(spark, output, "pending"):
             return
-        x10 = F.floor((F.col("ping_sum") * 20 + F.col("samples")) / (F.col("samples") * 2))
-        values = batch.withColumn("x10", x10.cast("bigint"))
-        names = values.select("name").distinct()
-        values = values.join(telemetry.resolve_names(names, players), "name")
+        clocks = batch.filter(F.col("name").isNull()).select("server_id", F.col("close_ts").alias("ts"))
+        seen = read_published(spark, output, "server_clock")
+        if seen is not None:
+            clocks = clocks.unionByName(seen)
+        clocks = clocks.groupBy("server_id").agg(F.max("ts").alias("ts"))
+        publish(clocks, output, "server_clock", version=batch_id, replace=True)
+        clocks = read_published(spark, output, "server_clock")
+        values = _values(batch.filter(F.col("name").isNotNull()), players)
+        waiting = read_published(spark, output, "pending")
+        if waiting is not None:
+            values = waiting.unionByName(values)
+        values = values.checkpoint(eager=True)
+        mark = clocks.select(F.min("ts")).scalar()
         prior = read_published(spark, output, "ping_summary")
-        summary = telemetry.fold_ping_values(values, prior)
-        publish(summary, output, "ping_summary", version=batch_id)
+        summary = telemetry.fold_ping_values(values.filter(F.col("close_ts") <= mark), prior)
+        publish(summary, output, "ping_summary", version=batch_id, replace=True)
+        publish(values.filter(F.col("close_ts") > mark), output, "pending", version=batch_id,
+                replace=True)
     return fold
 
 
+def final_summary(spark: SparkSession, output: str) -> DataFrame | None:
+    """The published summary with the segments still pending folded in (not written)."""
+    summary = read_published(spark, output, "ping_summary")
+    waiting = read_published(spark, output, "pending")
+    if waiting is None:
+        return summary
+    return telemetry.fold_ping_values(waiting, summary)
+
+
 def start(spark: SparkSession, location: str, output: str, checkpoint: str,
           available_now: bool = True):
     """Start the stream over ``<location>/polls``; returns the StreamingQuery."""
@@ -147,7 +182,7 @@ def ping_summary_stream(spark: SparkSession, location: str) -> DataFrame:
     folder = run_folder(spark, "ping-summary")
     query = start(spark, location, f"{folder}/out", f"{folder}/checkpoint")
     query.awaitTermination()
-    result = read_published(spark, f"{folder}/out", "ping_summary")
+    result = final_summary(spark, f"{folder}/out")
     if result is None:
         empty = spark.createDataFrame([], "player_id long, avg_ping double, sample_count long")
         return empty
