@@ -69,7 +69,8 @@ def parse_polls(polls: DataFrame, distinct: bool = True) -> DataFrame:
 
     occupied = F.filter(
         F.map_entries("f"),
-        lambda e: e["key"].rlike(SLOT_KEY) & (e["value"] != "") & (slot_of(e) < n),
+        lambda e: e["key"].startswith("player_") & (e["value"] != "") & e["key"].rlike(SLOT_KEY)
+        & (slot_of(e) < n),
     )
 
     def stat(e, name):
@@ -129,8 +130,10 @@ def status_rows(polls: DataFrame, distinct: bool = True) -> DataFrame:
 
 def scoreboard_rows(parsed: DataFrame) -> DataFrame:
     """One row per occupied slot of each online parsed poll."""
-    return (parsed.filter("online")
-            .select("server_id", "poll_id", "ts", F.inline("_slots"))
+    # No Filter operator: a filter on ``online`` would be pushed below the
+    # projection and evaluate the slot arrays a second time.
+    return (parsed.select("server_id", "poll_id", "ts",
+                          F.inline(F.when(F.col("online"), F.col("_slots"))))
             .select("server_id", "poll_id", "ts", F.col("slot").cast("bigint"), "name",
                     *[F.col(c).cast("bigint").alias(c) for c in
                       ("score", "kills", "deaths", "ping", "team")]))
