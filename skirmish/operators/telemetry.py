@@ -43,53 +43,92 @@ def _number(text: Column) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit("0"))
 
 
-def parse_polls(polls: DataFrame, distinct: bool = True) -> DataFrame:
-    """Distinct polls with decoded fields, validity, header values and occupied slots.
+STAT_KEY = r"^(player|score|kills|deaths|ping|team)_(0|[1-9][0-9]*)$"
+STATS = ("score", "kills", "deaths", "ping", "team")
 
-    A poll is online when it has a non-empty reply whose numbers all parse:
-    numplayers, maxplayers, and score/kills/deaths/ping/team of every
-    occupied slot below numplayers. Slots are read from the keys present in
-    the reply, so a corrupt player count never expands into a huge array.
-    """
-    # Hash-partition by poll id first (the shuffle the de-duplication needs
-    # anyway), decode in parallel, then de-duplicate: the aggregate sits above
-    # the decoder, so a later filter on ``online`` stops there instead of
-    # re-inlining the decoder.
-    raw = polls.select("server_id", "poll_id", "ts", "payload")
-    if distinct:
-        raw = raw.repartition("poll_id")
-    decoded = with_fields(raw, "payload", "f").drop("payload")
-    base = distinct_polls(decoded) if distinct else decoded
-    num = F.coalesce(field("f", "numplayers"), F.lit("0"))
-    mx = F.coalesce(field("f", "maxplayers"), F.lit("64"))
-    n = num.try_cast("bigint")
 
+def _slots_by_rows(base: DataFrame) -> DataFrame:
+    """Per poll: occupied slots (array) and the number with a malformed number.
+
+    The fields map is exploded to (poll, key, value) rows and regrouped by
+    (poll, slot); ``base`` is already hash-partitioned by poll id, so both
+    aggregations and the join back run without another shuffle.
+    """
+    entries = (base.select("poll_id", "_n", F.explode("f").alias("key", "value"))
+               .filter(F.col("key").rlike(STAT_KEY))
+               .select("poll_id", "_n", F.regexp_extract("key", STAT_KEY, 1).alias("kind"),
+                       F.regexp_extract("key", STAT_KEY, 2).try_cast("bigint").alias("slot"),
+                       "value"))
+
+    def pick(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("value")))
+
+    per_slot = entries.groupBy("poll_id", "slot").agg(
+        F.first("_n").alias("_n"), pick("player").alias("name"), *[pick(k).alias(k) for k in STATS])
+    occupied = (per_slot.filter((F.col("name") != "") & (F.col("slot") < F.col("_n")))
+                .select("poll_id", "slot", "name", *[_number(F.col(k)).alias(k) for k in STATS]))
+    valid = integer_text("score")
+    for k in STATS[1:]:
+        valid = valid & integer_text(k)
+    return occupied.groupBy("poll_id").agg(
+        F.count(F.when(~valid, 1)).alias("_bad"),
+        F.array_sort(F.collect_list(F.struct("slot", "name", *STATS))).alias("_slots"))
+
+
+def _slots_by_arrays(f: Column, n: Column) -> Column:
+    """The same occupied slots built inside each row (used by streams, which cannot
+    aggregate and join back)."""
     def slot_of(e):
-        return (F.substring(e["key"], 8, 1 << 20)).try_cast("bigint")
+        return F.substring(e["key"], 8, 1 << 20).try_cast("bigint")
 
     occupied = F.filter(
-        F.map_entries("f"),
+        F.map_entries(f),
         lambda e: e["key"].startswith("player_") & (e["value"] != "") & e["key"].rlike(SLOT_KEY)
         & (slot_of(e) < n),
     )
 
     def stat(e, name):
-        return field("f", F.concat(F.lit(name + "_"), F.substring(e["key"], 8, 1 << 20)))
+        return field(f, F.concat(F.lit(name + "_"), F.substring(e["key"], 8, 1 << 20)))
 
-    slots = F.transform(occupied, lambda e: F.struct(
+    return F.transform(occupied, lambda e: F.struct(
         slot_of(e).alias("slot"), e["value"].alias("name"),
-        _number(stat(e, "score")).alias("score"), _number(stat(e, "kills")).alias("kills"),
-        _number(stat(e, "deaths")).alias("deaths"), _number(stat(e, "ping")).alias("ping"),
-        _number(stat(e, "team")).alias("team"),
-    ))
-    numbers_ok = F.forall(slots, lambda s: integer_text(s["score"]) & integer_text(s["kills"])
-                          & integer_text(s["deaths"]) & integer_text(s["ping"])
-                          & integer_text(s["team"]))
+        *[_number(stat(e, k)).alias(k) for k in STATS]))
+
+
+def parse_polls(polls: DataFrame, distinct: bool = True) -> DataFrame:
+    """Polls with decoded fields, validity, header values and occupied slots.
+
+    A poll is online when it has a non-empty reply whose numbers all parse:
+    numplayers, maxplayers, and score/kills/deaths/ping/team of every
+    occupied slot below numplayers. Slots are read from the keys present in
+    the reply, so a corrupt player count never expands into a huge array.
+    With ``distinct`` (batch use) repeated poll ids are removed first.
+    """
+    num = F.coalesce(field("f", "numplayers"), F.lit("0"))
+    mx = F.coalesce(field("f", "maxplayers"), F.lit("64"))
+    raw = polls.select("server_id", "poll_id", "ts", "payload")
+    if distinct:
+        # Hash-partition by poll id first (the shuffle the de-duplication needs
+        # anyway), decode in parallel, then de-duplicate; the aggregate sits
+        # above the decoder, so later filters stop there.
+        base = distinct_polls(with_fields(raw.repartition("poll_id"), "payload", "f").drop("payload"))
+        base = base.withColumn("_n", num.try_cast("bigint"))
+        base = base.join(_slots_by_rows(base), "poll_id", "left")
+        slots = F.coalesce(F.col("_slots"), F.array().cast(
+            "array<struct<slot:bigint,name:string,score:string,kills:string,deaths:string,"
+            "ping:string,team:string>>"))
+        numbers_ok = F.coalesce(F.col("_bad"), F.lit(0)) == 0
+    else:
+        base = with_fields(raw, "payload", "f").drop("payload").withColumn("_n", num.try_cast("bigint"))
+        slots = _slots_by_arrays(F.col("f"), F.col("_n"))
+        numbers_ok = F.forall(slots, lambda s: integer_text(s["score"]) & integer_text(s["kills"])
+                              & integer_text(s["deaths"]) & integer_text(s["ping"])
+                              & integer_text(s["team"]))
     online = (F.col("f").isNotNull() & (F.size("f") > 0) & integer_text(num)
               & integer_text(mx) & numbers_ok)
     return base.select(
         "server_id", "poll_id", "ts", "f", F.coalesce(online, F.lit(False)).alias("online"),
-        n.alias("_n"), mx.try_cast("bigint").alias("_max"), slots.alias("_slots"))
+        "_n", mx.try_cast("bigint").alias("_max"), slots.alias("_slots"))
 
 
 def _tickets(text: Column) -> Column:
