@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.columns import strip_text, text_key
+from skirmish.functions.ordering import number_rows
 from skirmish.sources.logfiles import BAN_FILE, ban_entry, ban_lines, distinct_files, render_lines
 from skirmish.sources.tables import Tables, on_tables
 
@@ -130,9 +131,9 @@ def add_bans(lines: DataFrame, records: DataFrame, requests: DataFrame,
                      .alias("content"),
                      F.coalesce(F.size("new_lines"), F.lit(0)).cast("bigint").alias("added")))
     first_id = records.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new_ids = F.row_number().over(Window.orderBy("server_id", "request_id"))
-    new_records = accepted.select(
-        (first_id + new_ids).cast("bigint").alias("id"), "server_id",
+    numbered = number_rows(accepted, [F.col("server_id"), F.col("request_id")], name="_n")
+    new_records = numbered.select(
+        (first_id + F.col("_n")).cast("bigint").alias("id"), "server_id",
         F.col("name").alias("player_name"), "reason", _as_of_col(as_of).alias("created_at"))
     return files, records.unionByName(new_records)
 
