@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from skirmish.operators import chat, telemetry
+from skirmish.sources.store import read_published
 from skirmish.sources.tables import Tables
 from skirmish.streaming import live_status, log_stream, ping_stream
 
@@ -62,3 +63,16 @@ def test_log_stream_imports_each_log_once(spark, data_dir):
     batch = chat.log_ingest(Tables(spark, src))
     cols = ["server_id", "file_name", "seq", "speaker", "text"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_live_status_stream_across_a_restart(spark, data_dir):
+    src, base, first, second = _split_polls(spark, data_dir)
+    live = f"{base}/live"
+    out, ckpt = f"{base}/out", f"{base}/ckpt"
+    spark.read.parquet(f"{first}/polls.parquet").write.parquet(f"{live}/polls.parquet/part=1")
+    live_status.start(spark, live, out, ckpt).awaitTermination()
+    spark.read.parquet(f"{second}/polls.parquet").write.parquet(f"{live}/polls.parquet/part=2")
+    live_status.start(spark, live, out, ckpt).awaitTermination()
+    streamed = read_published(spark, out, "live_status")
+    batch = live_status.latest_status(Tables(spark, src).polls)
+    assert _rows(streamed, live_status.OUTPUT) == _rows(batch, live_status.OUTPUT)
