@@ -1,7 +1,8 @@
 """Typed access to the statistics tables.
 
 ``Tables`` is the bundle every operator takes: it reads each table lazily
-from ``<location>/<name>.parquet`` (or ``<location>/<name>``), checks the
+from ``<location>/<name>.parquet`` or ``<location>/<name>`` (the newest
+complete version when the folder holds versions published by a job), checks the
 stored columns against the declared schema and fails on a missing or mistyped
 column instead of casting. Frames can be supplied directly, which is how
 tests and derived inputs are passed in.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skirmish.sources import schemas
+from skirmish.sources.store import versions
 
 
 class SchemaMismatch(ValueError):
@@ -60,8 +62,13 @@ class Tables:
         declared = schemas.ALL.get(name)
         if self.location is None:
             raise KeyError(f"table {name} was not supplied and the bundle has no location")
+        published = versions(self.spark, self.location, name)
         last_error: Exception | None = None
-        for path in (f"{self.location}/{name}.parquet", f"{self.location}/{name}"):
+        candidates = [f"{self.location}/{name}.parquet", f"{self.location}/{name}"]
+        if published:
+            # A table published by a job: read its newest complete version.
+            candidates = [f"{self.location}/{name}/v={published[-1]}"]
+        for path in candidates:
             try:
                 df = self.spark.read.parquet(path)
                 break

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from helpers import tables
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.ordering import number_rows
-from skirmish.operators import identity
+from skirmish.operators import games, identity
+from skirmish.plans import jobs
+from skirmish.sources.tables import Tables
 
 
 def _players(spark):
@@ -66,3 +70,11 @@ def test_number_rows_matches_a_global_row_number(spark):
     got = number_rows(df, order).select("id", "position")
     want = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("position"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_published_tables_feed_later_jobs(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="published-")
+    counts = {r.table: r.row_count for r in jobs.stats_table_load(spark, f"{data_dir}/sf0.001", out).collect()}
+    republished = Tables(spark, out)
+    assert republished.playerstats.count() == counts["playerstats"]
+    assert games.dedup_games(republished).count() == games.dedup_games(spark, f"{data_dir}/sf0.001").count()
