@@ -52,10 +52,11 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def hash_words(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Words]:
-    """Word hashes of a string column, in runs of about ``most_bytes`` (a longer text is a run of its own).
+def text_runs(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of a string column, in runs of about ``most_bytes`` (a longer text is a run of its own).
 
-    NULL counts as an empty text.
+    Yields the row of the first text, the bytes, and where each text starts in them (with the
+    end of the last). NULL counts as an empty text.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -68,11 +69,18 @@ def hash_words(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Words]:
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
-        yield _hash_run(at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
+        yield at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end
 
 
-def _hash_run(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
+def hash_words(texts: pa.Array) -> Iterator[Words]:
+    """Word hashes of a string column, run by run."""
+    for run in text_runs(texts):
+        yield hash_run(*run)
+
+
+def hash_run(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Word hashes of one of ``text_runs``."""
     is_word = _IS_WORD[data]
     begins = is_word.copy()
     begins[1:] &= ~is_word[:-1]
