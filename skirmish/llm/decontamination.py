@@ -8,6 +8,7 @@ of an item's words under marks is its coverage, whatever the order of the parts.
 
 from __future__ import annotations
 
+import functools
 import heapq
 from collections.abc import Iterator
 
@@ -88,20 +89,26 @@ def _covered(texts: pa.Array, items: Items, tile: int, coverage: float) -> Itera
                     yield words.first + int(text[start]), int(item[start]), float(share)
 
 
+def _blocks(benchmark: DataFrame, tile: int) -> Iterator[Items]:
+    """The benchmark in blocks of about ``BLOCK_BYTES`` of text, each small enough for every task."""
+    benchmark = benchmark.select("item_id", "text").where("text is not null")
+    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = total // BLOCK_BYTES + 1
+    for block in range(blocks):
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield Items([r.item_id for r in rows], [r.text for r in rows], tile)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item (``item_id``, ``text``) that it covers.
 
     Returns ``doc_id``, ``item_id`` and ``coverage``, the share of the item's words in matches of
-    at least ``tile`` words, for pairs with at least ``coverage``. The benchmark is sent to the
-    tasks in blocks of about ``BLOCK_BYTES`` of text, and all documents are read for each block.
-    Items of fewer than ``tile`` words say too little to be found and are ignored, as are NULL
-    texts. Repeated rows give repeated pairs; an empty table on either side gives no pairs.
+    at least ``tile`` words, for pairs with at least ``coverage``. All documents are read once for
+    each block of the benchmark. Items of fewer than ``tile`` words say too little to be found and
+    are ignored, as are NULL texts. Repeated rows give repeated pairs; an empty table on either
+    side gives no pairs.
     """
-    benchmark = benchmark.select("item_id", "text").where("text is not null")
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // BLOCK_BYTES + 1
-
-    def matches_with(items: Items) -> DataFrame:
+    def pairs_with(items: Items) -> DataFrame:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = list(_covered(batch.column(1), items, tile, coverage))
@@ -113,18 +120,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, c
 
         return docs.select("doc_id", "text").mapInArrow(match, "doc_id long, item_id long, coverage double")
 
-    found = None
-    for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        part = matches_with(Items([r.item_id for r in rows], [r.text for r in rows], tile))
-        found = part if found is None else found.union(part)
-    return found
+    return functools.reduce(DataFrame.union, map(pairs_with, _blocks(benchmark, tile)))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, coverage: float = COVERAGE) -> DataFrame:
-    """The documents that cover no benchmark item; rows without an id stay."""
-    found = benchmark_matches(docs, benchmark, tile, coverage).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that cover no benchmark item, with all their columns."""
+    at = docs.columns.index("text")
+
+    def without(docs: DataFrame, items: Items) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                clean[[row for row, *_ in _covered(batch.column(at), items, tile, coverage)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    return functools.reduce(without, _blocks(benchmark, tile), docs)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

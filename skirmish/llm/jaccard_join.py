@@ -199,6 +199,21 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
         F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links")))
 
 
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the one with the smallest id stays.
+
+    Rows that repeat an id and its text stay once. Rows without an id stay.
+    """
+    found = near_duplicates(docs, size, percent)
+    folder = run_folder(docs.sparkSession, "groups")
+    found.where("doc_id is not null").select("doc_id", "component_id").write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
+    kept = docs.join(found.where("doc_id != component_id"), "doc_id", "left_anti")
+    repeated = found.groupBy("doc_id").count().where("count > 1")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of table ``documents``."""
     return near_duplicates(table(spark, folder, "documents"))

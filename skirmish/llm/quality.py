@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.llm.boosted_trees import BoostedTrees
-from skirmish.llm.tables import run_folder, table
+from skirmish.llm.tables import table
 from skirmish.llm.words import hash_run, text_runs, windows
 
 SAMPLE = 20_000  # labelled rows that the trees are fitted to, at most
@@ -45,28 +45,29 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros((0, _N_KINDS + 6))
 
 
-def statistics_table(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``stats`` for every document."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stats = text_statistics(batch.column(1)).astype(np.float32)
-            ends = np.arange(len(stats) + 1, dtype=np.int32) * stats.shape[1]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "stats": pa.ListArray.from_arrays(pa.array(ends), pa.array(stats.ravel()))})
-
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, stats array<float>")
-
-
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to a fold by the checksum of its id; rows without an id don't."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def fit_quality(stats: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
-    """Fit trees to at most ``sample`` documents with a ``quality`` label, chosen by a hash of their id."""
-    known = labels.where("quality is not null").select("doc_id", "quality")
-    rows = (stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-            .select("stats", "quality").toArrow())
+def label_sample(labels: DataFrame, name: str, sample: int) -> DataFrame:
+    """At most ``sample`` rows of ``labels`` whose column ``name`` is known, chosen by a hash of ``doc_id``."""
+    known = labels.where(F.col(name).isNotNull()).select("doc_id", name)
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id", name).limit(sample)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
+    """Fit trees to at most ``sample`` documents with a ``quality`` label (``doc_id``, ``quality``)."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stats = text_statistics(batch.column(0)).astype(np.float32)
+            ends = np.arange(len(stats) + 1, dtype=np.int32) * stats.shape[1]
+            yield pa.RecordBatch.from_pydict({
+                "stats": pa.ListArray.from_arrays(pa.array(ends), pa.array(stats.ravel())), "quality": batch.column(1)})
+
+    # The sample is bounded, so it can go to all tasks, and only its texts are looked at.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(label_sample(labels, "quality", sample)), "doc_id")
+    rows = chosen.select("text", F.col("quality").cast("int")).mapInArrow(describe, "stats array<float>, quality int").toArrow()
     x = np.array(rows["stats"].to_pylist(), np.float32).reshape(len(rows), -1)
     return BoostedTrees.fit(x, rows["quality"].to_numpy().astype(float))
 
@@ -75,19 +76,27 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     """Give each ``doc_id`` of ``docs`` a ``score`` from 0 to 1, higher for better text.
 
     ``labels`` (``doc_id``, ``quality``) are what to learn from; NULL labels are left out. NULL
-    texts count as empty. Without any usable label every score is 0.5.
+    texts count as empty. Without any usable label every score is 0.5. Other columns are ignored,
+    and repeated rows get equal scores.
     """
-    folder = run_folder(docs.sparkSession, "statistics")
-    statistics_table(docs).write.parquet(folder)
-    stats = docs.sparkSession.read.parquet(folder)
-    model = fit_quality(stats, labels, sample)
+    model = fit_quality(docs, labels, sample)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": model.predict(x)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": model.predict(text_statistics(batch.column(1)))})
+
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, sample: int = SAMPLE) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    model, at = fit_quality(docs, labels, sample), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.predict(text_statistics(batch.column(at))) >= threshold))
 
-    return stats.mapInArrow(score, "doc_id long, score double")
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

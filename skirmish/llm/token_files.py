@@ -44,14 +44,14 @@ class WordEncoder:
 
     _open: dict[str, WordEncoder] = {}
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_letters: int = 10_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
-        self.most_words = most_words
+        self.most_letters, self.letters = most_letters, 0
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -65,9 +65,11 @@ class WordEncoder:
         known = self.known
         new = [p for p in set(parts) if p not in known]
         if new:
-            if len(known) + len(new) > self.most_words:
+            self.letters += sum(map(len, new))
+            if self.letters > self.most_letters:
                 known.clear()
                 new = list(set(parts))
+                self.letters = sum(map(len, new))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 known[word] = np.array(found.ids, self.dtype).tobytes()
         return np.frombuffer(b"".join(map(known.__getitem__, parts)), self.dtype)
@@ -99,9 +101,12 @@ def build_stream(doc_ids: list[int], ids: list[np.ndarray], sequence: int, metad
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
-                      sequence: int = SEQUENCE, shard_tokens: int = SHARD_TOKENS) -> None:
+                      sequence: int = SEQUENCE, shard_tokens: int = SHARD_TOKENS, by_id: bool = True) -> None:
     """Encode every document and write the token files to the new folder ``folder``.
 
+    The documents are ordered by ``doc_id``, or stay in the order in which ``docs`` has them
+    when ``by_id`` is false, as after mixing.
+
     ``tokenizer`` is the path of a vocabulary file that every machine can open. ``end_id`` is
     appended to each document. A NULL text counts as empty, so every document has at least its
     end id; documents with equal ids stay neighbours; an empty table gives no Arrow file.
@@ -131,8 +136,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if ids:
             yield stream()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (ordered.mapInArrow(pack, "stream binary").select(F.col("stream").cast("string"))
+    docs = docs.select("doc_id", "text")
+    if by_id:
+        docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (docs.mapInArrow(pack, "stream binary").select(F.col("stream").cast("string"))
      .write.option("maxRecordsPerFile", 1).text(folder))
 
 
@@ -185,9 +192,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         "part", "shard", "shard_start")
 
 
-def token_file_index(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Write the documents' token files to a new run folder, read them back and index them."""
-    out = run_folder(spark, "tokens")
+def write_and_index(docs: DataFrame, tokenizer: str | None = None, by_id: bool = True) -> DataFrame:
+    """Write token files to a new run folder, read them back and index their documents.
+
+    Without ``tokenizer``, a vocabulary file in the folder that TOKENIZER_DIR names is taken.
+    """
+    out = run_folder(docs.sparkSession, "tokens")
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_files(table(spark, folder, "documents"), out, path)
-    return read_token_files(spark, out)
+    write_token_files(docs, out, path, by_id=by_id)
+    return read_token_files(docs.sparkSession, out)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Token files of table ``documents``."""
+    return write_and_index(table(spark, folder, "documents"))

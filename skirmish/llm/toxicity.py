@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm.quality import in_fold
+from skirmish.llm.quality import in_fold, label_sample
 from skirmish.llm.tables import table
 from skirmish.llm.words import hash_words, windows
 
@@ -111,8 +111,6 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dic
     the id. Documents with the same smallest three-word window count once, or the words of a much
     copied document would pass for insults.
     """
-    chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [int(windows(own, min(3, len(own))).min() if len(own) else 0) >> 1
@@ -122,7 +120,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dic
                                               "words": pa.array(words, pa.list_(pa.string()))})
 
     # The sample is bounded, so it can go to all tasks, and only its texts are looked at.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(label_sample(labels, "toxic", sample)), "doc_id").select("text", F.col("toxic").cast("int"))
     words = (labelled.mapInArrow(describe, "copy long, toxic int, words array<string>")
              .groupBy("copy", "toxic").agg(F.first("words").alias("words"))
              .select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
@@ -130,15 +128,15 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dic
     stems = (words.select(F.explode(F.array_compact(starts)).alias("stem"), "bad", "n").groupBy("stem")
              .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
              .where((F.col("bad") >= LEAST_SUPPORT) & (F.length("stem") >= STEMS[0]) & (F.col("bad") + 0.5 >= LEAST_PRECISION * (F.col("n") + 1))))
-    chosen_stems: dict[str, tuple[int, float]] = {}
+    found: dict[str, tuple[int, float]] = {}
     for stem, bad, n in sorted(stems.collect()):  # a stem comes before the longer ones that it covers
-        above = next((stem[:k] for k in range(STEMS[0], len(stem)) if stem[:k] in chosen_stems), None)
-        if above and bad >= SAME_WORD * chosen_stems[above][0]:
-            del chosen_stems[above]
+        above = next((stem[:k] for k in range(STEMS[0], len(stem)) if stem[:k] in found), None)
+        if above and bad >= SAME_WORD * found[above][0]:
+            del found[above]
             above = None
         if not above:
-            chosen_stems[stem] = bad, float(-np.log(1 - (bad + 0.5) / (n + 1)))
-    return {stem: weight for stem, (_, weight) in chosen_stems.items()}
+            found[stem] = bad, float(-np.log(1 - (bad + 0.5) / (n + 1)))
+    return {stem: weight for stem, (_, weight) in found.items()}
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
