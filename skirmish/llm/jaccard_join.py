@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from skirmish.llm.components import components
 from skirmish.llm.count_tree import CountTree
-from skirmish.llm.tables import run_folder, table
+from skirmish.llm.tables import ids_to_join, run_folder, table
 from skirmish.llm.words import hash_words, mix, sequence_hash, windows
 
 BLOCK_SHINGLES = 1 << 21
@@ -88,25 +88,42 @@ def set_keys(shingles: np.ndarray, levels: Levels) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _with_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set`` (fingerprint), and the set's ``keys`` once in each task."""
+def _describe(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set``, the fingerprint of the shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, seen = Levels(percent), set()
         for batch in batches:
-            sizes, prints, keys = [], [], []
-            for shingles in shingle_sets(batch.column(1), size):
-                sizes.append(len(shingles))
-                prints.append(fingerprint(shingles))
-                new = len(shingles) and prints[-1] not in seen
-                seen.add(prints[-1])
-                keys.append(set_keys(shingles, levels).view(np.int64) if new else np.zeros(0, np.int64))
-            ends = np.append(0, np.cumsum([len(k) for k in keys]))
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
+            found = [(len(s), fingerprint(s)) for s in shingle_sets(batch.column(1), size)]
+            sizes, prints = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(prints, pa.int64()),
-                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+                "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(prints, pa.int64())})
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long")
+
+
+def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``set`` and each ``key`` of it, once for all copies that a task has."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, seen = Levels(percent), set()
+        owners: list[int] = []
+        found: list[np.ndarray] = []
+
+        def result() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"set": np.repeat(owners, [len(k) for k in found]), "key": np.concatenate(found).view(np.int64)})
+
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0), size):
+                own = fingerprint(shingles)
+                if len(shingles) and own not in seen:
+                    seen.add(own)
+                    owners.append(own)
+                    found.append(set_keys(shingles, levels))
+                if len(owners) >= 1000:
+                    yield result()
+                    owners, found = [], []
+        if owners:
+            yield result()
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, keys array<long>")
+    return docs.select("text").mapInArrow(keys, "set long, key long")
 
 
 def _merge(labels: np.ndarray, a: int, others: np.ndarray) -> None:
@@ -166,13 +183,13 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "shingles")
-    _with_keys(docs, size, percent).write.parquet(folder)
+    _describe(docs, size).write.parquet(folder)
     described = spark.read.parquet(folder)
     classes = described.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
 
     # Dealt out once, for both the smallest set of each key and the join with it.
-    keyed = described.select("set", F.explode("keys").alias("key")).repartition("key")
+    keyed = _keys(docs, size, percent).repartition("key")
     least = keyed.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a != b")
     near = keyed.join(least, "key").where("set != a").select("a", F.col("set").alias("b"))
     families = components(near).select(F.col("node").alias("set"), F.col("root").alias("family"))
@@ -184,7 +201,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
                .withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    links = _family_links(members.join(docs.select("doc_id", "text"), "doc_id"), size, percent).checkpoint()
+    texts = docs.select("doc_id", "text").join(ids_to_join(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    links = _family_links(members.join(texts, "doc_id"), size, percent).checkpoint()
 
     joined = components(links.select(F.col("set").alias("a"), F.col("joined").alias("b")))
     counted = links.groupBy("set").agg(F.sum("links").alias("links"))
@@ -193,7 +211,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     lowest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     known = classes.join(lowest, "root").select(
         "set", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (described.drop("keys").join(known, "set", "left").select(
+    return (described.join(known, "set", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links")))
@@ -204,12 +222,11 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     Rows that repeat an id and its text stay once. Rows without an id stay.
     """
-    found = near_duplicates(docs, size, percent)
     folder = run_folder(docs.sparkSession, "groups")
-    found.where("doc_id is not null").select("doc_id", "component_id").write.parquet(folder)
+    near_duplicates(docs, size, percent).where("doc_id is not null").select("doc_id", "component_id").write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    kept = docs.join(found.where("doc_id != component_id"), "doc_id", "left_anti")
-    repeated = found.groupBy("doc_id").count().where("count > 1")
+    kept = docs.join(ids_to_join(found.where("doc_id != component_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    repeated = ids_to_join(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skirmish.session import checkpoint_dir
 
@@ -16,3 +17,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run's files inside the checkpoint folder that all machines share."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def ids_to_join(ids: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """A list of ids to join texts with, saved, and marked for broadcast if it has at most ``most`` rows.
+
+    A longer list leaves the choice to Spark, which then moves the texts instead.
+    """
+    folder = run_folder(ids.sparkSession, "ids")
+    ids.write.parquet(folder)
+    saved = ids.sparkSession.read.parquet(folder)
+    return F.broadcast(saved) if saved.count() <= most else saved
