@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skirmish.llm.components import components
@@ -188,10 +188,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     classes = described.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
 
-    # Dealt out once, for both the smallest set of each key and the join with it.
-    keyed = _keys(docs, size, percent).repartition("key")
-    least = keyed.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a != b")
-    near = keyed.join(least, "key").where("set != a").select("a", F.col("set").alias("b"))
+    least = F.min("set").over(Window.partitionBy("key"))
+    near = _keys(docs, size, percent).withColumn("a", least).where("a != set").select("a", F.col("set").alias("b"))
     families = components(near).select(F.col("node").alias("set"), F.col("root").alias("family"))
 
     members = classes.join(families, "set")
