@@ -27,7 +27,7 @@ from skirmish.llm.tables import run_folder, table
 from skirmish.llm.words import hash_words, mix
 
 BACKOFF = 5.0
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 CHUNK_TOKENS = 1 << 21
 FREQUENT = 1 / 2000  # share of all tokens from which a word is spread over the shards
 SAMPLE = 1000  # texts in which frequent words are looked for; a missed one only makes a larger shard
@@ -139,7 +139,7 @@ def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatc
     word, times = np.concatenate(read("words", np.uint64)), np.concatenate(times).astype(np.int64)
     learn = read("learn", bool)
     offsets = np.cumsum([0, *map(len, learn)])
-    text = np.concatenate([t + o for t, o in zip(texts, offsets, strict=False)])
+    text = np.concatenate([t + np.uint32(o) for t, o in zip(texts, offsets, strict=False)])
     row = np.concatenate([np.arange(len(x)) + r["first"] for x, r in zip(learn, rows, strict=True)])
     learn = np.concatenate(learn)
     learned = np.add.reduceat(learn[text].astype(np.int64), np.cumsum(times) - times)
@@ -147,7 +147,7 @@ def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatc
     order = np.lexsort((word, context))
     same_context = np.append(False, np.diff(context[order]) == 0)
     heads = np.flatnonzero(~(same_context & np.append(False, np.diff(word[order]) == 0)))
-    pair = np.empty(len(order), np.int64)  # number of each row's pair among the different ones
+    pair = np.empty(len(order), np.int32)  # number of each row's pair among the different ones
     pair[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
     count = np.add.reduceat(learned[order], heads)
     context, word = context[order][heads], word[order][heads]
