@@ -22,7 +22,7 @@ MOST_DOCUMENTS = 100
 LEAST_LEFT = 0.5
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, also where a lambda in ``use`` reads it often."""
     return F.transform(F.array(value), use)[0]
 
@@ -42,7 +42,7 @@ def repeated_words(words: Column) -> Column:
         return F.filter(sorted_windows, lambda x, k: F.coalesce(same(x, k + 1), F.lit(False))
                         | F.coalesce(F.when(k > 0, same(x, k - 1)), F.lit(False)))
 
-    found = _with(F.sort_array(_with(F.transform(words, lambda w: F.xxhash64(w)), window)), twice)
+    found = with_value(F.sort_array(with_value(F.transform(words, lambda w: F.xxhash64(w)), window)), twice)
     return F.size(F.array_distinct(F.flatten(F.transform(found["k"], lambda k: F.array(k, k + 1, k + 2)))))
 
 

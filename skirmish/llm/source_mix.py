@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skirmish.llm.line_rules import SPACE
+from skirmish.llm.line_rules import SPACE, with_value
 from skirmish.llm.tables import run_folder, table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -150,10 +150,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     pieces = pieces.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "begin", "end")).alias("pieces"))
     once = docs.withColumn("key", F.xxhash64("doc_id", "text")).dropDuplicates(["key"])
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"), F.lit(0))
-    cut = once.join(pieces, "key").withColumn("words", words).select(
-        "*", F.explode(F.transform("pieces", lambda p: F.struct(
+
+    def parts(words: Column) -> Column:
+        return F.transform("pieces", lambda p: F.struct(
             p["shard"].alias("shard"), p["place"].alias("place"),
-            F.array_join(F.slice("words", p["begin"].cast("int") + 1, (p["end"] - p["begin"]).cast("int")), "").alias("part")))).alias("piece"))
+            F.array_join(F.slice(words, p["begin"].cast("int") + 1, (p["end"] - p["begin"]).cast("int")), "").alias("part")))
+
+    other = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")]
+    cut = once.join(pieces, "key").select(*other, F.explode(with_value(words, parts)).alias("piece"))
     new = {"text": F.col("piece.part"), "n_chars": F.length("piece.part").cast("long")}
     return (cut.repartition("piece.shard").sortWithinPartitions("piece.shard", "piece.place", "doc_id")
             .select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]))
