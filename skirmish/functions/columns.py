@@ -33,7 +33,8 @@ def ratio(numerator: str | Column, denominator: str | Column, scale: int = 4,
     if factor != 1:
         n = n * F.lit(factor).cast(_EXACT)
     d = col(denominator).cast(_EXACT)
-    return F.round(F.try_divide(n, F.nullif(d, F.lit(0).cast(_EXACT))), scale).cast("double")
+    # A double-width quotient keeps enough places that rounding it once is exact.
+    return F.round(F.try_divide(n.cast(T.DecimalType(23, 0)), F.nullif(d, F.lit(0).cast(_EXACT))), scale).cast("double")
 
 
 def percent(part: str | Column, whole: str | Column) -> Column:

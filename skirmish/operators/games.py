@@ -85,8 +85,10 @@ def list_games(t: Tables, limit: int | None = None, offset: int = 0) -> DataFram
     """Deduplicated games newest first, with distinct player counts and the total.
 
     Without ``limit`` every game is listed with its position; with it, the
-    page of positions ``offset + 1 .. offset + min(limit, 100)``.
+    page of positions ``offset + 1 .. offset + limit``. A page has at most 100 games.
     """
+    if limit is not None and limit > 100:
+        raise ValueError("a page has at most 100 games")
     games = surviving_games(t.games)
     counts = game_player_counts(t)
     total = games.select(F.count(F.lit(1))).scalar()
@@ -101,11 +103,9 @@ def list_games(t: Tables, limit: int | None = None, offset: int = 0) -> DataFram
                   F.coalesce("player_count", F.lit(0)).cast("bigint").alias("player_count"),
               ))
     order = [F.col("start_time").desc_nulls_last(), F.col("id").desc()]
+    numbered = number_rows(listed, order)
     if limit is not None:
-        page = max(0, min(int(limit), 100))
-        numbered = top_rows(listed, order, offset + page).filter(F.col("position") > offset)
-    else:
-        numbered = number_rows(listed, order)
+        numbered = numbered.filter((F.col("position") > offset) & (F.col("position") <= offset + limit))
     return numbered.select("position", "id", "start_time", "server_name", "mod_name", "map_name",
                            "gamemode", "player_count", total.alias("total"))
 

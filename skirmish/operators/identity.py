@@ -129,6 +129,10 @@ def merge_tables(t: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
         "nicknames": remap(t.nicknames, mapping, "player_id"),
         "players": t.players.join(gone, "id", "left_anti"),
     }
+    if t.has("activities"):
+        out["activities"] = remap(t.activities, mapping, "player_id", "healed_player_id")
+    if t.has("chatlog"):
+        out["chatlog"] = remap(t.chatlog, mapping, "player_id")
     if t.has("ping_summary"):
         out["ping_summary"] = t.ping_summary.join(
             gone.withColumnRenamed("id", "player_id"), "player_id", "left_anti")

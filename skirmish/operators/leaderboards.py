@@ -48,11 +48,14 @@ def sort_order(sort: str, order: str) -> list[Column]:
 
 
 def _page(rows: DataFrame, order: list[Column], limit: int | None, offset: int,
-          max_page: int) -> DataFrame:
+          max_page: int | None = None) -> DataFrame:
+    """All rows numbered, or those of one page; a page larger than allowed is an error."""
+    if limit is not None and max_page is not None and limit > max_page:
+        raise ValueError(f"a page has at most {max_page} rows")
+    numbered = number_rows(rows, order)
     if limit is None:
-        return number_rows(rows, order)
-    size = max(0, min(int(limit), max_page))
-    return top_rows(rows, order, offset + size).filter(F.col("position") > offset)
+        return numbered
+    return numbered.filter((F.col("position") > offset) & (F.col("position") <= offset + limit))
 
 
 def clan_member_ids(t: Tables, names: DataFrame, name_col: str = "name") -> DataFrame:
@@ -89,7 +92,7 @@ def leaderboard_period(t: Tables, period: str = "week", as_of=DEFAULT_AS_OF, sor
                        offset: int = 0) -> DataFrame:
     """Players ranked over the last week or month of rounds by a chosen statistic."""
     rows = period_rows(t, period, as_of, search)
-    numbered = _page(rows, sort_order(sort, order), limit, offset, MAX_PAGE)
+    numbered = _page(rows, sort_order(sort, order), limit, offset)
     return numbered.select("position", "id", "name", "score", "kills", "deaths", "kd", "sr",
                            "tks", "rounds", "gold", "silver", "bronze", "repairs", "heal_points")
 

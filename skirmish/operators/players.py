@@ -156,8 +156,8 @@ def player_nicknames(t: Tables, player_id: int | None = None) -> DataFrame:
 @on_tables
 def player_kits(t: Tables, player_id: int | None = None, k: int = 20) -> DataFrame:
     """Each player's character-kit rows by use, top ``k``; rows are not grouped."""
-    rows = _only(t.kits.filter(F.col("player_id").isNotNull()), "player_id", player_id)
-    rows = rows.select("player_id", "kit", F.col("times_used").alias("usage_count"), "id")
+    rows = _only(t.activities.filter((F.col("kind") == "kit") & F.col("player_id").isNotNull()), "player_id", player_id)
+    rows = rows.select("player_id", F.col("item").alias("kit"), F.col("times").alias("usage_count"), "id")
     top = top_per_group(rows, ["player_id"],
                         [F.col("usage_count").desc_nulls_last(), F.col("kit").asc_nulls_first(),
                          F.col("id")], k)

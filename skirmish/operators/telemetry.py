@@ -404,8 +404,12 @@ def fold_ping_values(values: DataFrame, prior: DataFrame | None = None) -> DataF
 
 def ping_values(polls: DataFrame, players: DataFrame) -> DataFrame:
     """Rounded mean ping per (closed segment, resolved player), after dropping late polls."""
-    status = drop_late(materialized(status_rows(polls)))
-    pings = closed_segment_pings(status).filter(F.trim("name") != "")
+    return status_ping_values(materialized(status_rows(polls)), players)
+
+
+def status_ping_values(status: DataFrame, players: DataFrame) -> DataFrame:
+    """``ping_values`` of polls that are decoded already."""
+    pings = closed_segment_pings(drop_late(status)).filter(F.trim("name") != "")
     pings = pings.withColumn("x10", tenths_half_up("ping_sum", "samples"))
     names = pings.select("name").distinct()
     return pings.join(resolve_names(names, players), "name")

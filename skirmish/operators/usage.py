@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.columns import clock, percent, text_key
-from skirmish.functions.ordering import bounded_broadcast, top_per_group, top_rows
+from skirmish.functions.ordering import top_per_group, top_rows
 from skirmish.sources.tables import Tables, on_tables
 
 # Weapons fired from aircraft (helicopters, planes and gunships).
@@ -45,10 +45,11 @@ def vehicle_share(t: Tables, k: int = 30) -> DataFrame:
 
 @on_tables
 def kit_share(t: Tables, k: int = 30) -> DataFrame:
-    """Character kits by total uses, each with its share of all uses."""
-    rows = t.kits
-    whole = rows.select(F.sum("times_used")).scalar()
-    per_kit = rows.groupBy("kit").agg(F.sum("times_used").alias("usage_count"))
+    """Character kits by total uses, letter case ignored, each with its share of all uses."""
+    rows = t.activities.filter(F.col("kind") == "kit")
+    whole = rows.select(F.sum("times")).scalar()
+    per_kit = (rows.groupBy(text_key("item").alias("key"))
+               .agg(F.min("item").alias("kit"), F.sum("times").alias("usage_count")))
     top = top_rows(per_kit, [F.col("usage_count").desc_nulls_last(), F.col("kit").asc_nulls_first()], k)
     return top.select("position", "kit", "usage_count", percent("usage_count", whole).alias("pct"))
 
@@ -65,54 +66,46 @@ def top_pilots(t: Tables, k: int = 15, weapons: tuple[str, ...] = AIRCRAFT_WEAPO
     return top.select("position", "player_id", "name", "air_kills")
 
 
-# Weapon categories are a small configuration table.
-MAX_BROADCAST_CATEGORY_ROWS = 100_000
-
-
 @on_tables
 def weapon_category_leaders(t: Tables, k: int = 25) -> DataFrame:
     """For each active weapon category, the top ``k`` players by kills with its weapons.
 
-    Active means ``type = 'WEAPON'`` and ``collect_data = 1``. A category
-    without kills keeps one row with NULL player columns.
+    Active means type ``WEAPON`` and ``collect_data = 1``. Weapons are matched without regard to
+    letter case and trailing spaces, and count once for a category that lists them twice. A
+    category without kills keeps one row with NULL player columns.
     """
-    cats = (t.category.filter((F.col("type") == "WEAPON") & (F.col("collect_data") == 1))
-            .select(F.col("id").alias("category_id"), F.col("name").alias("category")))
-    members = (t.categorymember.select(F.col("member").alias("weapon"),
-                                       F.col("category").alias("category_id"))
-               .join(cats.select("category_id"), "category_id", "left_semi"))
-    members = bounded_broadcast(members, MAX_BROADCAST_CATEGORY_ROWS)
-    per_player = (t.kills_weapon.filter(F.col("player_id").isNotNull())
-                  .join(members, "weapon")
-                  .groupBy("category_id", "player_id").agg(F.sum("times_used").alias("frags"))
+    cats = (t.category.filter((text_key("type") == "weapon") & (F.col("collect_data") == 1))
+            .select(F.col("id").alias("category_id"), F.col("name").alias("category"), "members"))
+    members = cats.select("category_id", F.explode("members").alias("m")).select("category_id", text_key("m").alias("weapon")).distinct()
+    kills = (t.kills_weapon.filter(F.col("player_id").isNotNull())
+             .groupBy(text_key("weapon").alias("weapon"), "player_id").agg(F.sum("times_used").alias("kills")))
+    per_player = (kills.join(members, "weapon").groupBy("category_id", "player_id").agg(F.sum("kills").alias("frags"))
                   .join(t.players.select(F.col("id").alias("player_id"), "name"), "player_id"))
-    top = top_per_group(per_player, ["category_id"],
-                        [F.col("frags").desc_nulls_last(), F.col("player_id")], k)
+    top = top_per_group(per_player, ["category_id"], [F.col("frags").desc_nulls_last(), F.col("player_id")], k)
     return (cats.join(top, "category_id", "left")
             .select("category_id", "category", "position", "player_id", "name", "frags"))
 
 
-def _top_by_count(t: Tables, facts: DataFrame, count_col: str, time_col: str, count_name: str,
-                  time_name: str, k: int) -> DataFrame:
-    sums = (facts.filter(F.col("player_id").isNotNull())
-            .groupBy("player_id")
-            .agg(F.sum(count_col).alias(count_name), F.sum(time_col).alias(time_name)))
+def _most_active(t: Tables, kind: str, k: int) -> DataFrame:
+    """The ``k`` players with the most activities of a kind: how often, and the seconds spent."""
+    sums = (t.activities.filter((F.col("kind") == kind) & F.col("player_id").isNotNull())
+            .groupBy("player_id").agg(F.sum("times").alias("times"), F.sum("seconds").alias("seconds")))
     rows = sums.join(t.players.select(F.col("id").alias("player_id"), "name"), "player_id")
-    top = top_rows(rows, [F.col(count_name).desc_nulls_last(), F.col("player_id")], k)
-    return top.select("position", "player_id", "name", count_name, time_name)
+    return top_rows(rows, [F.col("times").desc_nulls_last(), F.col("player_id")], k)
 
 
 @on_tables
 def top_repairers(t: Tables, k: int = 20) -> DataFrame:
     """Players by number of repairs, with total repair seconds."""
-    return _top_by_count(t, t.repairs, "times_repaired", "repairtime", "repairs",
-                         "repairtime_sec", k)
+    return _most_active(t, "repair", k).select(
+        "position", "player_id", "name", F.col("times").alias("repairs"), F.col("seconds").alias("repairtime_sec"))
 
 
 @on_tables
 def top_healers(t: Tables, k: int = 20) -> DataFrame:
     """Players by number of heals (self-heals included), with total heal seconds."""
-    return _top_by_count(t, t.heals, "times_healed", "healtime", "heals", "healtime_sec", k)
+    return _most_active(t, "heal", k).select(
+        "position", "player_id", "name", F.col("times").alias("heals"), F.col("seconds").alias("healtime_sec"))
 
 
 # Reference SQL (DuckDB).

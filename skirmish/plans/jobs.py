@@ -1,8 +1,9 @@
 """Batch jobs that read the statistics tables and write results back.
 
 Each job returns the DataFrame it reports on, so the same code serves a
-query and a scheduled run; the writing steps take an output location and
-publish new versions (``skirmish.sources.store``) instead of editing in place.
+query and a scheduled run; the writing steps take an output location (a new folder
+beside the checkpoints when there is none) and publish new versions
+(``skirmish.sources.store``) instead of editing in place.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from skirmish.sources import schemas
 from skirmish.sources.logfiles import distinct_files
 from skirmish.sources.store import publish
 from skirmish.sources.tables import Tables, on_tables
+from skirmish.streaming.common import run_folder
 
 
 @on_tables
@@ -22,14 +24,13 @@ def stats_table_load(t: Tables, output: str | None = None) -> DataFrame:
     """Read every statistics table with its declared schema and report row counts.
 
     A missing or mistyped column fails the job. Nothing is dropped, merged or
-    cast. With ``output`` each table is also published unchanged.
+    cast. Each table is published unchanged.
     """
+    output = output or run_folder(t.spark, "tables")
     counts = None
     for name in schemas.CORE:
         df = t[name]
-        if output:
-            publish(df, output, name)
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        row = t.spark.read.parquet(publish(df, output, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table"), F.col("row_count").cast("bigint"))
         counts = row if counts is None else counts.unionByName(row)
     return counts
@@ -38,19 +39,17 @@ def stats_table_load(t: Tables, output: str | None = None) -> DataFrame:
 @on_tables
 def ranking_refresh(t: Tables, output: str | None = None) -> DataFrame:
     """Rebuild every player's ranking row with rank, and publish the ranking table."""
-    table = ranking.ranking(t)
-    if output:
-        path = publish(table, output, "ranking")
-        return t.spark.read.parquet(path)
-    return table
+    return t.spark.read.parquet(publish(ranking.ranking(t), output or run_folder(t.spark, "ranking"), "ranking"))
 
 
-def merge_players_job(t: Tables, output: str, mapping: DataFrame | None = None) -> DataFrame:
+@on_tables
+def merge_players_job(t: Tables, output: str | None = None, mapping: DataFrame | None = None) -> DataFrame:
     """Merge duplicate identities and publish every changed table to ``output``.
 
     Rejects a bad mapping, rewrites player ids, moves nicknames, removes the
     secondaries and replaces the primaries' ranking rows with rebuilt ones.
     """
+    output = output or run_folder(t.spark, "merge")
     mapping = identity.merge_mapping(t.players) if mapping is None else mapping
     identity.check_mapping(mapping)
     mapping = mapping.checkpoint(eager=True)
@@ -63,34 +62,44 @@ def merge_players_job(t: Tables, output: str, mapping: DataFrame | None = None)
     return identity.player_merge(t, mapping)
 
 
-def uptime_job(t: Tables, output: str, as_of=telemetry.DEFAULT_AS_OF) -> DataFrame:
-    """Append one probe per poll to the uptime log, prune it to 31 days, write the report."""
+@on_tables
+def uptime_job(t: Tables, output: str | None = None, as_of=telemetry.DEFAULT_AS_OF) -> DataFrame:
+    """Append one probe per poll to the uptime log, prune it to 31 days, write the report.
+
+    The report also lists servers whose probes are all too old.
+    """
+    output = output or run_folder(t.spark, "uptime")
     log = telemetry.probes(t.polls)
     if t.has("uptime_log"):
         log = t.uptime_log.unionByName(log).dropDuplicates(["server_id", "poll_id"])
     kept = telemetry.kept_probes(log, as_of)
     publish(kept, output, "uptime_log")
-    report = telemetry.uptime_report(kept, as_of)
-    publish(report, output, "uptime_report")
-    return report
+    return t.spark.read.parquet(publish(telemetry.uptime_report(log, as_of), output, "uptime_report"))
 
 
-def status_job(t: Tables, output: str) -> DataFrame:
+@on_tables
+def status_job(t: Tables, output: str | None = None) -> DataFrame:
     """Write the server status table and the live scoreboard rows as a second table."""
+    output = output or run_folder(t.spark, "status")
     parsed = telemetry.parse_polls(t.polls).checkpoint(eager=True)
     status = parsed.select("server_id", "poll_id", "ts", "online", *telemetry.status_columns())
-    publish(status, output, "server_status")
+    status = t.spark.read.parquet(publish(status, output, "server_status"))
     publish(telemetry.scoreboard_rows(parsed), output, "live_scoreboard")
     return status
 
 
-def ban_sync_job(t: Tables, output: str) -> DataFrame:
-    """Merge ban files with stored bans and write each server's ban file back as text."""
+@on_tables
+def ban_sync_job(t: Tables, output: str | None = None) -> DataFrame:
+    """Merge ban files with stored bans and write each server's ban file back as text.
+
+    The text of a server is under ``<output>/ban_files/server_id=<id>``.
+    """
+    output = output or run_folder(t.spark, "bans")
     lines = bans.ban_files(t.server_files)
     merged = bans.reconcile_bans(lines, t.ban_records)
     rendered = lines.select("server_id", F.array_join(
-        F.transform("lines", lambda s: F.concat(s, F.lit("\n"))), "").alias("content"))
-    publish(rendered, output, "ban_files")
+        F.col("lines"), "\n").alias("content"))
+    rendered.write.partitionBy("server_id").text(f"{output.rstrip('/')}/ban_files")
     return merged
 
 

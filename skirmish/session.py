@@ -42,8 +42,8 @@ def build_session(master: str | None = None, app_name: str = "skirmish",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, taking it from the session.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (local runs and tests) is a fresh temporary folder used.
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session, where all tasks
+    share one disk, gets a fresh temporary folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="skirmish-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -51,14 +51,9 @@ BAN_RECORDS = _struct(("id", L), ("server_id", S), ("player_name", S), ("reason"
                       ("created_at", TS))
 
 # Tables written by this library or supplied by a deployment that keeps them.
-KITS = _struct(("id", L), ("player_id", L), ("kit", S), ("times_used", L))
-HEALS = _struct(("id", L), ("player_id", L), ("healed_player_id", L), ("amount", L),
-                ("healtime", D), ("times_healed", L))
-REPAIRS = _struct(("id", L), ("player_id", L), ("vehicle", S), ("amount", L),
-                  ("repairtime", D), ("times_repaired", L))
-CATEGORY = _struct(("id", L), ("name", S), ("collect_data", L), ("datasource_name", S),
-                   ("type", S), ("inserttime", TS))
-CATEGORYMEMBER = _struct(("member", S), ("category", L))
+ACTIVITIES = _struct(("id", L), ("player_id", L), ("kind", S), ("item", S), ("healed_player_id", L), ("amount", L),
+                     ("seconds", D), ("times", L))
+CATEGORY = _struct(("id", L), ("name", S), ("collect_data", L), ("type", S), ("members", T.ArrayType(S)))
 CHATLOG = _struct(("id", L), ("text", S), ("player_id", L), ("round_id", L), ("inserttime", TS))
 MAP_IMAGES = _struct(("file_name", S))
 UPTIME_LOG = _struct(("server_id", S), ("poll_id", L), ("ts", TS), ("online", I))
@@ -81,11 +76,8 @@ CORE = {
 }
 
 OPTIONAL = {
-    "kits": KITS,
-    "heals": HEALS,
-    "repairs": REPAIRS,
+    "activities": ACTIVITIES,
     "category": CATEGORY,
-    "categorymember": CATEGORYMEMBER,
     "chatlog": CHATLOG,
     "map_images": MAP_IMAGES,
     "uptime_log": UPTIME_LOG,

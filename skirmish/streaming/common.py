@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,6 +32,20 @@ def table_stream(spark: SparkSession, location: str, name: str, schema: T.Struct
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 
+def earlier_batches(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame | None:
+    """What batches before ``batch_id`` (or all batches) wrote to ``<folder>/batch=<id>``; None before the first.
+
+    A replayed batch thus never reads what it wrote itself before it was stopped.
+    """
+    try:
+        written = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return (written if batch_id is None else written.where(written.batch < batch_id)).drop("batch")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run's checkpoint and outputs, inside the shared checkpoint dir."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"

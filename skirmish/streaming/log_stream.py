@@ -5,8 +5,8 @@ exactly once across restarts (the source's checkpoint records the files
 read). Each micro-batch takes the event logs without a ``.parsed`` marker
 (from the batch itself or written by earlier batches), appends their chat
 rows with speaker names to the chat table and writes the markers; both
-writes carry the batch id, so a replayed batch overwrites rather than
-duplicates.
+writes carry the batch id, and a batch reads only the markers of earlier
+ones, so a replayed batch writes the same again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skirmish.operators import chat
 from skirmish.sources import schemas
 from skirmish.sources.logfiles import PARSED_SUFFIX, distinct_files
-from skirmish.streaming.common import run_folder, table_stream
+from skirmish.streaming.common import earlier_batches, run_folder, table_stream
 
 CHAT_COLUMNS = ["server_id", "file_name", "seq", "ts", "slot", "team", "speaker", "text"]
 
@@ -27,13 +27,11 @@ def _import(output: str):
         spark = batch.sparkSession
         files = distinct_files(batch)
         marker_path = f"{output}/markers"
-        try:
-            done = spark.read.parquet(marker_path).select("server_id", "file_name")
+        done = earlier_batches(spark, marker_path, batch_id)
+        if done is not None:
             files = files.unionByName(
                 done.select("server_id", "file_name", F.lit(None).cast("timestamp_ntz").alias("modified"),
                             F.lit("").alias("content")))
-        except Exception:
-            pass
         logs = chat.unparsed_logs(files)
         logs = logs.checkpoint(eager=True)
         rows = chat.with_speakers(chat.chat_rows(logs), chat.slot_names(logs)).select(*CHAT_COLUMNS)
@@ -58,8 +56,8 @@ def log_ingest_stream(spark: SparkSession, location: str) -> DataFrame:
     folder = run_folder(spark, "log-ingest")
     query = start(spark, location, f"{folder}/out", f"{folder}/checkpoint")
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{folder}/out/chat").select(*CHAT_COLUMNS)
-    except Exception:
+    written = earlier_batches(spark, f"{folder}/out/chat")
+    if written is None:
         return spark.createDataFrame([], "server_id string, file_name string, seq long, ts double, "
                                          "slot long, team long, speaker string, text string")
+    return written.select(*CHAT_COLUMNS)

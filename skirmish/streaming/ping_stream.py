@@ -1,177 +1,44 @@
 """Running average ping per player from status polls read as a stream.
 
-Per server, ``applyInPandasWithState`` keeps the open segment (its
-signature, start and per-name ping sums) plus the highest poll id and ts
-seen. Polls at or below the last processed poll id are repeats and are
-skipped; a poll whose ts is not after an earlier poll's is late and is
-dropped. When the signature (map and both tickets) changes, the open
-segment closes and one row per name is emitted, plus one clock row per
-server carrying the newest ts it has seen.
-
-The fold is order-dependent (ordered by close time), so a micro-batch folds
-only the segments that closed at or before the slowest server's clock: no
-later poll can close a segment earlier than that. The rest wait in a pending
-table. The published summary, pending table and server clocks are versioned
-by batch id, so a replayed batch is not folded twice. The reported result is
-the summary with the pending segments folded in.
+Each micro-batch decodes its polls with the batch parser and adds them to a table of decoded
+polls, which is the stream's state: it holds the segments that are still open, and polls that
+arrive late or in another order find their place in it. The summary is then folded anew from
+the closed segments of all polls so far and published as a new version. Both writes carry the
+batch id and read only what earlier batches wrote, so a batch can be replayed after a stop at
+any point.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skirmish.operators import telemetry
 from skirmish.sources import schemas
-from skirmish.sources.store import publish, read_published, versions
+from skirmish.sources.store import publish, read_published
 from skirmish.sources.tables import Tables
-from skirmish.streaming.common import run_folder, table_stream
-
-# Python workers receive this module's functions by value, so executors need
-# only pandas, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SEGMENT_SCHEMA = T.StructType([
-    T.StructField("server_id", T.StringType()),
-    T.StructField("segment", T.LongType()),
-    T.StructField("start_ts", T.TimestampNTZType()),
-    T.StructField("close_ts", T.TimestampNTZType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("samples", T.LongType()),
-    T.StructField("ping_sum", T.LongType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_poll_id", T.LongType()),
-    T.StructField("max_ts", T.LongType()),
-    T.StructField("segment", T.LongType()),
-    T.StructField("signature", T.StringType()),
-    T.StructField("start_ts", T.LongType()),
-    T.StructField("sums", T.StringType()),
-])
-
-
-def poll_pings(polls: DataFrame) -> DataFrame:
-    """Per poll: online flag, signature and the (name, ping) pairs with ping > 0."""
-    status = telemetry.status_rows(polls, distinct=False)
-    pings = F.filter(
-        F.transform("_slots", lambda s: F.struct(s["name"].alias("name"),
-                                                 s["ping"].cast("bigint").alias("ping"))),
-        lambda p: (p["ping"] > 0) & (F.trim(p["name"]) != ""))
-    return status.select(
-        "server_id", "poll_id", "ts", "online",
-        F.when(F.col("online"), F.concat_ws(
-            ":", "map_slug", F.coalesce("tickets_team1", F.lit(0)).cast("string"),
-            F.coalesce("tickets_team2", F.lit(0)).cast("string"))).alias("signature"),
-        F.when(F.col("online"), pings).alias("pings"))
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
+from skirmish.streaming.common import earlier_batches, run_folder, table_stream
 
-def _ts(micros: int) -> pd.Timestamp:
-    return pd.Timestamp(micros * 1000)
 
-
-def close_segments(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: advance one server's open segment over newly arrived polls."""
-    server_id = key[0]
-    if state.exists:
-        last_poll_id, max_ts, segment, signature, start_ts, sums = state.get
-        sums = json.loads(sums) if sums else {}
-    else:
-        last_poll_id, max_ts, segment, signature, start_ts, sums = -1, None, 0, None, None, {}
-    polls = pd.concat(list(frames), ignore_index=True)
-    polls = polls[polls["poll_id"] > last_poll_id].drop_duplicates("poll_id").sort_values("poll_id")
-    out = []
-    for row in polls.itertuples(index=False):
-        ts = _micros(row.ts)
-        late = max_ts is not None and max_ts >= ts
-        max_ts = ts if max_ts is None else max(max_ts, ts)
-        last_poll_id = int(row.poll_id)
-        if late or not row.online:
-            continue
-        if signature is not None and row.signature != signature:
-            for name, (n, total) in sums.items():
-                out.append((server_id, segment, _ts(start_ts), _ts(ts), name, n, total))
-            sums = {}
-        if signature is None or row.signature != signature:
-            segment += 1
-            signature, start_ts = row.signature, ts
-        for p in (row.pings if row.pings is not None else []):
-            n, total = sums.get(p["name"], (0, 0))
-            sums[p["name"]] = (n + 1, total + int(p["ping"]))
-    state.update((last_poll_id, max_ts, segment, signature, start_ts, json.dumps(sums)))
-    if max_ts is not None:
-        out.append((server_id, -1, None, _ts(max_ts), None, 0, 0))
-    yield pd.DataFrame(out, columns=[f.name for f in SEGMENT_SCHEMA.fields])
-
-
-def closed_segments(polls: DataFrame) -> DataFrame:
-    """Streaming frame of closed segments: one row per (server, segment, name)."""
-    return (poll_pings(polls).groupBy("server_id").applyInPandasWithState(
-        close_segments, SEGMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-
-
-def _values(segments: DataFrame, players: DataFrame) -> DataFrame:
-    values = segments.withColumn("x10", telemetry.tenths_half_up("ping_sum", "samples"))
-    names = values.select("name").distinct()
-    return values.join(telemetry.resolve_names(names, players), "name").select(
-        "player_id", "close_ts", "server_id", "start_ts", "name", "x10")
-
-
-def _fold_batch(players: DataFrame, output: str):
-    def fold(batch: DataFrame, batch_id: int) -> None:
+def _add_polls(players: DataFrame, output: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in versions(spark, output, "pending"):
-            return
-        clocks = batch.filter(F.col("name").isNull()).select("server_id", F.col("close_ts").alias("ts"))
-        seen = read_published(spark, output, "server_clock")
-        if seen is not None:
-            clocks = clocks.unionByName(seen)
-        clocks = clocks.groupBy("server_id").agg(F.max("ts").alias("ts"))
-        publish(clocks, output, "server_clock", version=batch_id, replace=True)
-        clocks = read_published(spark, output, "server_clock")
-        values = _values(batch.filter(F.col("name").isNotNull()), players)
-        waiting = read_published(spark, output, "pending")
-        if waiting is not None:
-            values = waiting.unionByName(values)
-        values = values.checkpoint(eager=True)
-        mark = clocks.select(F.min("ts")).scalar()
-        prior = read_published(spark, output, "ping_summary")
-        summary = telemetry.fold_ping_values(values.filter(F.col("close_ts") <= mark), prior)
+        own = f"{output}/decoded_polls/batch={batch_id}"
+        telemetry.status_rows(batch).write.mode("overwrite").parquet(own)
+        status = spark.read.parquet(own)
+        before = earlier_batches(spark, f"{output}/decoded_polls", batch_id)
+        if before is not None:
+            status = before.unionByName(status).dropDuplicates(["server_id", "poll_id"])
+        summary = telemetry.fold_ping_values(telemetry.status_ping_values(telemetry.materialized(status), players))
         publish(summary, output, "ping_summary", version=batch_id, replace=True)
-        publish(values.filter(F.col("close_ts") > mark), output, "pending", version=batch_id,
-                replace=True)
-    return fold
-
-
-def final_summary(spark: SparkSession, output: str) -> DataFrame | None:
-    """The published summary with the segments still pending folded in (not written)."""
-    summary = read_published(spark, output, "ping_summary")
-    waiting = read_published(spark, output, "pending")
-    if waiting is None:
-        return summary
-    return telemetry.fold_ping_values(waiting, summary)
+    return run
 
 
 def start(spark: SparkSession, location: str, output: str, checkpoint: str,
           available_now: bool = True):
     """Start the stream over ``<location>/polls``; returns the StreamingQuery."""
-    polls = table_stream(spark, location, "polls", schemas.POLLS, max_files=1)
-    players = Tables(spark, location).players
-    writer = (closed_segments(polls).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_fold_batch(players, output)))
+    polls = table_stream(spark, location, "polls", schemas.POLLS)
+    writer = (polls.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_add_polls(Tables(spark, location).players, output)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -180,10 +47,8 @@ def start(spark: SparkSession, location: str, output: str, checkpoint: str,
 def ping_summary_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run the stream over all polls at ``location`` and return the final ping summary."""
     folder = run_folder(spark, "ping-summary")
-    query = start(spark, location, f"{folder}/out", f"{folder}/checkpoint")
-    query.awaitTermination()
-    result = final_summary(spark, f"{folder}/out")
-    if result is None:
-        empty = spark.createDataFrame([], "player_id long, avg_ping double, sample_count long")
-        return empty
-    return result.select("player_id", "avg_ping", "sample_count")
+    start(spark, location, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    summary = read_published(spark, f"{folder}/out", "ping_summary")
+    if summary is None:
+        return spark.createDataFrame([], "player_id long, avg_ping double, sample_count long")
+    return summary.select("player_id", "avg_ping", "sample_count")

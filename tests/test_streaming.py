@@ -18,14 +18,13 @@ def _rows(df, cols):
 
 
 def _split_polls(spark, data_dir):
-    """A copy of the small polls table in two files, split by poll id, plus the players table."""
+    """A copy of the small polls table in two files, dealt out without regard to poll ids."""
     src = f"{data_dir}/sf0.001"
     base = tempfile.mkdtemp(prefix="polls-split-")
     polls = spark.read.parquet(f"{src}/polls.parquet")
-    cut = polls.agg(F.percentile_approx("poll_id", 0.5)).collect()[0][0]
     first, second = f"{base}/first", f"{base}/second"
-    polls.filter(F.col("poll_id") <= cut).coalesce(1).write.parquet(f"{first}/polls.parquet")
-    polls.filter(F.col("poll_id") > cut).coalesce(1).write.parquet(f"{second}/polls.parquet")
+    polls.filter(F.col("poll_id") % 3 != 0).coalesce(1).write.parquet(f"{first}/polls.parquet")
+    polls.filter(F.col("poll_id") % 3 == 0).coalesce(1).write.parquet(f"{second}/polls.parquet")
     return src, base, first, second
 
 
@@ -39,7 +38,7 @@ def test_ping_stream_equals_batch_across_a_restart(spark, data_dir):
     ping_stream.start(spark, live, out, ckpt).awaitTermination()
     spark.read.parquet(f"{second}/polls.parquet").write.parquet(f"{live}/polls.parquet/part=2")
     ping_stream.start(spark, live, out, ckpt).awaitTermination()
-    streamed = ping_stream.final_summary(spark, out)
+    streamed = read_published(spark, out, "ping_summary")
     batch = telemetry.ping_summary(Tables(spark, src))
     cols = ["player_id", "avg_ping", "sample_count"]
     assert _rows(streamed, cols) == _rows(batch, cols)
@@ -76,3 +75,21 @@ def test_live_status_stream_across_a_restart(spark, data_dir):
     streamed = read_published(spark, out, "live_status")
     batch = live_status.latest_status(Tables(spark, src).polls)
     assert _rows(streamed, live_status.OUTPUT) == _rows(batch, live_status.OUTPUT)
+
+
+def test_replayed_batches_write_the_same_again(spark, data_dir, tmp_path):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    halves = [t.server_files.filter(F.pmod(F.xxhash64("server_id", "file_name"), F.lit(2)) == k) for k in (0, 1)]
+    run = log_stream._import(str(tmp_path / "logs"))
+    add = ping_stream._add_polls(t.players, str(tmp_path / "pings"))
+    for batch_id, files in enumerate(halves):
+        polls = t.polls.filter(F.col("poll_id") % 2 == batch_id)
+        for _ in range(2):  # the second time as after a stop behind the last write
+            run(files, batch_id)
+            add(polls, batch_id)
+    texts = ["server_id", "file_name", "seq"]
+    chats = spark.read.parquet(str(tmp_path / "logs" / "chat"))
+    assert chats.count() == chats.dropDuplicates(texts).count() > 0
+    assert set(_rows(chat.log_ingest(t), texts)) <= set(_rows(chats, texts))
+    cols = ["player_id", "avg_ping", "sample_count"]
+    assert _rows(read_published(spark, str(tmp_path / "pings"), "ping_summary"), cols) == _rows(telemetry.ping_summary(t), cols)
