@@ -77,10 +77,11 @@ class CountTree:
         mark[own] = 0
         return shared
 
-    def links(self, among: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def links(self, among: np.ndarray, apart: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each set with the later sets it links with: ``100 * shared >= percent * union``.
 
-        ``among`` numbers the sets' sides: 0 alone lets all link, else only sides 0 and 1 link.
+        ``among`` numbers the sets' sides: 0 alone lets all link, else only sides 0 and 1 link. Two
+        sets that are both marked in ``apart`` are not compared.
         """
         mark = np.zeros(int(self.members.max()) + 1, np.int64)
         across = among.any()
@@ -94,7 +95,7 @@ class CountTree:
                 query = np.repeat(query, spans)
                 node = np.arange(spans.sum()) + np.repeat(begin[node] - np.cumsum(spans) + spans, spans)
             other = self.order[node]
-            fits = other > query
+            fits = (other > query) & ~(apart[other] & apart[query])
             if across:
                 fits &= among[other] != among[query]
             query, other = query[fits], other[fits]

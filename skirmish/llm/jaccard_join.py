@@ -7,7 +7,8 @@ All documents take part, in three steps:
    more than ``k`` groups, some group is the same in both. The key is the content of a group.
    Passages that many documents share don't bring documents together, because the rest of a
    group differs.
-2. Sets with common keys form families. A large family is cut into blocks.
+2. Sets of about the same size with common keys form families. A large family is cut into
+   blocks.
 3. Within a family, or a pair of its blocks, an R-tree over count vectors finds the sets that
    can have enough in common, and the sets themselves decide.
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skirmish.llm.components import components
@@ -71,21 +72,19 @@ class Levels:
         return differ + same, same
 
 
-def set_keys(shingles: np.ndarray, levels: Levels) -> np.ndarray:
-    """Keys of a set; two sets that link have one in common."""
-    keys = []
-    for level in levels.of(len(shingles)):
-        count, same = levels.groups(level)
-        group = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-        heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        content = np.add.reduceat(mix(shingles), heads)
-        keys.append(mix(content ^ mix(group[heads] + np.uint64(level << 40))))
-        if count - len(heads) >= same:
-            # The equal groups may all be empty ones: add single shingles, of which two such
-            # sets share one among their smallest.
-            head = len(shingles) + 1 - -(-len(shingles) * levels.percent // 100)
-            keys.append(mix(shingles[:head] ^ mix(np.array([level + 1], np.uint64))))
-    return np.concatenate(keys)
+def set_keys(shingles: np.ndarray, levels: Levels, level: int) -> np.ndarray:
+    """Keys of a set at a level; two sets that link have one in common at some level."""
+    count, same = levels.groups(level)
+    group = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+    heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    content = np.add.reduceat(mix(shingles), heads)
+    keys = mix(content ^ mix(group[heads] + np.uint64(level << 40)))
+    if count - len(heads) >= same:
+        # The equal groups may all be empty ones: add single shingles, of which two such
+        # sets share one among their smallest.
+        head = len(shingles) + 1 - -(-len(shingles) * levels.percent // 100)
+        keys = np.append(keys, mix(shingles[:head] ^ mix(np.array([level + 1], np.uint64))))
+    return keys
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
@@ -101,29 +100,31 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``set`` and each ``key`` of it, once for all copies that a task has."""
+    """``set``, the ``level`` and each ``key`` of it, once for all copies that a task has."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, seen = Levels(percent), set()
-        owners: list[int] = []
+        owners: list[tuple[int, int]] = []
         found: list[np.ndarray] = []
 
         def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"set": np.repeat(owners, [len(k) for k in found]), "key": np.concatenate(found).view(np.int64)})
+            own = np.repeat(np.array(owners), [len(k) for k in found], 0)
+            return pa.RecordBatch.from_pydict({"set": own[:, 0], "level": own[:, 1].astype(np.int32), "key": np.concatenate(found).view(np.int64)})
 
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), size):
                 own = fingerprint(shingles)
                 if len(shingles) and own not in seen:
                     seen.add(own)
-                    owners.append(own)
-                    found.append(set_keys(shingles, levels))
+                    for level in levels.of(len(shingles)):
+                        owners.append((own, level))
+                        found.append(set_keys(shingles, levels, level))
                 if len(owners) >= 1000:
                     yield result()
                     owners, found = [], []
         if owners:
             yield result()
 
-    return docs.select("text").mapInArrow(keys, "set long, key long")
+    return docs.select("text").mapInArrow(keys, "set long, level int, key long")
 
 
 def _merge(labels: np.ndarray, a: int, others: np.ndarray) -> None:
@@ -133,11 +134,11 @@ def _merge(labels: np.ndarray, a: int, others: np.ndarray) -> None:
         labels[np.isin(labels, found[1:])] = found[0]
 
 
-def _link_family(prints: np.ndarray, copies: np.ndarray, sides: np.ndarray, sets: list[np.ndarray],
+def _link_family(prints: np.ndarray, copies: np.ndarray, sides: np.ndarray, larger: np.ndarray, sets: list[np.ndarray],
                  percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links of each set to documents with other sets, and a set standing for those it is linked with."""
     links, labels = np.zeros(len(sets), np.int64), np.arange(len(sets))
-    for k, others in CountTree(sets, percent).links(sides):
+    for k, others in CountTree(sets, percent).links(sides, larger):
         links[k] += copies[others].sum()
         links[others] += copies[k]
         _merge(labels, k, others)
@@ -145,33 +146,41 @@ def _link_family(prints: np.ndarray, copies: np.ndarray, sides: np.ndarray, sets
 
 
 def _family_links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the sets within each (family, low, high): blocks ``low`` and ``high`` of the family."""
+    """Compare the sets within each (family, low, high): blocks ``low`` and ``high`` of the family.
+
+    Two sets of the ``larger`` class of a level are compared at the next level instead.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, {}
 
         def result() -> Iterator[pa.RecordBatch]:
             if len(rows) > 1:
                 prints = np.array(list(rows))
-                copies, sides, sets = zip(*rows.values(), strict=True)
-                links, joined = _link_family(prints, np.array(copies), np.array(sides), list(sets), percent)
+                copies, sides, larger, sets = zip(*rows.values(), strict=True)
+                links, joined = _link_family(prints, np.array(copies), np.array(sides), np.array(larger), list(sets), percent)
                 some = links > 0
                 yield pa.RecordBatch.from_pydict({"set": prints[some], "links": links[some], "joined": joined[some]})
 
         for batch in batches:
-            columns = [batch.column(k).to_pylist() for k in range(6)]
-            for *at, block, own, copies, shingles in zip(*columns, shingle_sets(batch.column(6), size), strict=True):
+            columns = [batch.column(k).to_pylist() for k in range(7)]
+            for *at, block, own, copies, larger, shingles in zip(*columns, shingle_sets(batch.column(7), size), strict=True):
                 if at != key:
                     yield from result()
                     key, rows = at, {}
                 if fingerprint(shingles) == own:  # else another document with the same id
-                    rows[own] = copies, int(block != at[1]), shingles
+                    rows[own] = copies, int(block != at[1]), larger, shingles
         yield from result()
 
     keys = ["family", "low", "high"]
-    dealt = members.select(*keys, "block", "set", "copies", "text").repartition(*keys).sortWithinPartitions(*keys)
+    dealt = members.select(*keys, "block", "set", "copies", "larger", "text").repartition(*keys).sortWithinPartitions(*keys)
     return dealt.mapInArrow(compare, "set long, links long, joined long")
 
 
+def _node(name: str) -> Column:
+    """A set at a level, as one number."""
+    return F.xxhash64(name, F.col("level").cast("int"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """Link documents whose sets of ``size``-word shingles are similar, and find what hangs together.
 
@@ -189,10 +198,15 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
 
     least = F.min("set").over(Window.partitionBy("key"))
-    near = _keys(docs, size, percent).withColumn("a", least).where("a != set").select("a", F.col("set").alias("b"))
-    families = components(near).select(F.col("node").alias("set"), F.col("root").alias("family"))
-
-    members = classes.join(families, "set")
+    near = _keys(docs, size, percent).withColumn("a", least).where("a != set").select(_node("a").alias("a"), _node("set").alias("b"))
+    families = components(near).select("node", F.col("root").alias("family"))
+
+    # A set has one place in its own class, and one as the larger of two classes.
+    lows = F.array(*(F.lit(int(low)) for low in Levels(percent).lows))
+    own = F.size(F.filter(lows, lambda low: low <= F.col("n"))) - 1
+    places = classes.withColumn("own", own).withColumn("level", F.explode(F.array("own", F.col("own") - 1)))
+    members = (places.select("*", _node("set").alias("node"), (F.col("level") < F.col("own")).alias("larger"))
+               .join(families, "node").drop("node", "level", "own"))
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks"))
     members = (members.join(blocks, "family")

@@ -95,7 +95,8 @@ def test_sets_that_link_share_a_key():
             b = np.append(b, rng.integers(0, 1 << 63, max(0, more)).astype(np.uint64))
             a, b = np.unique(a), np.unique(b)
             if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
-                assert np.isin(set_keys(a, levels), set_keys(b, levels)).any()
+                shared = set(levels.of(len(a))) & set(levels.of(len(b)))
+                assert any(np.isin(set_keys(a, levels, k), set_keys(b, levels, k)).any() for k in shared)
 
 
 def test_tree_finds_all_links():
@@ -103,7 +104,7 @@ def test_tree_finds_all_links():
     base = rng.integers(0, 1 << 63, (5, 100)).astype(np.uint64)
     sets = [np.unique(np.append(rng.choice(base[k % 5], 95, replace=False), rng.integers(0, 1 << 63, k % 9).astype(np.uint64)))
             for k in range(400)]
-    found = {(k, int(o)) for k, others in CountTree(sets, 85).links(np.zeros(400, int)) for o in others}
+    found = {(k, int(o)) for k, others in CountTree(sets, 85).links(np.zeros(400, int), np.zeros(400, bool)) for o in others}
     expected = {(a, b) for a in range(400) for b in range(a + 1, 400)
                 if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= 85 * (len(sets[a]) + len(sets[b]) - n)}
     assert found == expected and found
