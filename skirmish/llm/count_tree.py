@@ -14,7 +14,9 @@ import numpy as np
 
 GROUPS = 64
 FANOUT = 32
-_CHUNK = 1 << 17  # pairs compared at a time
+_CHUNK = 1 << 15  # pairs compared at a time
+_QUERIES = 64  # sets that go down the tree at a time
+_MEMBERS = 1 << 19  # members looked up at a time
 
 
 def _tiles(points: np.ndarray, order: np.ndarray) -> Iterator[np.ndarray]:
@@ -36,12 +38,17 @@ class CountTree:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        flat = np.concatenate(sets)
-        group = (flat >> np.uint64(20)).astype(np.int64) % GROUPS
-        self.points = np.bincount(owner * GROUPS + group, minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
-        self.members = np.unique(flat, return_inverse=True)[1]
+        self.points = np.zeros((len(sets), GROUPS), np.int32)
         self.starts = np.append(0, np.cumsum(self.sizes))
+        # Members are numbered set by set, because the arrays for all at once would take several times their size.
+        known = np.concatenate(sets)
+        known.sort()
+        known = known[np.append(True, known[1:] != known[:-1])]
+        self.members = np.empty(self.starts[-1], np.int32)
+        for k, own in enumerate(sets):
+            self.points[k] = np.bincount((own >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
+            self.members[self.starts[k]:self.starts[k + 1]] = np.searchsorted(known, own)
+        self.n_members = len(known)
         tiles = list(_tiles(self.points, np.arange(len(sets))))
         self.order = np.concatenate(tiles)
         #: From the leaves up: first child, end of children, largest counts, smallest size.
@@ -70,12 +77,16 @@ class CountTree:
     def _overlap(self, query: int, others: np.ndarray, mark: np.ndarray) -> np.ndarray:
         own = self.members[self.starts[query]:self.starts[query + 1]]
         mark[own] = 1
-        sizes = self.sizes[others]
-        heads = np.cumsum(sizes) - sizes
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[others] - heads, sizes)
-        shared = np.add.reduceat(mark[self.members[at]], heads)
+        shared = []
+        step = max(1, _MEMBERS // int(self.sizes[others].max()))
+        for first in range(0, len(others), step):
+            part = others[first:first + step]
+            sizes = self.sizes[part]
+            heads = np.cumsum(sizes) - sizes
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[part] - heads, sizes)
+            shared.append(np.add.reduceat(mark[self.members[at]], heads, dtype=np.int64))
         mark[own] = 0
-        return shared
+        return np.concatenate(shared)
 
     def links(self, among: np.ndarray, apart: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each set with the later sets it links with: ``100 * shared >= percent * union``.
@@ -83,10 +94,10 @@ class CountTree:
         ``among`` numbers the sets' sides: 0 alone lets all link, else only sides 0 and 1 link. Two
         sets that are both marked in ``apart`` are not compared.
         """
-        mark = np.zeros(int(self.members.max()) + 1, np.int64)
+        mark = np.zeros(self.n_members, np.uint8)
         across = among.any()
-        for first in range(0, len(self.sizes), 256):
-            query = np.arange(first, min(first + 256, len(self.sizes)))
+        for first in range(0, len(self.sizes), _QUERIES):
+            query = np.arange(first, min(first + _QUERIES, len(self.sizes)))
             node = np.zeros(len(query), np.int64)
             for begin, end, most, least in reversed(self.levels):
                 passed = self._may_link(query, most[node], least[node])

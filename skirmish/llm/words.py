@@ -52,7 +52,7 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def text_runs(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_runs(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of a string column, in runs of about ``most_bytes`` (a longer text is a run of its own).
 
     Yields the row of the first text, the bytes, and where each text starts in them (with the
