@@ -75,12 +75,14 @@ def _covered(texts: pa.Array, items: Items, tile: int, coverage: float) -> Itera
         hit = items.seeds[np.minimum(first, len(items.seeds) - 1)] == seeds
         hit &= owner[:len(seeds)] == owner[tile - 1:]
         at = np.flatnonzero(hit)
+        if not len(at):
+            continue
         count = np.searchsorted(items.seeds, seeds[at], "right") - first[at]
         at, seed = np.repeat(at, count), np.arange(count.sum()) + np.repeat(first[at] - np.cumsum(count) + count, count)
         item, place, text = items.item[seed], items.place[seed], owner[at]
         order = np.lexsort((item, text))
         at, item, place, text = at[order], item[order], place[order], text[order]
-        heads = np.flatnonzero(np.append(True, (np.diff(item) != 0) | (np.diff(text) != 0))) if len(at) else []
+        heads = np.flatnonzero(np.append(True, (np.diff(item) != 0) | (np.diff(text) != 0)))
         for start, end in zip(heads, np.append(heads[1:], len(at)), strict=True):
             size = items.sizes[item[start]]
             if (end - start) * tile >= coverage * size:

@@ -137,6 +137,8 @@ def test_benchmark_items_in_any_order(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(0, 1, 1.0), (1, 1, 1.0), (6, 2, 1.0)]
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [2, 3, 4, 5, 7]
     assert decontamination.benchmark_matches(docs, items.limit(0)).collect() == []
+    clean = table(spark, ["nothing here is in any of the items"])
+    assert decontamination.without_benchmark(clean, items).count() == 1
 
 
 def test_url_rules_and_terms(spark):
