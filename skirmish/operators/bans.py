@@ -95,6 +95,28 @@ def _as_of_col(as_of) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+def _accepted(requests: DataFrame, as_of) -> DataFrame:
+    """Ban requests with a name, their fields trimmed, and the ``line`` that each adds to a ban file."""
+    stamp = _epoch(as_of) + TEN_YEARS_S
+
+    def star(c: str) -> Column:
+        v = strip_text(c)
+        return F.when(v.isNull() | (v == ""), F.lit("*")).otherwise(v)
+
+    trimmed = requests.select(
+        "server_id", "request_id", strip_text("name").alias("name"),
+        F.coalesce(strip_text("reason"), F.lit("")).alias("reason"),
+        star("ip").alias("ip"), star("keyhash").alias("keyhash"))
+    line = F.concat(F.lit('"'), F.col("name"), F.lit('",'), F.col("ip"), F.lit(","),
+                    F.col("keyhash"), F.lit(f',*,"admin",{stamp},0,'), F.col("reason"))
+    return trimmed.filter(F.col("name") != "").withColumn("line", line)
+
+
+def _line_name(line: Column) -> Column:
+    """The name in a ban line: the text before the first comma without its quotes."""
+    return F.regexp_replace(F.split(line, ",", 2)[0], r'^"+|"+$', "")
+
+
 def add_bans(lines: DataFrame, records: DataFrame, requests: DataFrame,
              as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Apply ban requests to ban files and stored bans.
@@ -109,21 +131,9 @@ def add_bans(lines: DataFrame, records: DataFrame, requests: DataFrame,
     Returns (files: server_id, content, added) for servers with a ban file,
     and the stored bans with the new rows appended.
     """
-    stamp = _epoch(as_of) + TEN_YEARS_S
-
-    def star(c: str) -> Column:
-        v = strip_text(c)
-        return F.when(v.isNull() | (v == ""), F.lit("*")).otherwise(v)
-
-    accepted = (requests.select(
-        "server_id", "request_id", strip_text("name").alias("name"),
-        F.coalesce(strip_text("reason"), F.lit("")).alias("reason"),
-        star("ip").alias("ip"), star("keyhash").alias("keyhash"))
-        .filter(F.col("name").isNotNull() & (F.col("name") != "")))
-    new_line = F.concat(F.lit('"'), F.col("name"), F.lit('",'), F.col("ip"), F.lit(","),
-                        F.col("keyhash"), F.lit(f',*,"admin",{stamp},0,'), F.col("reason"))
+    accepted = _accepted(requests, as_of)
     appended = accepted.groupBy("server_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("request_id", new_line.alias("line")))),
+        F.transform(F.array_sort(F.collect_list(F.struct("request_id", "line"))),
                     lambda s: s["line"]).alias("new_lines"))
     files = (lines.join(appended, "server_id", "left")
              .select("server_id",
@@ -138,6 +148,46 @@ def add_bans(lines: DataFrame, records: DataFrame, requests: DataFrame,
     return files, records.unionByName(new_records)
 
 
+def apply_requests(lines: DataFrame, records: DataFrame, requests: DataFrame,
+                   as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Work through ban and unban requests in order, each on what the one before it left.
+
+    ``requests``: server_id, request_id (order), action (``ban`` or ``unban``) and the columns
+    of ``add_bans`` and ``remove_bans``. A stored ban made by this queue can go again with its
+    line; ``db-N`` means a ban stored before. Returns (files: server_id, content) for servers
+    with a ban file, and all stored bans that are left.
+    """
+    accepted = _accepted(requests.filter(F.col("action") == "ban"), as_of)
+    changes = accepted.select("server_id", "request_id", "line", F.lit(None).cast("string").alias("target")).unionByName(
+        requests.filter(F.col("action") == "unban").select("server_id", "request_id", F.lit(None).cast("string").alias("line"), "target"))
+    queues = changes.groupBy("server_id").agg(F.array_sort(F.collect_list(F.struct("request_id", "line", "target"))).alias("queue"))
+    start = F.struct(F.col("lines"), F.array().cast("array<struct<at:bigint,name:string>>").alias("gone"))
+
+    def step(state, request):
+        at = F.when(request["target"].rlike(r"^[0-9]+$"), request["target"].try_cast("int"))
+        hit = F.coalesce(at < F.size(state["lines"]), F.lit(False))
+        gone = F.struct(request["request_id"].cast("bigint").alias("at"), _line_name(F.get(state["lines"], at)).alias("name"))
+        return F.struct(
+            F.when(request["line"].isNotNull(), F.concat(state["lines"], F.array(request["line"])))
+            .when(hit, F.filter(state["lines"], lambda _, k: k != at)).otherwise(state["lines"]).alias("lines"),
+            F.when(hit, F.concat(state["gone"], F.array(gone))).otherwise(state["gone"]).alias("gone"))
+
+    done = (lines.join(queues, "server_id").select("server_id", F.aggregate("queue", start, step).alias("s")))
+    gone_names = done.select("server_id", F.explode("s.gone").alias("g")).groupBy(
+        "server_id", text_key("g.name").alias("_key")).agg(F.max("g.at").alias("_gone_at"))
+    gone_ids = requests.filter((F.col("action") == "unban") & F.col("target").rlike(r"^db-[0-9]+$")).select(
+        "server_id", F.substring("target", 4, 1 << 20).try_cast("bigint").alias("id")).distinct()
+
+    old = records.join(gone_ids, ["server_id", "id"], "left_anti").withColumn("_at", F.lit(None).cast("bigint"))
+    first_id = records.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    new = number_rows(accepted, [F.col("server_id"), F.col("request_id")], name="_n").select(
+        (first_id + F.col("_n")).cast("bigint").alias("id"), "server_id", F.col("name").alias("player_name"), "reason",
+        _as_of_col(as_of).alias("created_at"), F.col("request_id").cast("bigint").alias("_at"))
+    left = (old.unionByName(new).withColumn("_key", text_key("player_name")).join(gone_names, ["server_id", "_key"], "left")
+            .filter(F.col("_gone_at").isNull() | (F.col("_at") > F.col("_gone_at"))))
+    return done.select("server_id", render_lines(F.col("s.lines")).alias("content")), left.select(*records.columns)
+
+
 def remove_bans(lines: DataFrame, records: DataFrame,
                 requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply unban requests in order per server.
@@ -166,7 +216,7 @@ def remove_bans(lines: DataFrame, records: DataFrame,
         idx = target.try_cast("bigint")
         hit = is_line & idx.isNotNull() & (idx < F.size(acc["lines"]))
         line = F.get(acc["lines"], idx.cast("int"))
-        name = F.regexp_replace(F.split(line, ",", 2)[0], r'^"+|"+$', "")
+        name = _line_name(line)
         kept = F.filter(acc["lines"], lambda _, i: i != idx.cast("int"))
         db_id = F.when(target.rlike(r"^db-[0-9]+$"), F.substring(target, 4, 1 << 20).try_cast("bigint"))
         return F.struct(

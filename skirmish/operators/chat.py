@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.functions.ordering import top_per_group
+from skirmish.functions.ordering import bounded_broadcast, top_per_group
 from skirmish.sources.logfiles import (
     PARSED_SUFFIX,
     chat_events,
@@ -16,13 +16,21 @@ from skirmish.sources.logfiles import (
 from skirmish.sources.tables import Tables, on_tables
 
 
-def unparsed_logs(files: DataFrame) -> DataFrame:
-    """Event logs of a server without a ``<name>.parsed`` marker on the same server."""
-    markers = files.filter(F.col("file_name").endswith(PARSED_SUFFIX)).select(
+MOST_NAMES = 1 << 20  # file names that are sent to all tasks instead of moving the files' texts
+
+
+def unparsed_logs(files: DataFrame, more_markers: DataFrame | None = None) -> DataFrame:
+    """Event logs of a server without a ``<name>.parsed`` marker on the same server.
+
+    Markers are rows of ``files`` or of ``more_markers`` (``server_id``, ``file_name``).
+    """
+    names = files.select("server_id", "file_name")
+    names = names if more_markers is None else names.unionByName(more_markers)
+    markers = names.filter(F.col("file_name").endswith(PARSED_SUFFIX)).select(
         "server_id",
         F.expr(f"substring(file_name, 1, length(file_name) - {len(PARSED_SUFFIX)})").alias("file_name"),
     ).distinct()
-    return event_logs(files).join(markers, ["server_id", "file_name"], "left_anti")
+    return event_logs(files).join(bounded_broadcast(markers, MOST_NAMES), ["server_id", "file_name"], "left_anti")
 
 
 @on_tables
@@ -49,18 +57,20 @@ def latest_logs(t: Tables) -> DataFrame:
 
 
 def slot_names(logs: DataFrame) -> DataFrame:
-    """(server_id, file_name, slot, name) from each log's createPlayer events."""
+    """(server_id, file_name, slot, name) from each log's createPlayer events; copies of a log count once."""
     return (logs.select("server_id", "file_name", F.explode(player_slots("content")).alias("p"))
             .select("server_id", "file_name", F.col("p.slot").alias("slot"),
-                    F.col("p.name").alias("name")))
+                    F.col("p.name").alias("name"))
+            .dropDuplicates(["server_id", "file_name", "slot"]))
 
 
 def chat_rows(logs: DataFrame) -> DataFrame:
-    """One row per chat message of each log, numbered in file order from 1."""
+    """One row per chat message of each log, numbered in file order from 1; copies of a log count once."""
     return (logs.select("server_id", "file_name", F.posexplode(chat_events("content")).alias("pos", "e"))
             .select("server_id", "file_name", (F.col("pos") + 1).cast("bigint").alias("seq"),
                     F.col("e.ts").alias("ts"), F.col("e.slot").alias("slot"),
-                    F.col("e.team").alias("team"), F.col("e.text").alias("text")))
+                    F.col("e.team").alias("team"), F.col("e.text").alias("text"))
+            .dropDuplicates(["server_id", "file_name", "seq"]))
 
 
 def with_speakers(chat: DataFrame, slots: DataFrame) -> DataFrame:
@@ -73,23 +83,21 @@ def with_speakers(chat: DataFrame, slots: DataFrame) -> DataFrame:
 @on_tables
 def log_player_slots(t: Tables) -> DataFrame:
     """Slot number to player name for every event log (last creation wins)."""
-    logs = event_logs(distinct_files(t.server_files))
-    return slot_names(logs)
+    return slot_names(event_logs(t.server_files))
 
 
 @on_tables
 def log_chat_events(t: Tables) -> DataFrame:
     """Every chat message of every event log, imported or not."""
-    logs = event_logs(distinct_files(t.server_files))
-    return chat_rows(logs)
+    return chat_rows(event_logs(t.server_files))
 
 
 @on_tables
 def live_chat(t: Tables, n: int | None = 30) -> DataFrame:
     """The last ``n`` chat messages of each server's newest log (all when ``n`` is None)."""
-    files = distinct_files(t.server_files)
-    newest = newest_logs(files).select("server_id", "file_name")
-    logs = files.join(newest, ["server_id", "file_name"], "left_semi")
+    newest = event_logs(t.server_files).groupBy("server_id").agg(
+        F.max_by("file_name", F.struct("modified", "file_name")).alias("file_name"))
+    logs = t.server_files.join(bounded_broadcast(newest, MOST_NAMES), ["server_id", "file_name"], "left_semi")
     chat = chat_rows(logs)
     if n is not None:
         chat = top_per_group(chat, ["server_id"], [F.col("seq").desc()], n, name="_rn").drop("_rn")
@@ -99,7 +107,7 @@ def live_chat(t: Tables, n: int | None = 30) -> DataFrame:
 
 def import_chat(files: DataFrame) -> DataFrame:
     """Chat rows with speakers for every log that has no imported marker yet."""
-    logs = unparsed_logs(distinct_files(files))
+    logs = unparsed_logs(files)
     speakers = with_speakers(chat_rows(logs), slot_names(logs))
     return speakers.select("server_id", "file_name", "seq", "ts", "slot", "team", "speaker", "text")
 

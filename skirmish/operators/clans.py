@@ -2,8 +2,8 @@
 
 A tag matches a player when the name contains it as a case-insensitive LIKE
 pattern ('%' || tag || '%'): ``%`` and ``_`` in a tag are wildcards, a
-backslash matches itself. The tag list is a small, hand-kept dimension, so it
-is broadcast (behind a row-count check) into a nested-loop semi-join.
+backslash matches itself. Names and tags meet in an equality join on short
+pieces of text (``skirmish.functions.tags``).
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.functions.columns import contains_pattern, ratio, strip_text, text_key
-from skirmish.functions.ordering import bounded_broadcast, number_rows
-from skirmish.operators.leaderboards import MAX_BROADCAST_TAGS, clan_member_ids
+from skirmish.functions.columns import ratio, strip_text, text_key
+from skirmish.functions.ordering import number_rows
+from skirmish.functions.tags import match_tags
+from skirmish.operators.leaderboards import clan_member_ids
 from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
 from skirmish.sources.tables import Tables, on_tables
 
@@ -37,9 +38,7 @@ def clan_ranking(t: Tables) -> DataFrame:
         "clan_tag", text_key("clan_tag").alias("clan_key"))
     members = stored_ranking(t).select(
         F.col("playername").alias("name"), "score", "kills", "deaths", "rounds_played")
-    matches = (members.filter(F.col("name").isNotNull())
-               .join(bounded_broadcast(tags, MAX_BROADCAST_TAGS),
-                     contains_pattern(F.col("name"), F.col("clan_tag"))))
+    matches = match_tags(members, tags)
     sums = matches.groupBy("clan_key").agg(
         F.count(F.lit(1)).alias("members"),
         F.sum("score").alias("total_score"),

@@ -50,6 +50,9 @@ def connected_labels(nodes: DataFrame, key_cols: list[str], max_rounds: int | No
                    .join(group_min, key).select("id", F.col("_m").alias("best")))
             best = best.unionByName(via)
         new = best.groupBy("id").agg(F.min("best").alias("label")).checkpoint(eager=True)
+        # Take over the label of the player that the label names: paths halve in each round.
+        above = new.select(F.col("id").alias("label"), F.col("label").alias("root"))
+        new = new.join(above, "label").select("id", F.col("root").alias("label")).checkpoint(eager=True)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new

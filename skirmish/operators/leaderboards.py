@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.functions.columns import contains_pattern, name_search, ratio
-from skirmish.functions.ordering import bounded_broadcast, number_rows, top_rows
+from skirmish.functions.columns import name_search, ratio
+from skirmish.functions.ordering import number_rows, top_rows
+from skirmish.functions.tags import match_tags
 from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
 from skirmish.sources.tables import Tables, on_tables
 
@@ -18,10 +19,6 @@ DEFAULT_AS_OF = "2026-04-01 00:00:00"
 SORT_COLUMNS = {"score": "score", "kills": "kills", "deaths": "deaths", "kd": "kd",
                 "rounds": "rounds", "tks": "tks"}
 
-# A clan tag list is maintained by hand; beyond this many rows the tag join is
-# left to Spark instead of being broadcast.
-MAX_BROADCAST_TAGS = 100_000
-
 MAX_PAGE = 200
 
 
@@ -58,11 +55,10 @@ def _page(rows: DataFrame, order: list[Column], limit: int | None, offset: int,
     return numbered.filter((F.col("position") > offset) & (F.col("position") <= offset + limit))
 
 
-def clan_member_ids(t: Tables, names: DataFrame, name_col: str = "name") -> DataFrame:
-    """Rows of ``names`` whose name contains some clan tag (LIKE '%tag%', case-insensitive)."""
-    tags = bounded_broadcast(
-        t.clan_tags.filter(F.col("clan_tag").isNotNull()).select("clan_tag"), MAX_BROADCAST_TAGS)
-    return names.join(tags, contains_pattern(F.col(name_col), F.col("clan_tag")), "left_semi")
+def clan_member_ids(t: Tables, names: DataFrame, id_col: str = "id") -> DataFrame:
+    """Rows of ``names`` whose ``name`` contains some clan tag (LIKE '%tag%', case-insensitive)."""
+    members = match_tags(names.select(id_col, "name"), t.clan_tags.select("clan_tag")).select(id_col).distinct()
+    return names.join(members, id_col, "left_semi")
 
 
 def period_rows(t: Tables, period: str, as_of=DEFAULT_AS_OF, search: str = "") -> DataFrame:
@@ -135,7 +131,7 @@ def leaderboard_total(t: Tables, period: str = "", as_of=DEFAULT_AS_OF, search:
                   .join(known, "player_id", "left_semi").distinct())
         rows = ranked.join(known, "player_id").filter(name_search("name", search))
         if clan_only:
-            rows = clan_member_ids(t, rows)
+            rows = clan_member_ids(t, rows, "player_id")
     return rows.agg(F.count(F.lit(1)).alias("total"))
 
 

@@ -8,13 +8,16 @@ beside the checkpoints when there is none) and publish new versions
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.operators import bans, chat, identity, ranking, telemetry
+from skirmish.functions.ordering import bounded_broadcast
+from skirmish.operators import bans, chat, identity, log_statistics, ranking, telemetry
 from skirmish.sources import schemas
-from skirmish.sources.logfiles import distinct_files
-from skirmish.sources.store import publish
+from skirmish.sources.logfiles import PARSED_SUFFIX, distinct_files
+from skirmish.sources.store import publish, versions
 from skirmish.sources.tables import Tables, on_tables
 from skirmish.streaming.common import run_folder
 
@@ -103,6 +106,81 @@ def ban_sync_job(t: Tables, output: str | None = None) -> DataFrame:
     return merged
 
 
+def save_ban_edits(files: DataFrame, records: DataFrame, output: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write changed ban files as text and publish the stored bans.
+
+    The text of a server is under ``<output>/ban_files/server_id=<id>``. Returns both as given.
+    """
+    output = output or run_folder(files.sparkSession, "ban-edits")
+    # The text writer ends every row with a line feed of its own.
+    text = files.select("server_id", F.regexp_replace("content", r"\n\z", "").alias("content"))
+    text.write.partitionBy("server_id").text(f"{output.rstrip('/')}/ban_files")
+    return files, files.sparkSession.read.parquet(publish(records, output, "ban_records"))
+
+
+@on_tables
+def import_scores_job(t: Tables, output: str | None = None) -> DataFrame:
+    """Add the stat lines of every log not imported yet to those stored in ``output``; returns all of them.
+
+    A run's lines count once the list of its logs is complete, so a run that was stopped is
+    simply done again.
+    """
+    output = output or run_folder(t.spark, "log-scores")
+
+    def stored(name: str) -> DataFrame | None:
+        runs = versions(t.spark, output, "imported_logs")
+        return t.spark.read.parquet(*(f"{output.rstrip('/')}/{name}/v={run}" for run in runs)) if runs else None
+
+    markers = stored("imported_logs")
+    pending = chat.unparsed_logs(t.server_files, markers)
+    taken = pending.select("server_id", F.concat("file_name", F.lit(PARSED_SUFFIX)).alias("file_name")).checkpoint()
+    # Read the text of just those logs: files that arrived since then wait for the next run.
+    names = taken.select("server_id", F.expr(f"left(file_name, length(file_name) - {len(PARSED_SUFFIX)})").alias("file_name"))
+    logs = t.server_files.join(bounded_broadcast(names, chat.MOST_NAMES), ["server_id", "file_name"], "left_semi")
+    path = publish(log_statistics.stat_lines(logs), output, "log_stat_lines")
+    publish(taken, output, "imported_logs", int(path.rpartition("=")[2]))
+    return stored("log_stat_lines")
+
+
+@on_tables
+def import_kills_job(t: Tables, output: str | None = None) -> DataFrame:
+    """Publish the kills in all event logs by killer, victim and weapon, and their sums by pair and by weapon."""
+    output = output or run_folder(t.spark, "log-kills")
+    kills = t.spark.read.parquet(publish(log_statistics.log_kills(t), output, "kills"))
+    for name, other in (("kills_weapon", "weapon"), ("kills_player", "victim")):
+        publish(kills.groupBy("killer", other).agg(F.sum("kills").alias("kills")), output, name)
+    return kills
+
+
+@on_tables
+def merge_counters_job(t: Tables, output: str | None = None) -> DataFrame:
+    """Move the lifetime counters of duplicate identities to the one that stays, and publish the tables.
+
+    Returns the players that stay with the sums of their counters, NULL where they have none.
+    """
+    output = output or run_folder(t.spark, "merge-counters")
+    mapping = identity.merge_mapping(t.players).checkpoint()
+    ids = {"kills_weapon": ["player_id"], "kills_player": ["player_id", "victim_id"], "drives": ["player_id"], "activities": ["player_id"]}
+    merged = {name: t.spark.read.parquet(publish(identity.remap(t[name], mapping, *columns), output, name))
+              for name, columns in ids.items()}
+    of_kind = lambda kind, value: F.when(F.col("kind") == kind, F.col(value))
+    player = F.col("player_id").alias("id")
+    counters = [
+        merged["kills_weapon"].select(player, F.col("times_used").alias("weapon_kills")),
+        merged["kills_player"].select(player, F.col("times_killed").alias("player_kills")),
+        merged["kills_player"].select(F.col("victim_id").alias("id"), F.col("times_killed").alias("player_deaths")),
+        merged["drives"].select(player, F.col("drivetime").alias("drive_sec")),
+        merged["activities"].select(
+            player, of_kind("kit", "times").alias("kit_uses"), of_kind("heal", "times").alias("heals"),
+            of_kind("heal", "seconds").alias("heal_sec"), of_kind("repair", "times").alias("repairs"),
+            of_kind("repair", "seconds").alias("repair_sec")),
+    ]
+    together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counters)
+    sums = together.groupBy("id").agg(*(F.sum(c).alias(c) for c in together.columns if c != "id"))
+    kept = t.players.select("id", "name").join(mapping.select(F.col("secondary_id").alias("id")), "id", "left_anti")
+    return kept.join(sums, "id", "left")
+
+
 def import_logs_job(t: Tables, output: str) -> DataFrame:
     """Import chat of every log without a marker and publish the chat rows and new markers."""
     rows = chat.import_chat(t.server_files).checkpoint(eager=True)

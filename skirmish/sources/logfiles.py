@@ -10,6 +10,8 @@ so no step shuffles file contents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,27 @@ def _has_param(body: Column, name: str) -> Column:
     return body.rlike(rf'(?s)<bf:param[^>]*\bname="{name}"[^>]*>.*?</bf:param>')
 
 
+def log_events(logs: DataFrame, kinds: Sequence[str], params: Sequence[str]) -> DataFrame:
+    """One row per closed event of the given kinds, with the other columns of ``logs`` kept.
+
+    Adds ``pos`` (order in the log), ``kind``, ``ts`` (seconds) and a text column per param, NULL when absent.
+    """
+    pattern = rf'(?s)<bf:event name="(?:{"|".join(kinds)})"[^>]*>.*?</bf:event>'
+    events = logs.select(*[c for c in logs.columns if c != "content"],
+                         F.posexplode(F.regexp_extract_all("content", F.lit(pattern), 0)).alias("pos", "event"))
+    event = F.col("event")
+    return events.withColumns({
+        "kind": F.regexp_extract(event, r'^<bf:event name="([^"]*)"', 1),
+        "ts": F.regexp_extract(event, r'^<bf:event [^>]*\btimestamp="([^"]*)"', 1).try_cast("double"),
+        **{p: F.when(_has_param(event, p), _param(event, p)) for p in params}}).drop("event")
+
+
+def last_event_time(content: str) -> Column:
+    """Time of a log's last closed event, in seconds."""
+    last = r'(?s)^.*<bf:event name="[^"]*" timestamp="([^"]*)"[^>]*>.*?</bf:event>'
+    return F.regexp_extract(content, last, 1).try_cast("double")
+
+
 def chat_events(content: str | Column) -> Column:
     """Array of chat events of a log, in file order, blank messages removed.
 
