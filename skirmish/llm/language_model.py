@@ -30,7 +30,6 @@ BACKOFF = 5.0
 SHARD_TOKENS = 1 << 21
 CHUNK_TOKENS = 1 << 21
 FREQUENT = 1 / 2000  # share of all tokens from which a word is spread over the shards
-SAMPLE = 1000  # texts in which frequent words are looked for; a missed one only makes a larger shard
 NO_ID = -1 << 63  # stands for NULL
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand before and after every text
 
@@ -43,11 +42,40 @@ def _lookup(words: np.ndarray, frequent: Frequent) -> np.ndarray:
     return np.where(frequent[0][at] == words, frequent[1][at], -1)
 
 
+def find_frequent(docs: DataFrame) -> np.ndarray:
+    """Hashes of all words with a share of at least ``FREQUENT`` in the texts, sorted; some have down to half of it.
+
+    Tasks report the words that reach half the share in a chunk. What a word loses by that is less
+    than half the share of all tokens, so the reported counts of a frequent word add up to the other
+    half at least, and no more than ``2 / FREQUENT`` words can reach that.
+    """
+    def report(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        often = counts >= FREQUENT / 2 * counts.sum()
+        return pa.RecordBatch.from_pydict({"word": pa.array([None, *words[often].view(np.int64)], pa.int64()),
+                                           "n": pa.array([counts.sum(), *counts[often]], pa.int64())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            for run in hash_words(batch.column(0)):
+                waiting.append(run.hashes)
+                if sum(map(len, waiting)) >= CHUNK_TOKENS:
+                    yield report(waiting)
+                    waiting = []
+        if waiting:
+            yield report(waiting)
+
+    rows = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"), F.col("word").asc_nulls_first()).limit(int(2 / FREQUENT) + 1).collect())
+    tokens = sum(r.n for r in rows if r.word is None)
+    often = [r.word for r in rows if r.word is not None and r.n >= FREQUENT / 2 * tokens]
+    return np.unique(np.append(np.array(often, np.int64).view(np.uint64), (BEGIN, END)))
+
+
 def count_frequent(docs: DataFrame) -> tuple[Frequent, int, int]:
     """Counts of frequent words in the texts to learn from; tokens in these and in all texts."""
-    sample = [r.text for r in docs.select("text").limit(SAMPLE).collect()]
-    seen, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.hashes for w in hash_words(pa.array(sample, pa.string())))]), return_counts=True)
-    words = np.sort(np.append(seen[counts >= max(2, FREQUENT * counts.sum())], (BEGIN, END)))
+    words = find_frequent(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words) + 2, np.int64)

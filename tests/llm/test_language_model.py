@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skirmish.llm import language_model as lm
@@ -54,6 +55,15 @@ def test_equals_plain_counts(spark, rows, small, monkeypatch):
     assert [r[6] for r in found] == pytest.approx([r[6] for r in wanted], rel=0.02)  # probabilities are rounded
 
 
+def test_frequent_words_are_found_wherever_they_are_stored(spark):
+    texts = [f"the w{k} x{k}" for k in range(1500)] + [f"der v{k} y{k}" for k in range(300)]
+    docs = spark.createDataFrame([(k, t, True) for k, t in enumerate(texts)], "doc_id long, text string, learn boolean").coalesce(1)
+    (words, counts), learned, _ = lm.count_frequent(docs)
+    found = dict(zip(words.tolist(), counts.tolist(), strict=True))
+    the, der = next(lm.hash_words(pa.array(["the der"]))).hashes.tolist()
+    assert (found[the], found[der], learned) == (1500, 300, 4 * 1800)
+
+
 def test_without_texts_to_learn_from(spark):
     schema = "doc_id long, text string, learn boolean"
     assert lm.score_texts(spark.createDataFrame([], schema)).collect() == []
