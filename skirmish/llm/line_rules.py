@@ -2,7 +2,7 @@
 
 Everything is a column expression or a join. Lines are compared after lower-casing, with digits
 and white space levelled. A line that more than ``MOST_DOCUMENTS`` different texts of a source
-contain is taken for boilerplate; a document that would lose over half of its text is rejected.
+contain is taken for boilerplate and removed; a document that loses over half of its text is rejected.
 Exact copies count as one text, because removing copies is another job.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm.tables import run_folder, table
+from skirmish.llm.tables import ids_to_join, run_folder, table
 from skirmish.llm.words import WORD
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -46,51 +46,75 @@ def repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(found["k"], lambda k: F.array(k, k + 1, k + 2)))))
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """Counts for each row of ``docs``, and its ``lines``: a key of source and line, and the line's length."""
-    text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", "source", text.alias("text"), words_of(text).alias("words"),
-                        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"))
+def written_lines(text: Column) -> Column:
+    """The lines of a text that have words."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def characters(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
+
+
+def text_key() -> Column:
+    """The same for exact copies within a source."""
+    return F.xxhash64("source", F.coalesce("text", F.lit("")))
+
+
+def shared_lines(docs: DataFrame, most_documents: int) -> DataFrame:
+    """For each ``text_key`` with lines that over ``most_documents`` texts of its source contain, their positions (``lost``)."""
     level = lambda line: F.lower(F.regexp_replace(F.trim(line), r"[0-9]+|[\x20\x09-\x0D]+", " "))
-    return split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.xxhash64("text").alias("text_hash"),
-        F.transform("lines", lambda line: F.struct(
-            F.xxhash64("source", level(line)).alias("key"), F.length(line).alias("chars"))).alias("lines"))
+    keys = F.transform(F.split("text", "\n"), lambda line, k: F.struct(
+        k.alias("at"), F.when(line.rlike(WORD), F.xxhash64("source", level(line))).alias("key")))
+    folder = run_folder(docs.sparkSession, "line-rules")
+    docs.select(text_key().alias("text_key"), F.filter(keys, lambda line: line["key"].isNotNull()).alias("lines")).write.parquet(folder)
+    lines = docs.sparkSession.read.parquet(folder).select("text_key", F.explode("lines").alias("line")).select("text_key", "line.*")
+    shared = lines.groupBy("key").agg(F.count_distinct("text_key").alias("n")).where(F.col("n") > most_documents).select("key")
+    return lines.join(shared, "key", "left_semi").groupBy("text_key").agg(F.collect_set("at").alias("lost"))
+
+
+def without_lines(text: Column, lost: Column) -> Column:
+    """The text without the lines at the positions ``lost``; the others keep their order."""
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
+        return F.array_join(F.transform(places, lambda k: F.get(lines, k)), "\n")
+
+    return F.when(lost.isNull(), text).otherwise(with_value(F.split(text, "\n"), left))
+
+
+def remove_shared_lines(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
+    """``docs`` with a column ``clean_text``: the text without the lines that too many texts of its source contain."""
+    lost = ids_to_join(shared_lines(docs, most_documents))
+    return (docs.withColumn("text_key", text_key()).join(lost, "text_key", "left")
+            .withColumn("clean_text", without_lines(F.col("text"), F.col("lost"))).drop("text_key", "lost"))
 
 
 def apply_line_rules(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
-    """Judge every row of ``docs`` (``doc_id``, ``text``, ``source``).
+    """Clean and judge every row of ``docs`` (``doc_id``, ``text``, ``source``).
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words``, ``base_failed`` (under 50
-    words, or over half of them in repeated windows), ``kept``, and ``line_chars`` and
+    words, or over half of them in repeated windows), ``kept``, ``line_chars`` and
     ``shared_chars``: the characters in lines, and in lines that too many documents of the source
-    share. A NULL text counts as empty, and rows without a source form a source of their own.
+    share; and ``clean_text``, the text without the latter. A NULL text counts as empty, and rows without a source form a source of their own.
     Repeated rows are judged alike; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "line-rules")
-    document_statistics(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
-    stats = spark.read.parquet(folder)
-
-    lines = stats.select("row", "text_hash", F.explode("lines").alias("line")).select("row", "text_hash", "line.*")
-    shared = (lines.groupBy("key").agg(F.count_distinct("text_hash").alias("n"))
-              .where(F.col("n") > most_documents).select("key"))
-    lost = lines.join(shared, "key", "left_semi").groupBy("row").agg(F.sum("chars").alias("shared_chars"))
-    whole = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+    text = F.coalesce("text", F.lit(""))
+    split = remove_shared_lines(docs.select("doc_id", "source", text.alias("text")), most_documents).select(
+        "doc_id", "text", "clean_text", words_of(F.col("text")).alias("words"), written_lines(F.col("text")).alias("lines"))
+    stats = split.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        characters(F.col("lines")).alias("line_chars"), characters(written_lines(F.col("clean_text"))).alias("left_chars"), "clean_text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (stats.withColumns({"base_failed": failed, "line_chars": whole}).drop("lines", "text_hash")
-            .join(lost, "row", "left").fillna(0, "shared_chars")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.col("line_chars") - F.col("shared_chars") >= least_left * F.col("line_chars")))
-                    .alias("kept"), "line_chars", "shared_chars"))
+    return stats.withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.col("left_chars") >= least_left * F.col("line_chars"))).alias("kept"),
+        "line_chars", (F.col("line_chars") - F.col("left_chars")).alias("shared_chars"), "clean_text")
 
 
 def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the rules to table ``documents``."""
+    """Apply the rules to table ``documents``; the cleaned texts are in column ``clean_text``."""
     return apply_line_rules(table(spark, folder, "documents"))

@@ -93,6 +93,16 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert verdicts == {k: k in (0, 7, 9) for k in range(10)}  # 0 and 7 have no source and are too few
 
 
+def test_shared_lines_are_removed_from_texts(spark):
+    own = [f"first {chr(97 + k)}\n\n  Read MORE 1{k}\nlast {chr(97 + k)}\nread more 7" for k in range(6)]
+    docs = spark.createDataFrame([(k, t, "a") for k, t in enumerate([*own, own[0], "read more 1", None])] + [(9, own[0], "b")],
+                                 "doc_id long, text string, source string")
+    found = {r.doc_id: (r.clean_text, r.line_chars, r.shared_chars) for r in line_rules.apply_line_rules(docs, most_documents=5).collect()}
+    assert [found[k][0] for k in range(6)] == [f"first {chr(97 + k)}\n\nlast {chr(97 + k)}" for k in range(6)]
+    assert found[0] == found[6] == ("first a\n\nlast a", 7 + 14 + 6 + 11, 14 + 11)
+    assert (found[7], found[8], found[9][0]) == (("", 11, 11), ("", 0, 0), own[0])
+
+
 def test_mix_reaches_its_targets(spark, texts):
     docs = table(spark, texts)
     mixed, pieces = source_mix.mix_sources(docs, block_words=16)
