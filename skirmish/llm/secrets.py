@@ -24,7 +24,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 SENSITIVE = ("auth", "bearer", "credential", "private", "passphrase", "pwd", "signature", "key", "secret", "token", "password", "passwd")
-CANDIDATE = re.compile(rf"(?<![a-z])(?:{'|'.join(SENSITIVE)})(?![a-z])[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{20,}})", re.I | re.A)
+# A sensitive word stands between other characters than letters, or between the humps of a name like secretAccessKey.
+BEFORE = r"(?:(?<![A-Za-z])|(?=[A-Z])(?:(?<=[a-z])|(?<=[A-Z])(?=.[a-z])))"
+AFTER = r"(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+CANDIDATE = re.compile(rf"{BEFORE}(?i:{'|'.join(SENSITIVE)}){AFTER}[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{20,}})", re.A)
 IDENTIFIERS = """access_token refresh_token client_id client_secret authorization authentication Authorization: Bearer
 private_key public_key BEGIN PRIVATE KEY END signature credentials username password connection_string database_url
 https://www.example.com/api/v1/users http://localhost:8080/index.html application/json Content-Type getElementById

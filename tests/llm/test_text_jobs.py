@@ -67,6 +67,14 @@ def test_secrets(spark):
     assert found[5].base_sha256 == hashlib.sha256(b"").hexdigest() == found[3].base_sha256
 
 
+def test_secrets_behind_names_in_camel_case():
+    key = "q9Zr7LmX2vTb8KwN4sHd6PfJ1cYg3RtE"  # made up for this test
+    for name in ("secretAccessKey", "accessKey", "privateKey", "APIKeyValue", "SECRET_KEY_ID"):
+        text = f'{name}: "{key}"'
+        assert secrets.novel_spans(text, []) == [(len(name) + 3, 3, len(text) - 1)]
+    assert not any(secrets.novel_spans(f'{name}: "{key}"', []) for name in ("monkeys", "Keynote", "authorName", "MONKEYS"))
+
+
 def test_line_rules_equal_plain_counts(spark, texts):
     found = line_rules.apply_line_rules(table(spark, texts), most_documents=5).collect()
     assert len(found) == len(texts)
