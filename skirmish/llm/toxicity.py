@@ -4,6 +4,7 @@ Words fall into classes: insults, threats, targets, negations, reporting verbs.
 transducers read the classes of a clause: one notices whom it is about, one how far a negation
 reaches, one whether somebody is being quoted. Each weighs the insults and threats it passes.
 They are composed into one table, and the weights of all clauses make up a document's score.
+A threat stays pending until the next word tells whether it has a target: "kill you" weighs more than "kill weeds".
 Words of insult and their weights are learned from labelled documents, as stems, in any
 language; the closed classes are listed here.
 """
@@ -31,13 +32,19 @@ LEAST_SUPPORT = 8
 LEAST_PRECISION = 0.9
 SAME_WORD = 0.8  # a longer stem with this share of a stem's finds replaces it
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+CLASSES = range(9)
+OTHER, INSULT, THREAT, SUBJECT, TARGET, OBJECT, LINK, NEGATION, REPORT = CLASSES
 THREATS = "kill murder strangle töten umbringen tuer matar asesinar".split()
-TARGETS = "you your du dich dein ihr tu toi vous tú usted eres they them".split()
+SUBJECTS = "du ihr tu tú eres they".split()  # whom an insult is about, but not whom a threat is aimed at
+TARGETS = "you your dein them".split()  # aimed at only behind the threat; before it they do the killing
+OBJECTS = "dich toi vous usted".split()  # aimed at on either side
+LINKS = "all both each every single last one of a".split()  # may stand between a threat and its target
 NEGATIONS = "not never no isn't aren't nicht kein keine pas jamais nunca".split()
 REPORTS = "said says wrote called quoted quote sagte schrieb nannte dit écrit dijo escribió llamó".split()
-CLOSED = {w: c for c, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words}
+CLOSED = {w: c for c, words in (
+    (THREAT, THREATS), (SUBJECT, SUBJECTS), (TARGET, TARGETS), (OBJECT, OBJECTS), (LINK, LINKS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words}
 THREAT_WEIGHT = 1.0  # enough only with a target
+AIMED = 2.0  # what a target multiplies it by
 
 CLAUSE = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'t)?")
@@ -58,15 +65,17 @@ class Transducer:
                           [[a * b for a, b in zip(self.factors[s], other.factors[t], strict=True)] for s, t in pairs])
 
 
-def _after(trigger: int, reach: int | None, insult: float, threat: float) -> Transducer:
-    """Changes the weights of insults and threats behind a word of class ``trigger``, for ``reach`` words or the clause."""
+def _after(triggers: tuple[int, ...], reach: int | None, insult: float, threat: float) -> Transducer:
+    """Changes the weights of insults and threats behind a word of the classes ``triggers``, for ``reach`` words or the clause."""
     states = (reach or 1) + 1
-    moves = [[states - 1 if c == trigger else max(0, s - 1) if reach else s for c in range(6)] for s in range(states)]
-    plain, changed = [1.0] * 6, [1.0, insult, threat, 1.0, 1.0, 1.0]
+    moves = [[states - 1 if c in triggers else max(0, s - 1) if reach else s for c in CLASSES] for s in range(states)]
+    plain = [1.0 for _ in CLASSES]
+    changed = [{INSULT: insult, THREAT: threat}.get(c, 1.0) for c in CLASSES]
     return Transducer(moves, [changed if s else plain for s in range(states)])
 
 
-GRAMMAR = (_after(TARGET, None, 1.5, 2.0).compose(_after(NEGATION, 3, 0.3, 0.1)).compose(_after(REPORT, None, 0.4, 0.2)))
+GRAMMAR = (_after((SUBJECT, TARGET, OBJECT), None, 1.5, 1.0).compose(_after((OBJECT,), None, 1.0, AIMED))
+           .compose(_after((NEGATION,), 3, 0.3, 0.1)).compose(_after((REPORT,), None, 0.4, 0.2)))
 
 
 class Scorer:
@@ -88,11 +97,17 @@ class Scorer:
 
     def clause(self, text: str) -> float:
         """Total weight of the insults and threats in a lower-case clause."""
-        state, total = 0, 0.0
+        state, total, pending, aimed = 0, 0.0, 0.0, False
         for word in WORD.findall(text):
             weight = max((self.stems.get(word[:n], 0.0) for n in self.lengths if n <= len(word)), default=0.0)
             kind = INSULT if weight else CLOSED.get(word, OTHER)
-            total += GRAMMAR.factors[state][kind] * (weight if weight else THREAT_WEIGHT * (kind == THREAT))
+            weight = GRAMMAR.factors[state][kind] * (weight if weight else THREAT_WEIGHT * (kind == THREAT))
+            total += weight
+            if kind in (TARGET, OBJECT):
+                total += (AIMED - 1) * pending
+            if kind != LINK:
+                pending = weight if kind == THREAT and not aimed else 0.0
+            aimed |= kind == OBJECT
             state = GRAMMAR.moves[state][kind]
         return total
 

@@ -195,3 +195,12 @@ def test_grammar_weighs_clauses():
     assert plain > 0.9 and negated < plain and quoted < plain
     assert scorer.score(None) == scorer.score("An idiosyncrasy.") == 0
     assert scorer.score("You, I will kill you") > scorer.score("Time will kill.") > 0
+
+
+def test_threats_count_with_their_target():
+    # Made-up sentences.
+    score = toxicity.Scorer({}).score
+    for threat in ("I will kill you", "I'll kill every one of you!", "Ich werde dich töten.", "Je vais vous tuer"):
+        assert score(threat) >= toxicity.THRESHOLD
+    for harmless in ("They kill weeds", "You kill weeds with salt", "Frost will kill it unless you cover it", "I will not kill you"):
+        assert score(harmless) < toxicity.THRESHOLD
