@@ -1,12 +1,14 @@
-"""Scoring texts with a model of word pairs that is learned from the same corpus.
+"""Scoring texts with a model of word sequences that is learned from the same corpus.
 
-The probability of a word after another is ``count(pair) / (count(context) + BACKOFF)`` for known
-pairs, else ``BACKOFF / (count(context) + BACKOFF)`` times the word's own smoothed probability.
+The probability of a word after the ``ORDER - 1`` words before it is ``count(sequence) / (count(context) + BACKOFF)``
+for known sequences, else ``BACKOFF / (count(context) + BACKOFF)`` times the probability after a context
+that is one word shorter; without context it is the word's own smoothed probability.
 
-Model and texts are too large for one machine, so both are cut by context. All occurrences of a
-pair, from the texts to learn from and those to score, meet in one shard. There a trie is built
-and asked at once, and each document gets a partial sum. Words that are contexts too often are
-spread over all shards by pair; their counts are taken beforehand. What a document misses are the words' own
+Model and texts are too large for one machine, so both are cut by context, for each length of contexts
+anew. All occurrences of a word after a context, from the texts to learn from and those to score, meet in one shard. There a trie is built
+and asked at once, and each document gets a partial sum. With each occurrence comes the word before the context, which
+tells whether the next longer sequence is known and the shorter one not needed. Contexts that are too frequent are
+spread over all shards by the word behind them; their counts are taken beforehand. What a document misses are the words' own
 counts of pairs unknown to the model, which a join brings in.
 """
 
@@ -24,8 +26,9 @@ from pyspark.sql import functions as F
 from skirmish.llm.ngram_trie import NgramTrie
 from skirmish.llm.quality import in_fold
 from skirmish.llm.tables import run_folder, table
-from skirmish.llm.words import hash_words, mix
+from skirmish.llm.words import Words, hash_words, mix
 
+ORDER = 3  # words in the longest sequences
 BACKOFF = 5.0
 SHARD_TOKENS = 1 << 21
 CHUNK_TOKENS = 1 << 21
@@ -42,8 +45,32 @@ def _lookup(words: np.ndarray, frequent: Frequent) -> np.ndarray:
     return np.where(frequent[0][at] == words, frequent[1][at], -1)
 
 
-def find_frequent(docs: DataFrame) -> np.ndarray:
-    """Hashes of all words with a share of at least ``FREQUENT`` in the texts, sorted; some have down to half of it.
+def _sequences(hashes: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of texts with their ends, the hash of the ``length`` words before each, and the word before these."""
+    ends = np.cumsum(sizes + 1)
+    word = np.full(ends[-1], END)
+    inside = np.ones(len(word), bool)
+    inside[ends - 1] = False
+    word[inside] = hashes
+    place = np.arange(len(word)) - np.repeat(ends - sizes - 1, sizes + 1)
+    before = lambda back: np.where(place >= back, np.roll(word, back), BEGIN)
+    context = before(1)
+    for back in range(2, length + 1):
+        context = mix(context ^ mix(before(back) + np.uint64(back)))
+    return word, context, before(length + 1)
+
+
+def _contexts(texts: pa.Array, length: int) -> Iterator[Words]:
+    """The contexts of ``length`` words in each text; those of one word are the words themselves."""
+    for run in hash_words(texts):
+        if length > 1:
+            bounds = run.bounds + np.arange(len(run.bounds))
+            run = Words(run.first, _sequences(run.hashes, np.diff(run.bounds), length)[1], bounds)
+        yield run
+
+
+def find_frequent(docs: DataFrame, length: int = 1) -> np.ndarray:
+    """Hashes of all contexts with a share of at least ``FREQUENT`` in the texts, sorted; some have down to half of it.
 
     Tasks report the words that reach half the share in a chunk. What a word loses by that is less
     than half the share of all tokens, so the reported counts of a frequent word add up to the other
@@ -58,7 +85,7 @@ def find_frequent(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for batch in batches:
-            for run in hash_words(batch.column(0)):
+            for run in _contexts(batch.column(0), length):
                 waiting.append(run.hashes)
                 if sum(map(len, waiting)) >= CHUNK_TOKENS:
                     yield report(waiting)
@@ -73,15 +100,15 @@ def find_frequent(docs: DataFrame) -> np.ndarray:
     return np.unique(np.append(np.array(often, np.int64).view(np.uint64), (BEGIN, END)))
 
 
-def count_frequent(docs: DataFrame) -> tuple[Frequent, int, int]:
-    """Counts of frequent words in the texts to learn from; tokens in these and in all texts."""
-    words = find_frequent(docs)
+def count_frequent(docs: DataFrame, length: int = 1) -> tuple[Frequent, int, int]:
+    """Counts of frequent contexts in the texts to learn from; for single words, also the tokens in these and in all texts."""
+    words = find_frequent(docs, length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words) + 2, np.int64)
         for batch in batches:
             learn = batch.column(1).to_numpy(zero_copy_only=False)
-            for run in hash_words(batch.column(0)):
+            for run in _contexts(batch.column(0), length):
                 size = np.diff(run.bounds)
                 known = learn[run.first:run.first + len(size)]
                 total[-1] += len(run.hashes) + len(size)
@@ -98,8 +125,11 @@ def count_frequent(docs: DataFrame) -> tuple[Frequent, int, int]:
     return (words, total[:-2]), int(total[-2]), int(total[-1])
 
 
-def _pairs_by_shard(docs: DataFrame, frequent: Frequent, shards: int) -> DataFrame:
-    """The word pairs of the texts, packed: a row holds what a run of texts has for one shard."""
+def _pairs_by_shard(docs: DataFrame, frequent: list[Frequent], shards: int) -> DataFrame:
+    """The pairs of context and word in the texts, packed: a row holds what a run of texts has for one shard.
+
+    ``frequent`` has an entry for each length of contexts, and each length has ``shards`` shards of its own.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, row = TaskContext.get().partitionId() << 33, 0
         waiting: list[tuple] = []
@@ -111,29 +141,24 @@ def _pairs_by_shard(docs: DataFrame, frequent: Frequent, shards: int) -> DataFra
                 waiting.append((run.hashes, run.bounds, learn[rows], doc_ids[rows]))
                 size += len(run.hashes) + len(run.bounds) - 1
                 if size >= CHUNK_TOKENS:
-                    yield _pack(waiting, part + row, frequent, shards)
+                    yield from (_pack(waiting, part + row, k, frequent, shards) for k in range(len(frequent)))
                     row, waiting, size = row + sum(len(w[2]) for w in waiting), [], 0
         if waiting:
-            yield _pack(waiting, part + row, frequent, shards)
+            yield from (_pack(waiting, part + row, k, frequent, shards) for k in range(len(frequent)))
 
     return docs.select("doc_id", "text", "learn").mapInArrow(
-        pack, "shard int, first long, contexts binary, spans binary, words binary, times binary, texts binary, learn binary, doc_ids binary")
+        pack, "shard int, first long, contexts binary, spans binary, words binary, times binary, texts binary, older binary, learn binary, doc_ids binary")
 
 
-def _pack(waiting: list[tuple], first: int, frequent: Frequent, shards: int) -> pa.RecordBatch:
+def _pack(waiting: list[tuple], first: int, level: int, frequent: list[Frequent], shards: int) -> pa.RecordBatch:
     sizes = np.concatenate([np.diff(w[1]) for w in waiting])
-    ends = np.cumsum(sizes + 1)
     text = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes + 1)
-    word = np.full(ends[-1], END)
-    inside = np.ones(len(word), bool)
-    inside[ends - 1] = False
-    word[inside] = np.concatenate([w[0] for w in waiting])
-    context = np.append(BEGIN, word[:-1])
-    context[ends[:-1]] = BEGIN
-    spread = _lookup(context, frequent) >= 0
-    shard = (mix(np.where(spread, context ^ mix(word), context)) % np.uint64(shards)).astype(np.int32)
+    word, context, older = _sequences(np.concatenate([w[0] for w in waiting]), sizes, level + 1)
+    spread = _lookup(context, frequent[level]) >= 0
+    shard = (mix(np.where(spread, context ^ mix(word), context)) % np.uint64(shards)).astype(np.int32) + np.int32(level * shards)
     order = np.lexsort((word, context, shard))
     shard, context, word, text = shard[order], context[order], word[order], text[order]
+    older = older[order] if level + 1 < len(frequent) else older[:0]  # the longest sequences have no longer ones
     new_shard = np.append(True, np.diff(shard) != 0)
     new_context = new_shard | np.append(True, context[1:] != context[:-1])
     new_pair = np.flatnonzero(new_context | np.append(True, word[1:] != word[:-1]))
@@ -151,16 +176,18 @@ def _pack(waiting: list[tuple], first: int, frequent: Frequent, shards: int) ->
     return pa.RecordBatch.from_pydict({
         "shard": pa.array(shard[heads]), "first": pa.array(np.full(len(heads), first)),
         "contexts": cut(context[new_pair][own], contexts), "spans": cut(spans, contexts), "words": cut(word[new_pair], pairs),
-        "times": cut(times, pairs), "texts": cut(text, heads), "learn": pa.array([learn.tobytes()] * len(heads), pa.binary()),
+        "times": cut(times, pairs), "texts": cut(text, heads), "older": cut(older, heads), "learn": pa.array([learn.tobytes()] * len(heads), pa.binary()),
         "doc_ids": pa.array([np.concatenate([w[3] for w in waiting]).tobytes()] * len(heads), pa.binary())})
 
 
-def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """Build the trie of one shard and score all its pairs.
+def _score_shard(rows: list[dict], frequents: list[Frequent], shards: int) -> Iterator[pa.RecordBatch]:
+    """Build the trie of one shard and score all its pairs that are not part of a longer known sequence.
 
     Yields rows of three kinds, told by ``row`` and ``word``: partial sums of texts; words of a text
     whose own count is wanted; and the counts of words.
     """
+    level = rows[0]["shard"] // shards
+    frequent = frequents[level]
     read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
     times, texts = read("times", np.uint32), read("texts", np.uint32)
     context = np.repeat(np.concatenate(read("contexts", np.uint64)), np.concatenate(read("spans", np.uint32)))
@@ -192,17 +219,27 @@ def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatc
     score = trie.look_up(context, word)
     missing = np.isnan(score)
     score[missing] = np.log10(BACKOFF / (total[missing] + BACKOFF))
+    pair = np.repeat(pair, times)  # from here on for each occurrence
+    size = len(row)
+    needed = np.ones(len(pair), bool)
+    if level + 1 < len(frequents):
+        longer = mix(np.concatenate(read("older", np.uint64)) ^ mix(pair.astype(np.uint64)))
+        needed = ~learn[text]
+        needed[needed] = ~np.isin(longer[needed], longer[~needed])
+    numbers = np.concatenate(read("doc_ids", np.int64))
+    seen = np.flatnonzero(np.bincount(text, minlength=size))
+    if level:
+        sums = np.bincount(text, score[pair] * needed, size)[seen]
+        yield _part(row=row[seen], doc_id=numbers[seen], learn=learn[seen], score=sums)
+        return
+
     frequency = _lookup(word, frequent)
     score[missing & (frequency >= 0)] += np.log10(frequency[missing & (frequency >= 0)] + 1)
     is_word = context != BEGIN
-
-    pair = np.repeat(pair, times)  # from here on for each occurrence
-    size = len(row)
     sums = {"n": np.bincount(text, minlength=size), "known": np.bincount(text, (is_word & (total > 0))[pair], size).astype(np.int64),
             "missing": np.bincount(text, missing[pair], size).astype(np.int64),
-            "base": np.bincount(text, (is_word * np.log10(total + 1))[pair], size), "score": np.bincount(text, score[pair], size)}
-    seen = np.flatnonzero(sums["n"])
-    yield _part(row=row[seen], doc_id=np.concatenate(read("doc_ids", np.int64))[seen], learn=learn[seen], **{k: v[seen] for k, v in sums.items()})
+            "base": np.bincount(text, (is_word * np.log10(total + 1))[pair], size), "score": np.bincount(text, score[pair] * needed, size)}
+    yield _part(row=row[seen], doc_id=numbers[seen], learn=learn[seen], **{k: v[seen] for k, v in sums.items()})
     wanted = np.flatnonzero((missing & (frequency < 0))[pair])
     yield _part(row=row[text[wanted]], word=word[pair[wanted]].view(np.int64))
     yield _part(word=own[counted].view(np.int64), n=np.add.reduceat(count, starts)[counted])
@@ -217,37 +254,38 @@ def _part(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in PART], schema=PART)
 
 
-def _score_shards(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
+def _score_shards(batches: Iterator[pa.RecordBatch], frequent: list[Frequent], shards: int) -> Iterator[pa.RecordBatch]:
     """Score the shards of a partition in turn; their rows come one shard after another."""
     rows: list[dict] = []
     for batch in batches:
         for k in range(len(batch)):
             new = {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
             if rows and rows[0]["shard"] != new["shard"]:
-                yield from _score_shard(rows, frequent)
+                yield from _score_shard(rows, frequent, shards)
                 rows = []
             rows.append(new)
     if rows:
-        yield from _score_shard(rows, frequent)
+        yield from _score_shard(rows, frequent, shards)
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``, and ``learn``: whether to learn from it).
 
     Words are lower-cased (A-Z); every text ends with one more token. Returns ``doc_id``,
     ``learn``, ``n_tokens``, ``n_known`` (tokens that occur in the texts learned from),
     ``train_tokens`` (tokens in these), ``base_score`` (log10 probability by single words with
-    one added to every count) and ``score`` (by word pairs). A NULL or empty text is the end token alone.
+    one added to every count) and ``score`` (by sequences of up to ``order`` words, at least 2). A NULL or empty text is the end token alone.
     Repeated rows are learned from and scored each for itself.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     frequent, learned, tokens = count_frequent(docs)
+    frequents = [frequent, *(count_frequent(docs, length)[0] for length in range(2, order))]
     shards = tokens // SHARD_TOKENS + 1
-    packed = _pairs_by_shard(docs, frequent, shards).repartition(shards, "shard").sortWithinPartitions("shard")
+    packed = _pairs_by_shard(docs, frequents, shards).repartition(shards * len(frequents), "shard").sortWithinPartitions("shard")
     folder = run_folder(spark, "pairs")
     schema = "row long, doc_id long, learn boolean, word long, n long, known long, missing long, base double, score double"
-    packed.mapInArrow(lambda batches: _score_shards(batches, frequent), schema).write.parquet(folder)
+    packed.mapInArrow(lambda batches: _score_shards(batches, frequents, shards), schema).write.parquet(folder)
 
     parts = spark.read.parquet(folder)
     counts = parts.where("row is null").select("word", F.col("n").alias("count"))

@@ -1,4 +1,4 @@
-"""The word-pair model against counts in plain Python, and its trie."""
+"""The model of word sequences against counts in plain Python, and its trie."""
 
 from __future__ import annotations
 
@@ -15,21 +15,31 @@ from skirmish.llm import language_model as lm
 from skirmish.llm.ngram_trie import MonotoneSequence, NgramTrie
 
 
-def expected(rows: list[tuple]) -> list[tuple]:
+def expected(rows: list[tuple], order: int) -> list[tuple]:
     texts = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")) + [None] for r in rows]
-    single, pairs, contexts = Counter(), Counter(), Counter()
+    single, sequences, contexts = Counter(), Counter(), Counter()
+
+    def before(tokens: list, k: int, length: int) -> tuple:
+        return tuple((["<begin>"] * length + tokens)[k:k + length])
+
     for tokens, row in zip(texts, rows, strict=True):
         if row[2]:
             single.update(tokens)
-            pairs.update(zip(["<begin>", *tokens], tokens, strict=False))
-            contexts.update(["<begin>", *tokens[:-1]])
+            for length in range(1, order):
+                contexts.update(before(tokens, k, length) for k in range(len(tokens)))
+                sequences.update((*before(tokens, k, length), t) for k, t in enumerate(tokens))
     whole = sum(single.values()) + len(single) + 1
+
+    def chance(tokens: list, k: int, length: int) -> float:
+        if not length:
+            return (single[tokens[k]] + 1) / whole
+        context = before(tokens, k, length)
+        return (sequences[*context, tokens[k]] or lm.BACKOFF * chance(tokens, k, length - 1)) / (contexts[context] + lm.BACKOFF)
+
     out = []
     for tokens, row in zip(texts, rows, strict=True):
-        own = [math.log10((single[t] + 1) / whole) for t in tokens]
-        score = sum(math.log10((pairs[c, t] or lm.BACKOFF * 10 ** p) / (contexts[c] + lm.BACKOFF))
-                    for c, t, p in zip(["<begin>", *tokens], tokens, own, strict=False))
-        out.append((row[0], bool(row[2]), len(tokens), sum(single[t] > 0 for t in tokens), sum(single.values()), sum(own), score))
+        base, score = (sum(math.log10(chance(tokens, k, n)) for k in range(len(tokens))) for n in (0, order - 1))
+        out.append((row[0], bool(row[2]), len(tokens), sum(single[t] > 0 for t in tokens), sum(single.values()), base, score))
     return out
 
 
@@ -41,15 +51,15 @@ def rows() -> list[tuple]:
     return [(None if k == 9 else k, t, k % 4 != 1, "clash") for k, t in enumerate(texts)] + [(6, texts[6], True, "")]
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_equals_plain_counts(spark, rows, small, monkeypatch):
+@pytest.mark.parametrize(("small", "order"), [(False, 2), (True, 2), (False, 3), (True, 3), (True, 4)])
+def test_equals_plain_counts(spark, rows, small, order, monkeypatch):
     if small:  # many shards and packets
         monkeypatch.setattr(lm, "SHARD_TOKENS", 700)
         monkeypatch.setattr(lm, "CHUNK_TOKENS", 300)
         monkeypatch.setattr(lm, "FREQUENT", 0.1)
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, word string").repartition(3)
     key = lambda r: (r[0] is None, r[0] or 0)
-    found, wanted = sorted(map(tuple, lm.score_texts(docs).collect()), key=key), sorted(expected(rows), key=key)
+    found, wanted = sorted(map(tuple, lm.score_texts(docs, order).collect()), key=key), sorted(expected(rows, order), key=key)
     assert [r[:5] for r in found] == [r[:5] for r in wanted]
     assert [r[5] for r in found] == pytest.approx([r[5] for r in wanted])
     assert [r[6] for r in found] == pytest.approx([r[6] for r in wanted], rel=0.02)  # probabilities are rounded
