@@ -102,12 +102,6 @@ def name_search(text: str | Column, search: str | None) -> Column:
     return F.ilike(col(text), F.concat(F.lit("%"), like_escape(F.lit(search)), F.lit("%")))
 
 
-def integer_text(c: str | Column) -> Column:
-    """True when the text is an optionally signed base-10 integer that fits 64 bits."""
-    v = col(c)
-    return v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()
-
-
 def strip_text(c: str | Column) -> Column:
     """Remove surrounding white space (any Unicode white space, not only blanks)."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")

@@ -15,7 +15,7 @@ from skirmish.functions.columns import ratio, strip_text, text_key
 from skirmish.functions.ordering import number_rows
 from skirmish.functions.tags import match_tags
 from skirmish.operators.leaderboards import clan_member_ids
-from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
+from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_totals
 from skirmish.sources.tables import Tables, on_tables
 
 
@@ -36,7 +36,7 @@ def clan_ranking(t: Tables) -> DataFrame:
     """
     tags = t.clan_tags.filter(F.col("clan_tag").isNotNull()).select(
         "clan_tag", text_key("clan_tag").alias("clan_key"))
-    members = stored_ranking(t).select(
+    members = stored_totals(t).select(
         F.col("playername").alias("name"), "score", "kills", "deaths", "rounds_played")
     matches = match_tags(members, tags)
     sums = matches.groupBy("clan_key").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.columns import name_search, ratio
 from skirmish.functions.ordering import number_rows, top_rows
 from skirmish.functions.tags import match_tags
-from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
+from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking, stored_totals
 from skirmish.sources.tables import Tables, on_tables
 
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
@@ -93,10 +93,10 @@ def leaderboard_period(t: Tables, period: str = "week", as_of=DEFAULT_AS_OF, sor
                            "tks", "rounds", "gold", "silver", "bronze", "repairs", "heal_points")
 
 
-def ranked_rows(t: Tables, search: str = "", clan_only: bool = False) -> DataFrame:
+def ranked_rows(t: Tables, search: str = "", clan_only: bool = False, ranks: bool = True) -> DataFrame:
     """Ranking rows under leaderboard names, filtered by search and clan membership."""
-    rows = stored_ranking(t).select(
-        F.col("player_id").alias("id"), F.col("playername").alias("name"), "rank", "score",
+    rows = (stored_ranking(t) if ranks else stored_totals(t)).select(
+        F.col("player_id").alias("id"), F.col("playername").alias("name"), *["rank"] * ranks, "score",
         "kills", "deaths", F.col("kdrate").alias("kd"),
         ratio("score", "rounds_played").alias("sr"), "tks",
         F.col("rounds_played").alias("rounds"), F.col("first").alias("gold"),
@@ -153,7 +153,7 @@ def players_on_server(t: Tables, server: str | None = None) -> DataFrame:
 def search_players(t: Tables, name: str = "", server: str = "", day: int | None = None,
                    month: int | None = None, year: int | None = None, k: int = 100) -> DataFrame:
     """The ``k`` top-scoring ranked players matching name, server and last-seen date parts."""
-    rows = ranked_rows(t, name)
+    rows = ranked_rows(t, name, ranks=False)
     if server:
         games = t.games.filter(name_search("servername", server)).select(
             F.col("id").alias("game_id"))

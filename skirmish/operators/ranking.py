@@ -46,15 +46,15 @@ def rebuild_ranking(t: Tables, player_ids: Iterable[int] | DataFrame | None = No
                     F.col("rounds_played").cast("bigint").alias("rounds_played")))
 
 
-def ranking_rows(t: Tables) -> DataFrame:
-    """Ranking rows without rank: sums, kdrate, rounds_played and last_visit per player.
+def ranking_rows(t: Tables, player_ids: DataFrame | None = None) -> DataFrame:
+    """Ranking rows without rank: sums, kdrate, rounds_played and last_visit per player (or of some players).
 
     The stat lines are joined to their rounds once (for the end time) and
     aggregated once; the player-level partial aggregation absorbs the heavy
     tail of very active identities before the shuffle.
     """
     rounds = t.rounds.select(F.col("id").alias("round_id"), F.col("endtime"))
-    lines = t.playerstats.filter(F.col("player_id").isNotNull())
+    lines = _select_ids(t.playerstats.filter(F.col("player_id").isNotNull()), player_ids)
     totals = (lines.join(rounds, "round_id", "left")
               .groupBy("player_id")
               .agg(*_sums(), F.count(F.lit(1)).alias("rounds_played"),
@@ -69,17 +69,40 @@ def ranking_rows(t: Tables) -> DataFrame:
 @on_tables
 def ranking(t: Tables) -> DataFrame:
     """The full ranking table: rank 1.. by score (NULL last), ties by player id."""
-    rows = ranking_rows(t)
+    return with_ranks(ranking_rows(t))
+
+
+def with_ranks(rows: DataFrame) -> DataFrame:
     ranked = number_rows(rows, [F.col("score").desc_nulls_last(), F.col("player_id")], name="rank")
     return ranked.select("player_id", "playername", "rank", *RANKING_SUMS[:3], "kdrate",
                          *RANKING_SUMS[3:], "rounds_played", "last_visit")
 
 
+def updated_ranking(t: Tables, stored: DataFrame, changed: DataFrame, removed: DataFrame) -> DataFrame:
+    """A stored ranking after a change to the stat lines of some players.
+
+    Only the stat lines of the ``changed`` players (ids in the first column) are summed anew; a changed player
+    without stat lines keeps the stored row. ``removed`` players leave the ranking. Ranks are given anew.
+    """
+    rebuilt = ranking_rows(t, changed).checkpoint()
+    gone = removed.select(F.col(removed.columns[0]).alias("player_id")).unionByName(rebuilt.select("player_id"))
+    kept = stored.join(gone, "player_id", "left_anti").select(*rebuilt.columns)
+    return with_ranks(kept.unionByName(rebuilt))
+
+
+SOURCES = ("playerstats", "rounds", "players")
+
+
 def stored_ranking(t: Tables) -> DataFrame:
-    """The ranking a deployment has published, else one computed from the stat lines."""
-    if "ranking" in t._frames:
-        return t["ranking"]
-    return ranking(t)
+    """The ranking that ``ranking_refresh`` keeps at the tables' location, else one computed from the stat lines."""
+    stored = t.published("ranking", *SOURCES)
+    return ranking(t) if stored is None else stored
+
+
+def stored_totals(t: Tables) -> DataFrame:
+    """``stored_ranking`` for queries that need no rank: without a stored one, no rows are sorted."""
+    stored = t.published("ranking", *SOURCES)
+    return ranking_rows(t) if stored is None else stored
 
 
 @on_tables

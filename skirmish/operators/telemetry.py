@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skirmish.session import checkpoint_dir
-from skirmish.functions.columns import epoch_seconds, integer_text, ratio, text_key, title_case
-from skirmish.sources.status import distinct_polls, field, with_fields
+from skirmish.functions.columns import epoch_seconds, ratio, text_key, title_case
+from skirmish.sources.status import distinct_polls, with_fields, with_replies
 from skirmish.sources.tables import Tables, on_tables
 
 # Python workers receive this module's functions by value, so executors need
@@ -29,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 DAY = 86_400
-SLOT_KEY = r"^player_(0|[1-9][0-9]*)$"
 
 
 def _ts(value) -> Column:
@@ -38,97 +37,13 @@ def _ts(value) -> Column:
     return F.lit(value or DEFAULT_AS_OF).cast("timestamp_ntz")
 
 
-def _number(text: Column) -> Column:
-    """A scoreboard number: missing or '' count as 0."""
-    return F.coalesce(F.nullif(text, F.lit("")), F.lit("0"))
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Distinct polls with their parsed ``reply`` (see ``with_replies``); it is NULL for an offline server.
 
-
-STAT_KEY = r"^(player|score|kills|deaths|ping|team)_(0|[1-9][0-9]*)$"
-STATS = ("score", "kills", "deaths", "ping", "team")
-
-
-def _slots_by_rows(base: DataFrame) -> DataFrame:
-    """Per poll: occupied slots (array) and the number with a malformed number.
-
-    The fields map is exploded to (poll, key, value) rows and regrouped by
-    (poll, slot); ``base`` is already hash-partitioned by poll id, so both
-    aggregations and the join back run without another shuffle.
-    """
-    entries = (base.select("poll_id", "_n", F.explode("f").alias("key", "value"))
-               .filter(F.col("key").rlike(STAT_KEY))
-               .select("poll_id", "_n", F.regexp_extract("key", STAT_KEY, 1).alias("kind"),
-                       F.regexp_extract("key", STAT_KEY, 2).try_cast("bigint").alias("slot"),
-                       "value"))
-
-    def pick(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.col("value")))
-
-    per_slot = entries.groupBy("poll_id", "slot").agg(
-        F.first("_n").alias("_n"), pick("player").alias("name"), *[pick(k).alias(k) for k in STATS])
-    occupied = (per_slot.filter((F.col("name") != "") & (F.col("slot") < F.col("_n")))
-                .select("poll_id", "slot", "name", *[_number(F.col(k)).alias(k) for k in STATS]))
-    valid = integer_text("score")
-    for k in STATS[1:]:
-        valid = valid & integer_text(k)
-    return occupied.groupBy("poll_id").agg(
-        F.count(F.when(~valid, 1)).alias("_bad"),
-        F.array_sort(F.collect_list(F.struct("slot", "name", *STATS))).alias("_slots"))
-
-
-def _slots_by_arrays(f: Column, n: Column) -> Column:
-    """The same occupied slots built inside each row (used by streams, which cannot
-    aggregate and join back)."""
-    def slot_of(e):
-        return F.substring(e["key"], 8, 1 << 20).try_cast("bigint")
-
-    occupied = F.filter(
-        F.map_entries(f),
-        lambda e: e["key"].startswith("player_") & (e["value"] != "") & e["key"].rlike(SLOT_KEY)
-        & (slot_of(e) < n),
-    )
-
-    def stat(e, name):
-        return field(f, F.concat(F.lit(name + "_"), F.substring(e["key"], 8, 1 << 20)))
-
-    return F.transform(occupied, lambda e: F.struct(
-        slot_of(e).alias("slot"), e["value"].alias("name"),
-        *[_number(stat(e, k)).alias(k) for k in STATS]))
-
-
-def parse_polls(polls: DataFrame, distinct: bool = True) -> DataFrame:
-    """Polls with decoded fields, validity, header values and occupied slots.
-
-    A poll is online when it has a non-empty reply whose numbers all parse:
-    numplayers, maxplayers, and score/kills/deaths/ping/team of every
-    occupied slot below numplayers. Slots are read from the keys present in
-    the reply, so a corrupt player count never expands into a huge array.
-    With ``distinct`` (batch use) repeated poll ids are removed first.
+    Replies are parsed where they are read, so no payload is shuffled, and columns of the reply that a
+    query doesn't use are dropped before repeated polls are removed.
     """
-    num = F.coalesce(field("f", "numplayers"), F.lit("0"))
-    mx = F.coalesce(field("f", "maxplayers"), F.lit("64"))
-    raw = polls.select("server_id", "poll_id", "ts", "payload")
-    if distinct:
-        # Hash-partition by poll id first (the shuffle the de-duplication needs
-        # anyway), decode in parallel, then de-duplicate; the aggregate sits
-        # above the decoder, so later filters stop there.
-        base = distinct_polls(with_fields(raw.repartition("poll_id"), "payload", "f").drop("payload"))
-        base = base.withColumn("_n", num.try_cast("bigint"))
-        base = base.join(_slots_by_rows(base), "poll_id", "left")
-        slots = F.coalesce(F.col("_slots"), F.array().cast(
-            "array<struct<slot:bigint,name:string,score:string,kills:string,deaths:string,"
-            "ping:string,team:string>>"))
-        numbers_ok = F.coalesce(F.col("_bad"), F.lit(0)) == 0
-    else:
-        base = with_fields(raw, "payload", "f").drop("payload").withColumn("_n", num.try_cast("bigint"))
-        slots = _slots_by_arrays(F.col("f"), F.col("_n"))
-        numbers_ok = F.forall(slots, lambda s: integer_text(s["score"]) & integer_text(s["kills"])
-                              & integer_text(s["deaths"]) & integer_text(s["ping"])
-                              & integer_text(s["team"]))
-    online = (F.col("f").isNotNull() & (F.size("f") > 0) & integer_text(num)
-              & integer_text(mx) & numbers_ok)
-    return base.select(
-        "server_id", "poll_id", "ts", "f", F.coalesce(online, F.lit(False)).alias("online"),
-        "_n", mx.try_cast("bigint").alias("_max"), slots.alias("_slots"))
+    return with_replies(polls).dropDuplicates(["poll_id"])
 
 
 def _tickets(text: Column) -> Column:
@@ -136,24 +51,22 @@ def _tickets(text: Column) -> Column:
 
 
 def status_columns() -> list[Column]:
-    """Server status columns of a parsed poll; NULL when the poll is offline."""
-    on = F.col("online")
-    raw_map = F.coalesce(field("f", "mapname"), F.lit(""))
-
-    def when_on(c: Column, name: str) -> Column:
-        return F.when(on, c).alias(name)
+    """Server status columns of a parsed poll; all but ``online`` are NULL when the poll is offline."""
+    def sent(name: str, default: str = "") -> Column:
+        return F.when(F.col("reply").isNotNull(), F.coalesce(F.col(f"reply.{name}"), F.lit(default)))
 
     return [
-        when_on(F.coalesce(field("f", "hostname"), F.lit("")), "host"),
-        when_on(F.replace(F.lower(raw_map), F.lit(" "), F.lit("_")), "map_slug"),
-        when_on(title_case(raw_map), "map_display"),
-        when_on(F.col("_n"), "player_count"),
-        when_on(F.col("_max"), "max_players"),
-        when_on(F.coalesce(field("f", "gametype"), F.lit("")), "game_mode"),
-        when_on(F.coalesce(field("f", "team_t0"), F.lit("Team 1")), "team1_name"),
-        when_on(F.coalesce(field("f", "team_t1"), F.lit("Team 2")), "team2_name"),
-        when_on(_tickets(F.coalesce(field("f", "tickets_t0"), F.lit(""))), "tickets_team1"),
-        when_on(_tickets(F.coalesce(field("f", "tickets_t1"), F.lit(""))), "tickets_team2"),
+        F.col("reply").isNotNull().alias("online"),
+        sent("hostname").alias("host"),
+        F.replace(F.lower(sent("mapname")), F.lit(" "), F.lit("_")).alias("map_slug"),
+        title_case(sent("mapname")).alias("map_display"),
+        F.col("reply.n").alias("player_count"),
+        F.col("reply.most").alias("max_players"),
+        sent("gametype").alias("game_mode"),
+        sent("team_t0", "Team 1").alias("team1_name"),
+        sent("team_t1", "Team 2").alias("team2_name"),
+        _tickets(F.col("reply.tickets_t0")).alias("tickets_team1"),
+        _tickets(F.col("reply.tickets_t1")).alias("tickets_team2"),
     ]
 
 
@@ -162,20 +75,13 @@ STATUS_COLUMNS = ["server_id", "poll_id", "ts", "online", "host", "map_slug", "m
                   "tickets_team1", "tickets_team2"]
 
 
-def status_rows(polls: DataFrame, distinct: bool = True) -> DataFrame:
-    return parse_polls(polls, distinct).select("server_id", "poll_id", "ts", "online", *status_columns(),
-                                     "_slots")
+def status_rows(polls: DataFrame) -> DataFrame:
+    return parse_polls(polls).select("server_id", "poll_id", "ts", *status_columns(), F.col("reply.slots").alias("_slots"))
 
 
 def scoreboard_rows(parsed: DataFrame) -> DataFrame:
     """One row per occupied slot of each online parsed poll."""
-    # No Filter operator: a filter on ``online`` would be pushed below the
-    # projection and evaluate the slot arrays a second time.
-    return (parsed.select("server_id", "poll_id", "ts",
-                          F.inline(F.when(F.col("online"), F.col("_slots"))))
-            .select("server_id", "poll_id", "ts", F.col("slot").cast("bigint"), "name",
-                    *[F.col(c).cast("bigint").alias(c) for c in
-                      ("score", "kills", "deaths", "ping", "team")]))
+    return parsed.select("server_id", "poll_id", "ts", F.inline("reply.slots"))
 
 
 @on_tables
@@ -272,9 +178,16 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def observations(status: DataFrame) -> DataFrame:
+    """Online polls with their signature; ``pings`` has the names with a ping, how often, and its sum."""
+    pings = F.transform(F.filter("_slots", lambda s: s["ping"] > 0), lambda s: F.struct(
+        s["name"].alias("name"), F.lit(1).cast("bigint").alias("samples"), s["ping"].alias("ping_sum")))
+    return status.filter("online").select(
+        "server_id", "poll_id", "ts", _signature().alias("signature"), pings.alias("pings"))
+
+
 def online_segments(status: DataFrame) -> DataFrame:
-    online = status.filter("online").withColumn("signature", _signature())
-    return change_segments(online)
+    return change_segments(observations(status))
 
 
 @on_tables
@@ -292,24 +205,25 @@ def segment_bounds(segs: DataFrame) -> DataFrame:
     return starts.join(nxt, ["server_id", "segment"], "left")
 
 
-def closed_segment_pings(status: DataFrame) -> DataFrame:
-    """Per (server, closed segment, name): ping samples > 0 and their sum."""
-    every = online_segments(status)
-    segs = every.filter("closed")
-    rows = (segs.select("server_id", "segment", F.inline("_slots"))
-            .withColumn("ping", F.col("ping").cast("bigint"))
-            .filter(F.col("ping") > 0))
-    sums = rows.groupBy("server_id", "segment", "name").agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("ping").alias("ping_sum"))
-    # Bounds come from all segments: a closed segment's close time is the start
-    # of the next one, which may be the still-open last segment.
-    return sums.join(segment_bounds(every), ["server_id", "segment"])
+def segment_sums(segs: DataFrame) -> DataFrame:
+    """Per (server, segment, name): ping samples and their sum."""
+    return segs.select("server_id", "segment", F.inline("pings")).groupBy("server_id", "segment", "name").agg(
+        F.sum("samples").alias("samples"), F.sum("ping_sum").alias("ping_sum"))
+
+
+def closed_segment_pings(segs: DataFrame) -> DataFrame:
+    """``segment_sums`` of the closed segments with their bounds.
+
+    Bounds come from all segments: a closed segment's close time is the start
+    of the next one, which may be the still-open last segment.
+    """
+    return segment_sums(segs.filter("closed")).join(segment_bounds(segs), ["server_id", "segment"])
 
 
 @on_tables
 def segment_pings(t: Tables) -> DataFrame:
     """Mean ping (> 0) of each name in each closed segment, to 1 dp, halves up."""
-    pings = closed_segment_pings(materialized(status_rows(t.polls)))
+    pings = closed_segment_pings(online_segments(materialized(status_rows(t.polls))))
     return pings.select("server_id", "segment", "name", "start_ts", "close_ts",
                         F.col("samples").cast("bigint"),
                         ratio("ping_sum", "samples", scale=1).alias("avg_ping"))
@@ -402,14 +316,9 @@ def fold_ping_values(values: DataFrame, prior: DataFrame | None = None) -> DataF
     return folded.select("player_id", (F.col("avg_tenths") / 10.0).alias("avg_ping"), "sample_count")
 
 
-def ping_values(polls: DataFrame, players: DataFrame) -> DataFrame:
-    """Rounded mean ping per (closed segment, resolved player), after dropping late polls."""
-    return status_ping_values(materialized(status_rows(polls)), players)
-
-
-def status_ping_values(status: DataFrame, players: DataFrame) -> DataFrame:
-    """``ping_values`` of polls that are decoded already."""
-    pings = closed_segment_pings(drop_late(status)).filter(F.trim("name") != "")
+def ping_values(segs: DataFrame, players: DataFrame) -> DataFrame:
+    """Rounded mean ping per (closed segment, resolved player)."""
+    pings = closed_segment_pings(segs).filter(F.trim("name") != "")
     pings = pings.withColumn("x10", tenths_half_up("ping_sum", "samples"))
     names = pings.select("name").distinct()
     return pings.join(resolve_names(names, players), "name")
@@ -418,13 +327,20 @@ def status_ping_values(status: DataFrame, players: DataFrame) -> DataFrame:
 @on_tables
 def ping_summary(t: Tables) -> DataFrame:
     """Each player's running average ping over closed segments, folded in time order."""
-    return fold_ping_values(ping_values(t.polls, t.players))
+    segs = online_segments(drop_late(materialized(status_rows(t.polls))))
+    return fold_ping_values(ping_values(segs, t.players))
+
+
+def stored_ping_summary(t: Tables) -> DataFrame:
+    """The ping summary that a job keeps at the tables' location, else one computed from all polls."""
+    stored = t.published("ping_summary", "polls", "players")
+    return ping_summary(t) if stored is None else stored
 
 
 @on_tables
 def global_avg_ping(t: Tables) -> DataFrame:
     """Unweighted mean of every player's running average ping, to 1 dp, halves up."""
-    summary = ping_summary(t)
+    summary = stored_ping_summary(t)
     return summary.agg(
         ratio(F.sum(F.round(F.col("avg_ping") * 10).cast("bigint")), F.count(F.lit(1)) * 10, scale=1)
         .alias("avg_ping"),
@@ -432,11 +348,12 @@ def global_avg_ping(t: Tables) -> DataFrame:
 
 
 def probes(polls: DataFrame) -> DataFrame:
-    """One uptime probe per distinct poll: online 1 for a non-empty reply, else 0."""
-    return distinct_polls(polls).select(
-        "server_id", "poll_id", "ts",
-        F.when(F.col("payload").isNotNull() & (F.length("payload") > 0), 1).otherwise(0)
-        .cast("int").alias("online"))
+    """One uptime probe per distinct poll: online 1 for a non-empty reply, else 0.
+
+    The flag is taken where the polls are read; payloads stay out of the shuffle.
+    """
+    online = F.coalesce(F.octet_length("payload") > 0, F.lit(False)).cast("int").alias("online")
+    return distinct_polls(polls.select("server_id", "poll_id", "ts", online))
 
 
 def kept_probes(log: DataFrame, as_of=DEFAULT_AS_OF, days: int = 31) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.ordering import bounded_broadcast
 from skirmish.operators import bans, chat, identity, log_statistics, ranking, telemetry
 from skirmish.sources import schemas
-from skirmish.sources.logfiles import PARSED_SUFFIX, distinct_files
+from skirmish.sources.logfiles import PARSED_SUFFIX
 from skirmish.sources.store import publish, versions
 from skirmish.sources.tables import Tables, on_tables
 from skirmish.streaming.common import run_folder
@@ -50,17 +50,19 @@ def merge_players_job(t: Tables, output: str | None = None, mapping: DataFrame |
     """Merge duplicate identities and publish every changed table to ``output``.
 
     Rejects a bad mapping, rewrites player ids, moves nicknames, removes the
-    secondaries and replaces the primaries' ranking rows with rebuilt ones.
+    secondaries and replaces the primaries' ranking rows with rebuilt ones. Without a stored
+    ranking, all rows are computed.
     """
     output = output or run_folder(t.spark, "merge")
     mapping = identity.merge_mapping(t.players) if mapping is None else mapping
     identity.check_mapping(mapping)
     mapping = mapping.checkpoint(eager=True)
     changed = identity.merge_tables(t, mapping)
-    for name, df in changed.items():
-        publish(df, output, name)
-    merged = t.with_frames(**changed)
-    new_ranking = ranking.ranking(merged)
+    saved = {name: t.spark.read.parquet(publish(df, output, name)) for name, df in changed.items()}
+    merged = t.with_frames(**saved)
+    stored = t.published("ranking", *ranking.SOURCES)
+    new_ranking = ranking.ranking(merged) if stored is None else ranking.updated_ranking(
+        merged, stored, mapping.select("primary_id").distinct(), mapping.select("secondary_id"))
     publish(new_ranking, output, "ranking")
     return identity.player_merge(t, mapping)
 
@@ -85,7 +87,7 @@ def status_job(t: Tables, output: str | None = None) -> DataFrame:
     """Write the server status table and the live scoreboard rows as a second table."""
     output = output or run_folder(t.spark, "status")
     parsed = telemetry.parse_polls(t.polls).checkpoint(eager=True)
-    status = parsed.select("server_id", "poll_id", "ts", "online", *telemetry.status_columns())
+    status = parsed.select("server_id", "poll_id", "ts", *telemetry.status_columns())
     status = t.spark.read.parquet(publish(status, output, "server_status"))
     publish(telemetry.scoreboard_rows(parsed), output, "live_scoreboard")
     return status
@@ -179,13 +181,3 @@ def merge_counters_job(t: Tables, output: str | None = None) -> DataFrame:
     sums = together.groupBy("id").agg(*(F.sum(c).alias(c) for c in together.columns if c != "id"))
     kept = t.players.select("id", "name").join(mapping.select(F.col("secondary_id").alias("id")), "id", "left_anti")
     return kept.join(sums, "id", "left")
-
-
-def import_logs_job(t: Tables, output: str) -> DataFrame:
-    """Import chat of every log without a marker and publish the chat rows and new markers."""
-    rows = chat.import_chat(t.server_files).checkpoint(eager=True)
-    publish(rows, output, "chat")
-    taken = chat.unparsed_logs(distinct_files(t.server_files, "server_id", "file_name"))
-    markers = taken.select("server_id", F.concat("file_name", F.lit(".parsed")).alias("file_name"))
-    publish(markers, output, "parsed_markers")
-    return rows

@@ -57,7 +57,7 @@ def player_report(t: Tables) -> DataFrame:
     """Per player: profile and totals, nicknames, weapons, vehicles, victims, assassins,
     maps, last games and average ping (1 dp, NULL when unknown)."""
     profile = players.player_profile(t).withColumnRenamed("id", "player_id")
-    ping = telemetry.ping_summary(t).select("player_id", F.round("avg_ping", 1).alias("avg_ping"))
+    ping = telemetry.stored_ping_summary(t).select("player_id", F.round("avg_ping", 1).alias("avg_ping"))
     parts = [
         nest(players.player_nicknames(t), "player_id", "nicknames"),
         nest(players.player_weapons(t), "player_id", "weapons"),

@@ -46,12 +46,15 @@ class Tables:
         self.spark = spark
         self.location = location.rstrip("/") if location else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._supplied = set(self._frames)
 
     def with_frames(self, **frames: DataFrame) -> Tables:
         """A copy of this bundle with some tables replaced."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.location, merged)
+        out = Tables(self.spark, self.location, merged)
+        out._supplied = self._supplied | set(frames)
+        return out
 
     def path(self, name: str) -> str:
         if self.location is None:
@@ -91,6 +94,12 @@ class Tables:
             self._frames[name] = self.read(name)
         return self._frames[name]
 
+    def published(self, name: str, *sources: str) -> DataFrame | None:
+        """A stored result, or None when there is none or when tables it was made from have been replaced."""
+        if name not in self._supplied and (self._supplied & set(sources) or self.location is None or not self.has(name)):
+            return None
+        return self[name]
+
     def has(self, name: str) -> bool:
         if name in self._frames:
             return True

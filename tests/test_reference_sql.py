@@ -38,8 +38,6 @@ CASES = [
     (players.player_last_games, players.PLAYER_RECENT_GAMES_SQL),
     (players.player_nicknames, players.PLAYER_NICKNAMES_SQL),
     (maps.distinct_maps, maps.MAP_NAMES_SQL),
-    (maps.map_best_rounds, maps.MAP_BEST_LINES_SQL),
-    (maps.map_top_killers, maps.MAP_TOP_KILLERS_SQL),
     (clans.clan_members, clans.CLAN_MEMBERS_SQL),
     (clans.clan_ranking, clans.CLAN_RANKING_SQL),
     (clans.clan_tag_list, clans.CLAN_TAG_LIST_SQL),

@@ -81,15 +81,29 @@ def test_replayed_batches_write_the_same_again(spark, data_dir, tmp_path):
     t = Tables(spark, f"{data_dir}/sf0.001")
     halves = [t.server_files.filter(F.pmod(F.xxhash64("server_id", "file_name"), F.lit(2)) == k) for k in (0, 1)]
     run = log_stream._import(str(tmp_path / "logs"))
-    add = ping_stream._add_polls(t.players, str(tmp_path / "pings"))
     for batch_id, files in enumerate(halves):
         polls = t.polls.filter(F.col("poll_id") % 2 == batch_id)
         for _ in range(2):  # the second time as after a stop behind the last write
             run(files, batch_id)
-            add(polls, batch_id)
+            ping_stream.add_polls(polls, t.players, str(tmp_path / "pings"), batch_id)
     texts = ["server_id", "file_name", "seq"]
     chats = spark.read.parquet(str(tmp_path / "logs" / "chat"))
     assert chats.count() == chats.dropDuplicates(texts).count() > 0
     assert set(_rows(chat.log_ingest(t), texts)) <= set(_rows(chats, texts))
     cols = ["player_id", "avg_ping", "sample_count"]
     assert _rows(read_published(spark, str(tmp_path / "pings"), "ping_summary"), cols) == _rows(telemetry.ping_summary(t), cols)
+
+
+def test_ping_summary_continues_without_earlier_polls(spark, data_dir, tmp_path, monkeypatch):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    low, high = t.polls.selectExpr("min(poll_id)", "max(poll_id)").first()
+    cuts = [low + (high - low) * k // 4 for k in range(1, 4)] + [high]
+    folds = []
+    monkeypatch.setattr(ping_stream, "advance", lambda polls, players, before, f=ping_stream.advance: folds.append(
+        (before is not None, polls.count())) or f(polls, players, before))
+    for cut in cuts:
+        summary = ping_stream.update_ping_summary(t.with_frames(polls=t.polls.filter(F.col("poll_id") <= cut)), str(tmp_path))
+    cols = ["player_id", "avg_ping", "sample_count"]
+    assert _rows(summary, cols) == _rows(telemetry.ping_summary(t), cols)
+    assert [continued for continued, _ in folds] == [False, True, True, True]
+    assert sum(n for _, n in folds) == t.polls.select("poll_id").distinct().count()  # each poll was taken once
