@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skirmish.functions.columns import strip_text, text_key
 from skirmish.functions.ordering import number_rows
+from skirmish.operators.ranking import last_seen
 from skirmish.sources.logfiles import BAN_FILE, ban_entry, ban_lines, distinct_files, render_lines
 from skirmish.sources.tables import Tables, on_tables
 
@@ -53,6 +54,25 @@ def ban_file_render(t: Tables) -> DataFrame:
         F.size("lines").cast("bigint").alias("line_count"))
 
 
+@on_tables
+def ban_evaders(t: Tables) -> DataFrame:
+    """Players who aren't banned by name but share a key hash with someone who is.
+
+    A hash counts as banned if a ban has it or if a player with it has a banned name. ``banned_names`` is the number of
+    different banned names tied to it. Names compare without surrounding white space and letter case.
+    """
+    name_key = lambda name: F.nullif(F.lower(strip_text(name)), F.lit(""))
+    hash_key = lambda value: F.when(~F.col(value).isin("", "*"), F.lower(value))
+    bans = entries_of(ban_files(t.server_files)).select(name_key("name").alias("name_key"), hash_key("keyhash").alias("hash"))
+    stored = t.ban_records.select(name_key("player_name").alias("name_key"))
+    names = bans.select("name_key").unionByName(stored).filter(F.col("name_key").isNotNull()).distinct()
+    players = t.players.select("id", "name", name_key("name").alias("name_key"), hash_key("keyhash").alias("hash"))
+    banned = bans.unionByName(players.join(names, "name_key", "left_semi").select("name_key", "hash"))
+    hashes = banned.filter(F.col("hash").isNotNull()).groupBy("hash").agg(F.countDistinct("name_key").alias("banned_names"))
+    return (players.join(names, "name_key", "left_anti").join(hashes, "hash")
+            .join(last_seen(t).withColumnRenamed("player_id", "id"), "id", "left").select("id", "name", "banned_names", "last_seen"))
+
+
 def reconcile_bans(lines: DataFrame, records: DataFrame) -> DataFrame:
     """File bans in line order, then stored bans whose name is not in the file, newest first."""
     file_bans = entries_of(lines).select(

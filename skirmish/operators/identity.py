@@ -121,21 +121,23 @@ def remap(df: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
     return out.select(*df.columns)
 
 
+# Columns that hold a player id, by table. A deployment may lack the tables of the second group.
+PLAYER_COLUMNS = {
+    "playerstats": ["player_id"], "kills_weapon": ["player_id"], "drives": ["player_id"],
+    "kills_player": ["player_id", "victim_id"], "nicknames": ["player_id"],
+}
+MORE_PLAYER_COLUMNS = {
+    "activities": ["player_id", "healed_player_id"], "chatlog": ["player_id"], "tks": ["player_id", "victim_id"],
+    "selfkills": ["player_id"], "playtimes": ["player_id"],
+}
+
+
 def merge_tables(t: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
     """Every table changed by a merge: ids rewritten, nicknames moved, secondaries removed."""
     gone = mapping.select(F.col("secondary_id").alias("id"))
-    out = {
-        "playerstats": remap(t.playerstats, mapping, "player_id"),
-        "kills_weapon": remap(t.kills_weapon, mapping, "player_id"),
-        "drives": remap(t.drives, mapping, "player_id"),
-        "kills_player": remap(t.kills_player, mapping, "player_id", "victim_id"),
-        "nicknames": remap(t.nicknames, mapping, "player_id"),
-        "players": t.players.join(gone, "id", "left_anti"),
-    }
-    if t.has("activities"):
-        out["activities"] = remap(t.activities, mapping, "player_id", "healed_player_id")
-    if t.has("chatlog"):
-        out["chatlog"] = remap(t.chatlog, mapping, "player_id")
+    columns = PLAYER_COLUMNS | {name: ids for name, ids in MORE_PLAYER_COLUMNS.items() if t.has(name)}
+    out = {name: remap(t[name], mapping, *ids) for name, ids in columns.items()}
+    out["players"] = t.players.join(gone, "id", "left_anti")
     if t.has("ping_summary"):
         out["ping_summary"] = t.ping_summary.join(
             gone.withColumnRenamed("id", "player_id"), "player_id", "left_anti")

@@ -61,13 +61,18 @@ def clan_member_ids(t: Tables, names: DataFrame, id_col: str = "id") -> DataFram
     return names.join(members, id_col, "left_semi")
 
 
+def lines_since(t: Tables, start: Column) -> DataFrame:
+    """Stat lines of rounds that started at ``start`` or later, from the days concerned if they are stored by day."""
+    dated = t.published("dated_lines", "playerstats", "rounds")
+    if dated is not None:
+        return dated.filter((F.col("day") >= F.to_date(start)) & (F.col("starttime") >= start))
+    rounds = t.rounds.filter(F.col("starttime") >= start).select(F.col("id").alias("round_id"))
+    return t.playerstats.filter(F.col("player_id").isNotNull()).join(rounds, "round_id", "left_semi")
+
+
 def period_rows(t: Tables, period: str, as_of=DEFAULT_AS_OF, search: str = "") -> DataFrame:
     """Per-player sums over stat lines of rounds that started in the period."""
-    rounds = (t.rounds.filter(F.col("starttime") >= period_start(period, as_of))
-              .select(F.col("id").alias("round_id")))
-    lines = (t.playerstats.filter(F.col("player_id").isNotNull())
-             .join(rounds, "round_id", "left_semi"))
-    sums = lines.groupBy("player_id").agg(
+    sums = lines_since(t, period_start(period, as_of)).groupBy("player_id").agg(
         F.sum("score").alias("score"), F.sum("kills").alias("kills"),
         F.sum("deaths").alias("deaths"), F.sum("tks").alias("tks"),
         F.countDistinct("round_id").alias("rounds"),

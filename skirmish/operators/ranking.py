@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.columns import ratio
@@ -115,6 +115,31 @@ def last_seen(t: Tables) -> DataFrame:
             .groupBy("player_id").agg(F.max("endtime").alias("last_seen")))
 
 
+@on_tables
+def ranking_history(t: Tables) -> DataFrame:
+    """Every player's all-time rank at the end of each week with stat lines, and how far it moved since the week before.
+
+    Players stay listed once they have played. Weeks run from Monday to Sunday by the start of a round.
+    """
+    rounds = t.rounds.filter(F.col("starttime").isNotNull()).select(
+        F.col("id").alias("round_id"), F.to_date(F.date_trunc("week", "starttime")).alias("week_start"))
+    known = t.players.select(F.col("id").alias("player_id"))
+    scores = (t.playerstats.select("player_id", "round_id", "score").join(rounds, "round_id")
+              .groupBy("player_id", "week_start").agg(F.sum("score").alias("score")).join(known, "player_id", "left_semi").checkpoint())
+    # One row per week: few enough to number in one task and to broadcast.
+    weeks = scores.select("week_start").distinct().withColumn("week", F.row_number().over(Window.orderBy("week_start")))
+    last = weeks.count()
+    own = Window.partitionBy("player_id").orderBy("week")
+    sums = scores.join(F.broadcast(weeks), "week_start").select(
+        "player_id", F.sum("score").over(own).alias("score"), "week", F.coalesce(F.lead("week").over(own) - 1, F.lit(last)).alias("until"))
+    listed = sums.select("player_id", "score", F.explode(F.sequence("week", "until")).alias("week"))
+    placed = number_rows(listed, [F.col("week"), F.col("score").desc_nulls_last(), F.col("player_id")], "place")
+    first = placed.groupBy("week").agg(F.min("place").alias("first"))
+    ranks = placed.join(F.broadcast(first), "week").withColumn("rank", F.col("place") - F.col("first") + 1)
+    return ranks.withColumn("rank_change", F.lag("rank").over(own) - F.col("rank")).join(F.broadcast(weeks), "week").select(
+        "week_start", "player_id", "score", "rank", "rank_change")
+
+
 # Reference SQL (DuckDB). Ratios round half away from zero with integer arithmetic:
 # sign(n)*sign(d) * ((2*|n|*10^s + |d|) // (2*|d|)) / 10^s.
 

@@ -9,6 +9,7 @@ beside the checkpoints when there is none) and publish new versions
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,7 +178,46 @@ def merge_counters_job(t: Tables, output: str | None = None) -> DataFrame:
             of_kind("heal", "seconds").alias("heal_sec"), of_kind("repair", "times").alias("repairs"),
             of_kind("repair", "seconds").alias("repair_sec")),
     ]
+    return _kept_with_sums(t, mapping, counters, {c: F.sum for part in counters for c in part.columns if c != "id"})
+
+
+def _kept_with_sums(t: Tables, mapping: DataFrame, counters: list[DataFrame], totals: dict[str, Callable]) -> DataFrame:
+    """The players that a merge leaves, each with the ``totals`` over all rows of its ``id`` in the counters."""
     together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counters)
-    sums = together.groupBy("id").agg(*(F.sum(c).alias(c) for c in together.columns if c != "id"))
+    sums = together.groupBy("id").agg(*(total(c).alias(c) for c, total in totals.items()))
     kept = t.players.select("id", "name").join(mapping.select(F.col("secondary_id").alias("id")), "id", "left_anti")
     return kept.join(sums, "id", "left")
+
+
+@on_tables
+def merge_playtimes_job(t: Tables, output: str | None = None) -> DataFrame:
+    """Move team kills, self-kills and playtimes of duplicate identities to the one that stays, and publish the tables.
+
+    Returns the players that stay with their totals, NULL where they have none.
+    """
+    output = output or run_folder(t.spark, "merge-playtimes")
+    mapping = identity.merge_mapping(t.players).checkpoint()
+    tks, selfkills, playtimes = (
+        t.spark.read.parquet(publish(identity.remap(t[name], mapping, *identity.MORE_PLAYER_COLUMNS[name]), output, name))
+        for name in ("tks", "selfkills", "playtimes"))
+    player = F.col("player_id").alias("id")
+    counters = [
+        tks.select(player, F.col("times_killed").alias("tks")),
+        tks.select(F.col("victim_id").alias("id"), F.col("times_killed").alias("tk_deaths")),
+        selfkills.select(player, F.col("times_killed").alias("selfkills")),
+        playtimes.select(player, F.col("playtime").cast("double").alias("playtime"), "last_seen"),
+    ]
+    sums = dict.fromkeys(("tks", "tk_deaths", "selfkills", "playtime"), F.sum)
+    return _kept_with_sums(t, mapping, counters, {**sums, "last_seen": F.max})
+
+
+@on_tables
+def dated_lines_job(t: Tables, output: str | None = None) -> DataFrame:
+    """Publish the stat lines in a folder per day on which their round started; returns the lines per day.
+
+    Beside the tables, ``dated_lines`` lets the boards of a week or month read the days of that period only.
+    """
+    rounds = t.rounds.select(F.col("id").alias("round_id"), "starttime", F.to_date("starttime").alias("day"))
+    lines = t.playerstats.filter(F.col("player_id").isNotNull()).join(rounds, "round_id")
+    path = publish(lines.repartition("day", F.col("round_id") % 16), output or run_folder(t.spark, "dated-lines"), "dated_lines", partition="day")
+    return t.spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("lines"))

@@ -56,6 +56,9 @@ ACTIVITIES = _struct(("id", L), ("player_id", L), ("kind", S), ("item", S), ("he
 CATEGORY = _struct(("id", L), ("name", S), ("collect_data", L), ("type", S), ("members", T.ArrayType(S)))
 CHATLOG = _struct(("id", L), ("text", S), ("player_id", L), ("round_id", L), ("inserttime", TS))
 MAP_IMAGES = _struct(("file_name", S))
+TKS = _struct(("player_id", L), ("victim_id", L), ("times_killed", L))
+SELFKILLS = _struct(("player_id", L), ("times_killed", L))
+PLAYTIMES = _struct(("player_id", L), ("last_seen", TS), ("playtime", L))
 UPTIME_LOG = _struct(("server_id", S), ("poll_id", L), ("ts", TS), ("online", I))
 PING_SUMMARY = _struct(("player_id", L), ("avg_ping", D), ("sample_count", L))
 
@@ -80,6 +83,9 @@ OPTIONAL = {
     "category": CATEGORY,
     "chatlog": CHATLOG,
     "map_images": MAP_IMAGES,
+    "tks": TKS,
+    "selfkills": SELFKILLS,
+    "playtimes": PLAYTIMES,
     "uptime_log": UPTIME_LOG,
     "ping_summary": PING_SUMMARY,
 }

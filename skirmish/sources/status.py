@@ -94,12 +94,14 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     slot = pa.struct([("slot", pa.int64()), ("name", pa.string()), *((s, pa.int64()) for s in STATS)])
     kind = pa.struct([*((h, pa.string()) for h in HEADER), ("n", pa.int64()), ("most", pa.int64()), ("slots", pa.list_(slot))])
     for batch in batches:
-        replies = pa.array([_parse(p) for p in batch.column(3).to_pylist()], kind)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], replies], ["server_id", "poll_id", "ts", "reply"])
+        payloads = batch.column(3).to_pylist()
+        replies = pa.array([_parse(p) for p in payloads], kind)
+        answered = pa.array([bool(p) for p in payloads])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], answered, replies], ["server_id", "poll_id", "ts", "answered", "reply"])
 
 
 def with_replies(polls: DataFrame) -> DataFrame:
-    """``server_id``, ``poll_id``, ``ts`` and ``reply``, a struct that is NULL when the server is offline.
+    """``server_id``, ``poll_id``, ``ts``, ``answered`` (whether anything came back) and ``reply``, a struct that is NULL when the server is offline.
 
     A server is online when it sent a non-empty reply whose numbers all parse: numplayers,
     maxplayers, and the numbers of every occupied slot below numplayers. ``reply`` has the header
@@ -107,4 +109,4 @@ def with_replies(polls: DataFrame) -> DataFrame:
     """
     header = ",".join(f"{h}:string" for h in HEADER)
     return polls.select("server_id", "poll_id", "ts", "payload").mapInArrow(
-        _parse_batches, f"server_id string, poll_id long, ts timestamp_ntz, reply struct<{header},n:bigint,most:bigint,slots:{SLOTS}>")
+        _parse_batches, f"server_id string, poll_id long, ts timestamp_ntz, answered boolean, reply struct<{header},n:bigint,most:bigint,slots:{SLOTS}>")

@@ -34,8 +34,8 @@ def versions(spark: SparkSession, location: str, name: str) -> list[int]:
 
 
 def publish(df: DataFrame, location: str, name: str, version: int | None = None,
-            replace: bool = False) -> str:
-    """Write ``df`` as a new version of table ``name``; returns the version path.
+            replace: bool = False, partition: str | None = None) -> str:
+    """Write ``df`` as a new version of table ``name``, in a folder per value of ``partition`` if given; returns the version path.
 
     ``replace`` lets a replayed step rewrite the version it had started
     (streaming batches are numbered, and a batch can run again after a failure).
@@ -44,7 +44,7 @@ def publish(df: DataFrame, location: str, name: str, version: int | None = None,
     if version is None:
         version = max([int(time.time() * 1000), *[v + 1 for v in versions(spark, location, name)]])
     path = f"{location.rstrip('/')}/{name}/v={version}"
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path, partitionBy=partition)
     return path
 
 

@@ -1,6 +1,6 @@
 """Importing event logs as a stream: each fetched file once, chat appended, logs marked.
 
-The ``server_files`` rows are read as a file stream, so every file is taken
+The ``server_files`` rows, or the log files themselves, are read as a file stream, so every file is taken
 exactly once across restarts (the source's checkpoint records the files
 read). Each micro-batch takes the event logs without a ``.parsed`` marker
 (from the batch itself or written by earlier batches), appends their chat
@@ -16,31 +16,59 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import chat
 from skirmish.sources import schemas
-from skirmish.sources.logfiles import PARSED_SUFFIX, distinct_files
+from skirmish.sources.logfiles import PARSED_SUFFIX
 from skirmish.streaming.common import earlier_batches, run_folder, table_stream
 
 CHAT_COLUMNS = ["server_id", "file_name", "seq", "ts", "slot", "team", "speaker", "text"]
 
 
-def _import(output: str):
+def _import(output: str, folder: str | None = None):
+    """Import the logs of a batch that have no marker, in the batch, from earlier ones, or in ``folder``."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = distinct_files(batch)
-        marker_path = f"{output}/markers"
-        done = earlier_batches(spark, marker_path, batch_id)
-        if done is not None:
-            files = files.unionByName(
-                done.select("server_id", "file_name", F.lit(None).cast("timestamp_ntz").alias("modified"),
-                            F.lit("").alias("content")))
-        logs = chat.unparsed_logs(files)
-        logs = logs.checkpoint(eager=True)
+        markers = spark.createDataFrame([], "server_id string, file_name string")
+        if folder:
+            markers = _located(file_list(spark, folder, f"*{PARSED_SUFFIX}"), "path").select(*markers.columns)
+        done = earlier_batches(spark, f"{output}/markers", batch_id)
+        logs = chat.unparsed_logs(batch, markers if done is None else markers.unionByName(done))
         rows = chat.with_speakers(chat.chat_rows(logs), chat.slot_names(logs)).select(*CHAT_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{output}/chat/batch={batch_id}")
-        markers = logs.select("server_id", F.concat("file_name", F.lit(PARSED_SUFFIX)).alias("file_name"))
-        markers.write.mode("overwrite").parquet(f"{marker_path}/batch={batch_id}")
+        taken = logs.select("server_id", F.concat("file_name", F.lit(PARSED_SUFFIX)).alias("file_name")).distinct()
+        taken.write.mode("overwrite").parquet(f"{output}/markers/batch={batch_id}")
     return run
 
 
+def _located(files: DataFrame, path: str) -> DataFrame:
+    """Add ``server_id`` and ``file_name`` of files that lie in a folder per server."""
+    parts = F.split(path, "/")
+    return files.withColumns({"server_id": F.element_at(parts, -2), "file_name": F.element_at(parts, -1)})
+
+
+def file_list(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Path and modification time of the files below ``folder``; no file is opened."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+    return reader.load(folder).select("path", F.col("modificationTime").alias("modified"))
+
+
+def newest_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each server's log that was written to last, the one of the game that is going on; no log is opened."""
+    logs = _located(file_list(spark, folder, "ev_*.xml"), "path")
+    return logs.groupBy("server_id").agg(F.max_by(F.struct("file_name", "modified", "path"), F.struct("modified", "file_name")).alias("f")).select("server_id", "f.*")
+
+
+def start_on_files(spark: SparkSession, folder: str, output: str, checkpoint: str, available_now: bool = True):
+    """Import logs as they are dropped into ``<folder>/<server>/ev_*.xml``, each once; returns the StreamingQuery.
+
+    A log with a ``.parsed`` file beside it counts as imported. Each log is read whole where it lies, and only its chat rows
+    are moved.
+    """
+    files = (spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "ev_*.xml")
+             .option("recursiveFileLookup", "true").load(folder).select(F.col("value").alias("content"), "_metadata.file_path"))
+    writer = (_located(files, "file_path").select("server_id", "file_name", "content").writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(_import(output, folder)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start(spark: SparkSession, location: str, output: str, checkpoint: str,
           available_now: bool = True):
     files = table_stream(spark, location, "server_files", schemas.SERVER_FILES)
