@@ -18,12 +18,16 @@ readers have stopped, and its own file name suffix.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,11 +39,33 @@ SHARD_TOKENS = 1 << 22
 BATCH_ROWS = 1024
 
 
+PLAIN = re.compile(r"[\t-\r -~\u00A1-\u00FF]*")  # characters that have one form and one small letter
+# How a byte-level vocabulary writes bytes: as the character of the same number, or from 256 on if that isn't printable.
+BYTES = str.maketrans({b: chr(256 + k) for k, b in enumerate([*range(33), *range(127, 161), 173])})
+
+
+class Remembered(dict):
+    """Ids of strings as bytes, encoded when they are first asked for; all are forgotten beyond ``most_letters``."""
+
+    def __init__(self, encode: Callable[[str], bytes], most_letters: int):
+        super().__init__()
+        self.encode, self.most_letters, self.letters = encode, most_letters, 0
+
+    def __missing__(self, text: str) -> bytes:
+        self.letters += len(text)
+        if self.letters > self.most_letters:
+            self.clear()
+            self.letters = len(text)
+        self[text] = found = self.encode(text)
+        return found
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering words already seen.
 
-    The vocabulary's pre-tokenizer never joins characters across a blank or newline, so a text's
-    ids are those of its blank-separated parts in turn.
+    The vocabulary's pre-tokenizer never joins characters across a blank or newline, so a text's ids are those of its
+    blank-separated words in turn. In plain text, a new word is cut further by the pre-tokenizer's own pattern; most
+    of its pieces are known from other words. Words of other texts are encoded by the tokenizer itself.
     """
 
     _open: dict[str, WordEncoder] = {}
@@ -50,8 +76,21 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.known: dict[str, bytes] = {}
-        self.most_letters, self.letters = most_letters, 0
+        self.split, self.model = self._pattern(), self.tokenizer.model
+        self.pieces = Remembered(self._piece, most_letters)
+        self.plain_words = Remembered(lambda word: b"".join(map(self.pieces.__getitem__, self.split.findall(word.lower()))), most_letters)
+        self.words = Remembered(lambda word: self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids), most_letters)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _pattern(self) -> regex.Pattern | None:
+        """The pattern that finds the pieces of a text, if the vocabulary lower-cases texts and keeps just what the pattern finds."""
+        spec = json.loads(self.tokenizer.to_str())
+        kinds = lambda name, parts: [p["type"] for p in (spec[name] or {}).get(parts, [])]
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if (kinds("normalizer", "normalizers") != ["NFC", "Replace", "Lowercase"] or kinds("pre_tokenizer", "pretokenizers") != ["Split", "ByteLevel"]
+                or (steps[0]["behavior"], steps[0]["invert"]) != ("Removed", True) or steps[1]["add_prefix_space"] or steps[1]["use_regex"]):
+            return None
+        return regex.compile(steps[0]["pattern"]["Regex"])
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -60,19 +99,19 @@ class WordEncoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype == np.uint16 else "I", ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(BYTES)
+        return self._bytes([t.id for t in self.model.tokenize(piece)])
+
     def encode(self, text: str | None) -> np.ndarray:
-        parts = (text or "").replace("\n", " ").split(" ")
-        known = self.known
-        new = [p for p in set(parts) if p not in known]
-        if new:
-            self.letters += sum(map(len, new))
-            if self.letters > self.most_letters:
-                known.clear()
-                new = list(set(parts))
-                self.letters = sum(map(len, new))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, self.dtype).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), self.dtype)
+        text = (text or "").replace("\n", " ")
+        plain = self.split and PLAIN.fullmatch(text) and not any(s in text for s in self.special)
+        known = self.plain_words if plain else self.words
+        return np.frombuffer(b"".join(map(known.__getitem__, text.split(" "))), self.dtype)
 
 
 def build_stream(doc_ids: list[int], ids: list[np.ndarray], sequence: int, metadata: dict[str, str]) -> bytes:

@@ -43,11 +43,10 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     texts = [*texts, "tabs\tand other blanks <|endoftext|> it's 2024 ΣΟΦΟΣ é"]
     token_files.write_token_files(table(spark, texts).repartition(3), str(tmp_path / "out"), path, shard_tokens=5000)
     found = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "out")).collect()}
-    start = 0
+    start, plain = 0, Tokenizer.from_file(path)
     for k, text in enumerate(texts):
-        ids = [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 1] if k in (0, 4, len(texts) - 1) else None
-        if ids:
-            assert (found[k].n_tokens, found[k].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+        assert (found[k].n_tokens, found[k].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         assert found[k].start == start
         start += found[k].n_tokens
     files = [p.read_bytes() for p in (tmp_path / "out").glob("part-*")]
@@ -57,6 +56,20 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_words_are_encoded_as_in_their_text():
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, rng = Tokenizer.from_file(path), random.Random(6)
+    letters = "aAbéÉßÿ×÷'sStTreVmlLd09.,;-_|<>~ \n\t\u00a0\u0301ΣςİıǅKﬁ中😀\u200b\x00\x7f"
+    encoder = token_files.WordEncoder(path, most_letters=3000)  # forgets words now and then
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randrange(40))) + rng.choice(("", "", "<|endoftext|>", "we'll've"))
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_secrets(spark):
     # All credentials below are made up for this test.
     key = "q9Zr7LmX2vTb8KwN4sHd6PfJ1cYg3RtE"
