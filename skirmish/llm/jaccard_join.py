@@ -88,15 +88,15 @@ def set_keys(shingles: np.ndarray, levels: Levels, level: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set``, the fingerprint of the shingles."""
+    """``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and ``set``, the fingerprint of the shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), fingerprint(s)) for s in shingle_sets(batch.column(1), size)]
             sizes, prints = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(prints, pa.int64())})
+                "doc_id": batch.column(0), "text_key": batch.column(2), "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(prints, pa.int64())})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long")
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set long")
 
 
 def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     return (described.join(known, "set", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links")))
+        F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links"), "text_key"))
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -235,9 +235,11 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Rows that repeat an id and its text stay once. Rows without an id stay.
     """
     folder = run_folder(docs.sparkSession, "groups")
-    near_duplicates(docs, size, percent).where("doc_id is not null").select("doc_id", "component_id").write.parquet(folder)
+    near_duplicates(docs, size, percent).where("doc_id is not null").select("doc_id", "text_key", "component_id").write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    kept = docs.join(ids_to_join(found.where("doc_id != component_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    # An id may stand for several texts, so the text tells which row goes.
+    others = ids_to_join(found.where("doc_id != component_id").select(F.col("doc_id").alias("other"), "text_key").distinct())
+    kept = docs.join(others, (docs["doc_id"] == others["other"]) & (F.xxhash64(docs["text"]) == others["text_key"]), "left_anti")
     repeated = ids_to_join(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
@@ -245,4 +247,4 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of table ``documents``."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, folder, "documents")).drop("text_key")

@@ -1,9 +1,9 @@
 """Quality rules: statistics of single documents, and lines that many documents of a host share.
 
 Everything is a column expression or a join. Lines are compared after lower-casing, with digits
-and white space levelled. A line that more than ``MOST_DOCUMENTS`` different texts of a source
-contain is taken for boilerplate and removed; a document that loses over half of its text is rejected.
-Exact copies count as one text, because removing copies is another job.
+and white space levelled; lines without letters, such as the numbers of a table, stay out of it. A line that more
+than ``MOST_DOCUMENTS`` documents of a source contain, copies included, is taken for boilerplate and removed; a
+document that loses over half of its text is rejected.
 """
 
 from __future__ import annotations
@@ -55,20 +55,22 @@ def characters(lines: Column) -> Column:
     return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
 
 
-def text_key() -> Column:
+def text_key(of: str = "") -> Column:
     """The same for exact copies within a source."""
-    return F.xxhash64("source", F.coalesce("text", F.lit("")))
+    return F.xxhash64(f"{of}source", F.coalesce(f"{of}text", F.lit("")))
 
 
 def shared_lines(docs: DataFrame, most_documents: int) -> DataFrame:
-    """For each ``text_key`` with lines that over ``most_documents`` texts of its source contain, their positions (``lost``)."""
+    """For each ``text_key`` with lines that over ``most_documents`` documents of its source contain, their positions (``lost``)."""
     level = lambda line: F.lower(F.regexp_replace(F.trim(line), r"[0-9]+|[\x20\x09-\x0D]+", " "))
     keys = F.transform(F.split("text", "\n"), lambda line, k: F.struct(
-        k.alias("at"), F.when(line.rlike(WORD), F.xxhash64("source", level(line))).alias("key")))
+        k.alias("at"), F.when(line.rlike(r"\p{L}"), F.xxhash64("source", level(line))).alias("key")))
     folder = run_folder(docs.sparkSession, "line-rules")
     docs.select(text_key().alias("text_key"), F.filter(keys, lambda line: line["key"].isNotNull()).alias("lines")).write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder).select("text_key", F.explode("lines").alias("line")).select("text_key", "line.*")
-    shared = lines.groupBy("key").agg(F.count_distinct("text_key").alias("n")).where(F.col("n") > most_documents).select("key")
+    saved = docs.sparkSession.read.parquet(folder)
+    found = saved.select(F.explode(F.array_distinct("lines.key")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    shared = found.where(F.col("n") > most_documents).select("key")
+    lines = saved.select("text_key", F.explode("lines").alias("line")).select("text_key", "line.*")
     return lines.join(shared, "key", "left_semi").groupBy("text_key").agg(F.collect_set("at").alias("lost"))
 
 
@@ -82,10 +84,10 @@ def without_lines(text: Column, lost: Column) -> Column:
 
 
 def remove_shared_lines(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
-    """``docs`` with a column ``clean_text``: the text without the lines that too many texts of its source contain."""
-    lost = ids_to_join(shared_lines(docs, most_documents))
-    return (docs.withColumn("text_key", text_key()).join(lost, "text_key", "left")
-            .withColumn("clean_text", without_lines(F.col("text"), F.col("lost"))).drop("text_key", "lost"))
+    """``docs`` with a column ``clean_text``: the text without the lines that too many documents of its source contain."""
+    lost = ids_to_join(shared_lines(docs, most_documents)).alias("l")
+    clean = without_lines(F.col("d.text"), F.col("l.lost")).alias("clean_text")
+    return docs.alias("d").join(lost, text_key("d.") == F.col("l.text_key"), "left").select("d.*", clean)
 
 
 def apply_line_rules(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:

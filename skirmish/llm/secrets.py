@@ -110,4 +110,5 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in table ``documents``."""
-    return find_secrets(table(spark, folder, "documents"))
+    found = find_secrets(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_novel")

@@ -133,7 +133,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("begin"),
         F.least((F.col("block") + 1) * block_words - F.col("start"), "size").alias("end"))
     slots = draw_slots(sources, block_words)
-    pieces = slots.join(parts, (F.col("block") == F.col("b")) & F.col("source").eqNullSafe(F.col("s")))
+    # Both sides grow with the corpus; Spark can't estimate the slots, so it must be told not to broadcast them.
+    pieces = slots.hint("merge").join(parts, (F.col("block") == F.col("b")) & F.col("source").eqNullSafe(F.col("s")))
     known = sources.select(F.col("source").alias("s"), "source_size", "target")
     return (laid.drop("start").join(known, F.col("source").eqNullSafe(F.col("s"))).drop("s"),
             pieces.select("shard", "place", "row", "key", "begin", "end"))
@@ -143,24 +144,26 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                     block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as rows with the columns of ``docs``: each has the part of a text that fills a slot.
 
-    White space stays as it was. ``n_chars``, if there is one, is the length of the part. The rows of a
-    shard are neighbours in random order.
+    A text whose words go on in another block ends with the white space behind its last word; the end of a document has
+    none. ``n_chars``, if there is one, is the length of the part. The blocks of a shard come in random order. In a
+    block, only the first part can lack its beginning and only the last one its end.
     """
     _, pieces = mix_sources(docs, weights, share, block_words)
-    pieces = pieces.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "begin", "end")).alias("pieces"))
-    once = docs.withColumn("key", F.xxhash64("doc_id", "text")).dropDuplicates(["key"])
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"), F.lit(0))
+    pieces = pieces.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "begin", "end")).alias("pieces")).alias("p")
+    once = docs.withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"]).alias("d")
+    words = F.regexp_extract_all("d.text", F.lit(r"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
 
     def parts(words: Column) -> Column:
-        return F.transform("pieces", lambda p: F.struct(
-            p["shard"].alias("shard"), p["place"].alias("place"),
-            F.array_join(F.slice(words, p["begin"].cast("int") + 1, (p["end"] - p["begin"]).cast("int")), "").alias("part")))
+        return F.transform("p.pieces", lambda p: F.struct(
+            p["shard"].alias("shard"), p["place"].alias("place"), (p["begin"] == 0).alias("begins"), (p["end"] < F.size(words)).alias("goes_on"),
+            F.array_join(F.slice(words, p["begin"].cast("int") + 1, (p["end"] - p["begin"]).cast("int")), "").alias("text")))
 
-    other = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")]
-    cut = once.join(pieces, "key").select(*other, F.explode(with_value(words, parts)).alias("piece"))
-    new = {"text": F.col("piece.part"), "n_chars": F.length("piece.part").cast("long")}
-    return (cut.repartition("piece.shard").sortWithinPartitions("piece.shard", "piece.place", "doc_id")
-            .select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]))
+    cut = once.join(pieces, F.col("d._key") == F.col("p.key")).select(
+        F.struct(*(F.col(f"d.`{c}`") for c in docs.columns)).alias("doc"), F.explode(with_value(words, parts)).alias("part"))
+    text = F.when(F.col("part.goes_on"), F.col("part.text")).otherwise(F.regexp_replace("part.text", r"[\x20\x09-\x0D]+\z", ""))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return (cut.repartition("part.shard").sortWithinPartitions("part.shard", "part.place", "part.begins", "part.goes_on", "doc.doc_id")
+            .select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]))
 
 
 def words_taken(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,4 +171,4 @@ def words_taken(spark: SparkSession, folder: str) -> DataFrame:
     docs, pieces = mix_sources(table(spark, folder, "documents"))
     taken = pieces.groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
     return docs.join(taken, "row", "left").select(
-        "doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")

@@ -19,12 +19,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def ids_to_join(ids: DataFrame, most: int = 1 << 20) -> DataFrame:
-    """A list of ids to join texts with, saved, and marked for broadcast if it has at most ``most`` rows.
+def ids_to_join(ids: DataFrame, most_bytes: int = 16 << 20) -> DataFrame:
+    """A list of ids to join texts with, saved, and marked for broadcast if its files have at most ``most_bytes``.
 
     A longer list leaves the choice to Spark, which then moves the texts instead.
     """
     folder = run_folder(ids.sparkSession, "ids")
     ids.write.parquet(folder)
-    saved = ids.sparkSession.read.parquet(folder)
-    return F.broadcast(saved) if saved.count() <= most else saved
+    path = ids.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    size = path.getFileSystem(ids.sparkSession._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    saved = ids.sparkSession.read.schema(ids.schema).parquet(folder)
+    return F.broadcast(saved) if size <= most_bytes else saved

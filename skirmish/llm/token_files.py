@@ -4,8 +4,8 @@ Each file is one complete Arrow stream of equal-length sequences:
 
 - ``ids``: fixed-size list of token ids (16 bits when the vocabulary allows it, else 32);
 - ``mask``: fixed-size list of booleans, false for the padding after the file's last token;
-- ``ends``: fixed-size list of booleans, true at the last token of a document;
-- ``doc_ids``: the documents that end in the sequence, in order.
+- ``ends``: fixed-size list of booleans, true at the last token of a row, which is a document or a part of one;
+- ``doc_ids``: the documents of the rows that end in the sequence, in order.
 
 All rows of a file have the same width, so a memory-mapped file gives sequence ``k`` and its
 masks as slices without copying or decoding. Documents follow each other in ascending
@@ -144,7 +144,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Encode every document and write the token files to the new folder ``folder``.
 
     The documents are ordered by ``doc_id``, or stay in the order in which ``docs`` has them
-    when ``by_id`` is false, as after mixing.
+    when ``by_id`` is false, as after mixing. A mix has parts of documents: a text that ends with white space goes on in another
+    row, so it gets no end id then.
 
     ``tokenizer`` is the path of a vocabulary file that every machine can open. ``end_id`` is
     appended to each document. A NULL text counts as empty, so every document has at least its
@@ -164,7 +165,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append(np.append(encoder.encode(text.as_py()), end))
+                text = text.as_py()
+                own = encoder.encode(text)
+                if by_id or not text or not text[-1].isspace():
+                    own = np.append(own, end)
+                elif not len(own):
+                    continue
+                ids.append(own)
                 doc_ids.append(doc_id)
                 size += len(ids[-1])
                 if size >= shard_tokens:

@@ -124,6 +124,35 @@ def test_shared_lines_are_removed_from_texts(spark):
     assert (found[7], found[8], found[9][0]) == (("", 11, 11), ("", 0, 0), own[0])
 
 
+def test_copies_count_as_documents_and_numbers_stay(spark):
+    page = "a line that all copies have\n4711\nits last line"
+    found = line_rules.apply_line_rules(table(spark, [page] * 20 + ["4711"] * 20, "a"), most_documents=5).collect()
+    assert {(r.clean_text, r.n_words > 1) for r in found if r.doc_id % 7} == {("4711", True), ("4711", False)}
+
+
+def test_mix_is_not_broadcast_and_keeps_other_columns(spark, texts):
+    docs = table(spark, texts).withColumnsRenamed({"words": "key", "row": "pieces"})
+    plan = source_mix.mix_sources(docs)[1]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    mixed = source_mix.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {r.key for r in mixed.collect()} == {"clash"}
+
+
+def test_tokens_of_a_mix_have_an_end_where_a_document_ends(spark, tmp_path):
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = string.ascii_lowercase
+    texts = [" \n".join(f"{letters[k % 26]}{letters[k // 26]}{letters[j % 26]}" for j in range(5 + 7 * k)) + " \n" * (k % 2) for k in range(60)]
+    mixed = source_mix.mixed_documents(table(spark, texts), block_words=50)
+    token_files.write_token_files(mixed, str(tmp_path / "mix"), path, by_id=False)
+    written = [ids.tolist() for f in (tmp_path / "mix").glob("part-*") if f.stat().st_size > 8 for _, ids in token_files.documents_of(f.read_bytes())]
+    pieces = source_mix.mix_sources(table(spark, texts), block_words=50)[1].collect()
+    row_sizes = {d.row: d.size for d in source_mix.mix_sources(table(spark, texts), block_words=50)[0].collect()}
+    assert sum(ids[-1] == 1 for ids in written) == sum(p.end == row_sizes[p.row] for p in pieces)
+    assert len(written) == len(pieces) and all(1 not in ids[:-1] for ids in written)
+
+
 def test_mix_reaches_its_targets(spark, texts):
     docs = table(spark, texts)
     mixed, pieces = source_mix.mix_sources(docs, block_words=16)

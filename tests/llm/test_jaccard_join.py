@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from skirmish.llm.count_tree import CountTree
-from skirmish.llm.jaccard_join import Levels, near_duplicates, set_keys
+from skirmish.llm.jaccard_join import Levels, near_duplicates, one_of_each_group, set_keys
 
 SCHEMA = "doc_id long, text string, source string, keys string"
 
@@ -108,3 +108,10 @@ def test_tree_finds_all_links():
     expected = {(a, b) for a in range(400) for b in range(a + 1, 400)
                 if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= 85 * (len(sets[a]) + len(sets[b]) - n)}
     assert found == expected and found
+
+
+def test_a_repeated_id_loses_only_the_text_that_has_a_copy(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, None)], "doc_id long, text string")
+    kept = one_of_each_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, None)], key=str)
