@@ -4,21 +4,27 @@ The probability of a word after the ``ORDER - 1`` words before it is ``count(seq
 for known sequences, else ``BACKOFF / (count(context) + BACKOFF)`` times the probability after a context
 that is one word shorter; without context it is the word's own smoothed probability.
 
-Model and texts are too large for one machine, so both are cut by context, for each length of contexts
-anew. All occurrences of a word after a context, from the texts to learn from and those to score, meet in one shard. There a trie is built
-and asked at once, and each document gets a partial sum. With each occurrence comes the word before the context, which
-tells whether the next longer sequence is known and the shorter one not needed. Contexts that are too frequent are
-spread over all shards by the word behind them; their counts are taken beforehand. What a document misses are the words' own
-counts of pairs unknown to the model, which a join brings in.
+Model and texts are too large for one machine, so both are cut into shards. Every token is dealt once, by the word
+before it, with all words of its sequence. So a shard has whatever it needs to count these sequences and the shorter
+ones in them. It builds a trie of those to learn from, asks it at once, and gives each document a partial sum.
+
+Words before a token may be too frequent for one shard. Frequent sequences of each length are counted beforehand; tokens behind
+a frequent word are dealt by the pair, those in a frequent pair by three words, and so on. What is frequent as a whole
+is scored where it is read.
+
+The count of a context is that of a sequence which ended one token earlier, maybe in another shard. As it only adds a term to the
+logarithm, that shard adds it. Other counts from elsewhere are brought in by a join: those of single words behind unknown
+pairs, and with an order above 3 those of contexts that are neither the longest nor a single word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,246 +32,299 @@ from pyspark.sql import functions as F
 from skirmish.llm.ngram_trie import NgramTrie
 from skirmish.llm.quality import in_fold
 from skirmish.llm.tables import run_folder, table
-from skirmish.llm.words import Words, hash_words, mix
+from skirmish.llm.words import hash_words, mix
 
 ORDER = 3  # words in the longest sequences
 BACKOFF = 5.0
 SHARD_TOKENS = 1 << 21
 CHUNK_TOKENS = 1 << 21
-FREQUENT = 1 / 2000  # share of all tokens from which a word is spread over the shards
-NO_ID = -1 << 63  # stands for NULL
+FREQUENT = 1 / 10000  # share of all tokens from which a sequence isn't left to one shard
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand before and after every text
 
-Frequent = tuple[np.ndarray, np.ndarray]  # sorted word hashes, their counts
+Frequent = list[tuple[np.ndarray, np.ndarray]]  # for each length, sorted hashes of sequences and their counts
+PART = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("n", pa.int64()), ("known", pa.int32()),
+                  ("missing", pa.int32()), ("base", pa.float64()), ("score", pa.float32()), ("word", pa.int64()), ("added", pa.float32())])
 
 
-def _lookup(words: np.ndarray, frequent: Frequent) -> np.ndarray:
-    """The count of each frequent word, -1 for the others."""
-    at = np.minimum(np.searchsorted(frequent[0], words), len(frequent[0]) - 1)
-    return np.where(frequent[0][at] == words, frequent[1][at], -1)
+def _look_up(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The count of each frequent sequence, -1 for the others."""
+    if not len(frequent[0]):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(frequent[0], hashes), len(frequent[0]) - 1)
+    return np.where(frequent[0][at] == hashes, frequent[1][at], -1)
 
 
-def _sequences(hashes: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of texts with their ends, the hash of the ``length`` words before each, and the word before these."""
+def _histories(hashes: np.ndarray, sizes: np.ndarray, order: int) -> list[np.ndarray]:
+    """The tokens of texts, END behind each text among them, and the tokens one place before, two places before, ..."""
     ends = np.cumsum(sizes + 1)
     word = np.full(ends[-1], END)
     inside = np.ones(len(word), bool)
     inside[ends - 1] = False
     word[inside] = hashes
     place = np.arange(len(word)) - np.repeat(ends - sizes - 1, sizes + 1)
-    before = lambda back: np.where(place >= back, np.roll(word, back), BEGIN)
-    context = before(1)
-    for back in range(2, length + 1):
-        context = mix(context ^ mix(before(back) + np.uint64(back)))
-    return word, context, before(length + 1)
+    return [word, *(np.where(place >= back, np.roll(word, back), BEGIN) for back in range(1, order))]
 
 
-def _contexts(texts: pa.Array, length: int) -> Iterator[Words]:
-    """The contexts of ``length`` words in each text; those of one word are the words themselves."""
-    for run in hash_words(texts):
-        if length > 1:
-            bounds = run.bounds + np.arange(len(run.bounds))
-            run = Words(run.first, _sequences(run.hashes, np.diff(run.bounds), length)[1], bounds)
-        yield run
+def _sequences(history: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the sequences of one word, two words, ... that end with each token."""
+    out = history[:1]
+    for back, older in enumerate(history[1:], 1):
+        out.append(mix(out[-1] ^ mix(older + np.uint64(back))))
+    return out
 
 
-def find_frequent(docs: DataFrame, length: int = 1) -> np.ndarray:
-    """Hashes of all contexts with a share of at least ``FREQUENT`` in the texts, sorted; some have down to half of it.
+def find_frequent(docs: DataFrame, order: int) -> list[np.ndarray]:
+    """For each length, the sorted hashes of all sequences with a share of at least ``FREQUENT``; some have down to half of it.
 
-    Tasks report the words that reach half the share in a chunk. What a word loses by that is less
-    than half the share of all tokens, so the reported counts of a frequent word add up to the other
-    half at least, and no more than ``2 / FREQUENT`` words can reach that.
+    Tasks report what reaches half the share in a chunk. What a sequence loses by that is less
+    than half the share of all tokens, so the reported counts of a frequent one add up to the other
+    half at least, and no more than ``2 / FREQUENT`` of a length can reach that.
     """
-    def report(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        often = counts >= FREQUENT / 2 * counts.sum()
-        return pa.RecordBatch.from_pydict({"word": pa.array([None, *words[often].view(np.int64)], pa.int64()),
-                                           "n": pa.array([counts.sum(), *counts[often]], pa.int64())})
+    def report(waiting: list[tuple]) -> Iterator[pa.RecordBatch]:
+        history = _histories(np.concatenate([w[0] for w in waiting]), np.concatenate([w[1] for w in waiting]), order)
+        yield pa.RecordBatch.from_pydict({"length": [0], "word": [0], "n": [len(history[0])]})
+        for length, hashes in enumerate(_sequences(history), 1):
+            words, counts = np.unique(hashes, return_counts=True)
+            often = counts >= FREQUENT / 2 * len(hashes)
+            yield pa.RecordBatch.from_pydict({"length": np.full(often.sum(), length), "word": words[often].view(np.int64), "n": counts[often]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for batch in batches:
-            for run in _contexts(batch.column(0), length):
-                waiting.append(run.hashes)
-                if sum(map(len, waiting)) >= CHUNK_TOKENS:
-                    yield report(waiting)
-                    waiting = []
-        if waiting:
-            yield report(waiting)
-
-    rows = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), F.col("word").asc_nulls_first()).limit(int(2 / FREQUENT) + 1).collect())
-    tokens = sum(r.n for r in rows if r.word is None)
-    often = [r.word for r in rows if r.word is not None and r.n >= FREQUENT / 2 * tokens]
-    return np.unique(np.append(np.array(often, np.int64).view(np.uint64), (BEGIN, END)))
-
-
-def count_frequent(docs: DataFrame, length: int = 1) -> tuple[Frequent, int, int]:
-    """Counts of frequent contexts in the texts to learn from; for single words, also the tokens in these and in all texts."""
-    words = find_frequent(docs, length)
+        for waiting in _chunks(batches):
+            yield from report(waiting)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words) + 2, np.int64)
-        for batch in batches:
-            learn = batch.column(1).to_numpy(zero_copy_only=False)
-            for run in _contexts(batch.column(0), length):
-                size = np.diff(run.bounds)
-                known = learn[run.first:run.first + len(size)]
-                total[-1] += len(run.hashes) + len(size)
-                total[-2] += size[known].sum() + known.sum()
-                own = run.hashes[np.repeat(known, size)]
-                at = np.minimum(np.searchsorted(words, own), len(words) - 1)
-                total[:-2] += np.bincount(at[words[at] == own], minlength=len(words))
-                total[:-2][words <= END] += known.sum()
-        yield pa.RecordBatch.from_pydict({"k": np.arange(len(total)), "n": total})
-
-    rows = docs.select("text", "learn").mapInArrow(count, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(len(words) + 2, np.int64)
-    total[[r.k for r in rows]] = [r.n for r in rows]
-    return (words, total[:-2]), int(total[-2]), int(total[-1])
+    found = docs.select("text").mapInArrow(count, "length long, word long, n long").groupBy("length", "word").agg(F.sum("n").alias("n"))
+    most = int(2 / FREQUENT) + 1
+    rows = found.orderBy(F.desc("n")).limit(1 + most * order).collect()
+    tokens = sum(r.n for r in rows if not r.length)
+    often = [np.array([r.word for r in rows if r.length == k and r.n >= FREQUENT / 2 * tokens], np.int64).view(np.uint64) for k in range(1, order + 1)]
+    return [np.unique(np.append(often[0], (BEGIN, END))), *map(np.unique, often[1:])]
 
 
-def _pairs_by_shard(docs: DataFrame, frequent: list[Frequent], shards: int) -> DataFrame:
-    """The pairs of context and word in the texts, packed: a row holds what a run of texts has for one shard.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Word hashes and sizes of texts, with the other columns of their rows, in lists of about ``CHUNK_TOKENS``."""
+    waiting: list[tuple] = []
+    size = 0
+    for batch in batches:
+        for run in hash_words(batch.column(0)):
+            sizes = np.diff(run.bounds)
+            waiting.append((run.hashes, sizes, *(c.slice(run.first, len(sizes)) for c in batch.columns[1:])))
+            size += len(run.hashes) + len(sizes)
+            if size >= CHUNK_TOKENS:
+                yield waiting
+                waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def count_frequent(docs: DataFrame, order: int) -> tuple[Frequent, int, int]:
+    """Counts of frequent sequences in the texts to learn from, and the tokens in these and in all texts."""
+    words = find_frequent(docs, order)
+    starts = np.cumsum([0, *map(len, words)])
 
-    ``frequent`` has an entry for each length of contexts, and each length has ``shards`` shards of its own.
-    """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, row = TaskContext.get().partitionId() << 33, 0
-        waiting: list[tuple] = []
-        size = 0
-        for batch in batches:
-            doc_ids, learn = pc.fill_null(batch.column(0), NO_ID).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            for run in hash_words(batch.column(1)):
-                rows = slice(run.first, run.first + len(run.bounds) - 1)
-                waiting.append((run.hashes, run.bounds, learn[rows], doc_ids[rows]))
-                size += len(run.hashes) + len(run.bounds) - 1
-                if size >= CHUNK_TOKENS:
-                    yield from (_pack(waiting, part + row, k, frequent, shards) for k in range(len(frequent)))
-                    row, waiting, size = row + sum(len(w[2]) for w in waiting), [], 0
-        if waiting:
-            yield from (_pack(waiting, part + row, k, frequent, shards) for k in range(len(frequent)))
-
-    return docs.select("doc_id", "text", "learn").mapInArrow(
-        pack, "shard int, first long, contexts binary, spans binary, words binary, times binary, texts binary, older binary, learn binary, doc_ids binary")
-
-
-def _pack(waiting: list[tuple], first: int, level: int, frequent: list[Frequent], shards: int) -> pa.RecordBatch:
-    sizes = np.concatenate([np.diff(w[1]) for w in waiting])
-    text = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes + 1)
-    word, context, older = _sequences(np.concatenate([w[0] for w in waiting]), sizes, level + 1)
-    spread = _lookup(context, frequent[level]) >= 0
-    shard = (mix(np.where(spread, context ^ mix(word), context)) % np.uint64(shards)).astype(np.int32) + np.int32(level * shards)
-    order = np.lexsort((word, context, shard))
-    shard, context, word, text = shard[order], context[order], word[order], text[order]
-    older = older[order] if level + 1 < len(frequent) else older[:0]  # the longest sequences have no longer ones
-    new_shard = np.append(True, np.diff(shard) != 0)
-    new_context = new_shard | np.append(True, context[1:] != context[:-1])
-    new_pair = np.flatnonzero(new_context | np.append(True, word[1:] != word[:-1]))
-    times = np.diff(np.append(new_pair, len(word))).astype(np.uint32)
-    own = np.flatnonzero(new_context[new_pair])  # where contexts begin among the pairs
-    spans = np.diff(np.append(own, len(new_pair))).astype(np.uint32)
-    heads = np.flatnonzero(new_shard)
-    learn = np.concatenate([w[2] for w in waiting])
-
-    def cut(values: np.ndarray, at: np.ndarray) -> pa.Array:
-        return pa.array([v.tobytes() for v in np.split(values, at[1:])], pa.binary())
-
-    pairs = np.searchsorted(new_pair, heads)
-    contexts = np.searchsorted(own, pairs)
-    return pa.RecordBatch.from_pydict({
-        "shard": pa.array(shard[heads]), "first": pa.array(np.full(len(heads), first)),
-        "contexts": cut(context[new_pair][own], contexts), "spans": cut(spans, contexts), "words": cut(word[new_pair], pairs),
-        "times": cut(times, pairs), "texts": cut(text, heads), "older": cut(older, heads), "learn": pa.array([learn.tobytes()] * len(heads), pa.binary()),
-        "doc_ids": pa.array([np.concatenate([w[3] for w in waiting]).tobytes()] * len(heads), pa.binary())})
-
-
-def _score_shard(rows: list[dict], frequents: list[Frequent], shards: int) -> Iterator[pa.RecordBatch]:
-    """Build the trie of one shard and score all its pairs that are not part of a longer known sequence.
-
-    Yields rows of three kinds, told by ``row`` and ``word``: partial sums of texts; words of a text
-    whose own count is wanted; and the counts of words.
-    """
-    level = rows[0]["shard"] // shards
-    frequent = frequents[level]
-    read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
-    times, texts = read("times", np.uint32), read("texts", np.uint32)
-    context = np.repeat(np.concatenate(read("contexts", np.uint64)), np.concatenate(read("spans", np.uint32)))
-    word, times = np.concatenate(read("words", np.uint64)), np.concatenate(times).astype(np.int64)
-    learn = read("learn", bool)
-    offsets = np.cumsum([0, *map(len, learn)])
-    text = np.concatenate([t + np.uint32(o) for t, o in zip(texts, offsets, strict=False)])
-    row = np.concatenate([np.arange(len(x)) + r["first"] for x, r in zip(learn, rows, strict=True)])
-    learn = np.concatenate(learn)
-    learned = np.add.reduceat(learn[text].astype(np.int64), np.cumsum(times) - times)
-
-    order = np.lexsort((word, context))
-    same_context = np.append(False, np.diff(context[order]) == 0)
-    heads = np.flatnonzero(~(same_context & np.append(False, np.diff(word[order]) == 0)))
-    pair = np.empty(len(order), np.int32)  # number of each row's pair among the different ones
-    pair[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
-    count = np.add.reduceat(learned[order], heads)
-    context, word = context[order][heads], word[order][heads]
-    starts = np.flatnonzero(~same_context[heads])
-    total = np.add.reduceat(count, starts)
-    own = context[starts]
-    known = _lookup(own, frequent)
-    total = np.where(known >= 0, known, total)
-    counted = (known < 0) & (total > 0)
-    total = np.repeat(total, np.diff(np.append(starts, len(context))))
-
-    some = count > 0
-    trie = NgramTrie.build(context[some], word[some], np.log10(count[some] / (total[some] + BACKOFF)))
-    score = trie.look_up(context, word)
-    missing = np.isnan(score)
-    score[missing] = np.log10(BACKOFF / (total[missing] + BACKOFF))
-    pair = np.repeat(pair, times)  # from here on for each occurrence
-    size = len(row)
-    needed = np.ones(len(pair), bool)
-    if level + 1 < len(frequents):
-        longer = mix(np.concatenate(read("older", np.uint64)) ^ mix(pair.astype(np.uint64)))
-        needed = ~learn[text]
-        needed[needed] = ~np.isin(longer[needed], longer[~needed])
-    numbers = np.concatenate(read("doc_ids", np.int64))
-    seen = np.flatnonzero(np.bincount(text, minlength=size))
-    if level:
-        sums = np.bincount(text, score[pair] * needed, size)[seen]
-        yield _part(row=row[seen], doc_id=numbers[seen], learn=learn[seen], score=sums)
-        return
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(starts[-1] + 2, np.int64)
+        for waiting in _chunks(batches):
+            sizes = np.concatenate([w[1] for w in waiting])
+            learn = np.repeat(np.concatenate([w[2].to_numpy(zero_copy_only=False) for w in waiting]), sizes + 1)
+            total[-2:] += learn.sum(), len(learn)
+            for k, hashes in enumerate(_sequences(_histories(np.concatenate([w[0] for w in waiting]), sizes, order))):
+                if len(words[k]):
+                    own = hashes[learn]
+                    at = np.minimum(np.searchsorted(words[k], own), len(words[k]) - 1)
+                    total[starts[k]:starts[k + 1]] += np.bincount(at[words[k][at] == own], minlength=len(words[k]))
+        yield pa.RecordBatch.from_pydict({"k": np.flatnonzero(total), "n": total[total > 0]})
 
-    frequency = _lookup(word, frequent)
-    score[missing & (frequency >= 0)] += np.log10(frequency[missing & (frequency >= 0)] + 1)
-    is_word = context != BEGIN
-    sums = {"n": np.bincount(text, minlength=size), "known": np.bincount(text, (is_word & (total > 0))[pair], size).astype(np.int64),
-            "missing": np.bincount(text, missing[pair], size).astype(np.int64),
-            "base": np.bincount(text, (is_word * np.log10(total + 1))[pair], size), "score": np.bincount(text, score[pair] * needed, size)}
-    yield _part(row=row[seen], doc_id=numbers[seen], learn=learn[seen], **{k: v[seen] for k, v in sums.items()})
-    wanted = np.flatnonzero((missing & (frequency < 0))[pair])
-    yield _part(row=row[text[wanted]], word=word[pair[wanted]].view(np.int64))
-    yield _part(word=own[counted].view(np.int64), n=np.add.reduceat(count, starts)[counted])
+    rows = docs.select("text", "learn").mapInArrow(count, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).collect()
+    total = np.zeros(starts[-1] + 2, np.int64)
+    total[[r.k for r in rows]] = [r.n for r in rows]
+    total[np.searchsorted(words[0], BEGIN)] = total[np.searchsorted(words[0], END)]  # as many texts begin as end
+    return [(w, total[a:b]) for w, a, b in zip(words, starts, starts[1:], strict=False)], int(total[-2]), int(total[-1])
 
 
-PART = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("word", pa.int64()), ("n", pa.int64()),
-                  ("known", pa.int64()), ("missing", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+def _part(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name]).cast(f.type, safe=False) if f.name in columns else pa.nulls(size, f.type) for f in PART], schema=PART)
 
 
-def _part(**columns: np.ndarray) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in PART], schema=PART)
+def _score(vocabulary: np.ndarray, history: list[np.ndarray], learn: np.ndarray, text: np.ndarray, size: int,
+           frequent: Frequent) -> tuple[dict[str, np.ndarray], list[tuple], list[tuple]]:
+    """Score tokens by their histories, given as numbers of words in ``vocabulary``.
 
+    Returns sums for each of ``size`` texts; the texts, hashes and summands of counts that are
+    wanted from elsewhere; and the hashes and counts of sequences that others may want.
+    """
+    top = len(history)
+    columns = [history[1], history[0], *history[2:]]
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    learned = np.append(0, np.cumsum(learn[order]))
+    new = np.zeros(len(order), bool)
+    new[0] = True
+    groups = []
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+        groups.append(np.flatnonzero(new))
+    heads = groups[-1]  # from here on, an entry for each different sequence
+    columns = [c[heads] for c in columns]
+    words = [vocabulary[c] for c in (columns[1], columns[0], *columns[2:])]
+    hashes = _sequences(words)
+    listed = [_look_up(words[1], frequent[0]), *(_look_up(h, f) for h, f in zip(hashes[1:], frequent[1:], strict=True))]
+    counts = []
+    for group, known in zip(groups, listed, strict=True):
+        here = np.repeat(np.diff(learned[np.append(group, len(order))]), np.diff(np.append(np.searchsorted(heads, group), len(heads))))
+        counts.append(np.where(known >= 0, known, here))
+
+    with np.errstate(divide="ignore"):
+        weights = [np.where(c > 0, np.log10(c / BACKOFF), np.nan) for c in counts]
+    found = NgramTrie.build(columns, weights).look_up(columns)
+
+    spent = lambda count: -np.log10(1 + count / BACKOFF)  # what a context takes from the logarithm
+    first = words[1] == BEGIN
+    texts = frequent[0][1][np.searchsorted(frequent[0][0], BEGIN)]
+    score, open_ = np.zeros(len(heads)), np.ones(len(heads), bool)
+    asked = []  # sequences, hashes, what one is added to before the logarithm, sign
+
+    def ask(which: np.ndarray, wanted: np.ndarray, known: tuple[np.ndarray, np.ndarray], unit: float) -> None:
+        count = _look_up(wanted, known)
+        here = which & (count >= 0)
+        score[here] += np.sign(unit) * np.log10(1 + count[here] / abs(unit))
+        rest = np.flatnonzero(which & (count < 0))
+        asked.append((rest, wanted[rest], unit))
+
+    for length in range(top, 1, -1):
+        if length == 2:
+            score += open_ * spent(counts[0])
+        else:
+            score += (open_ & first) * spent(texts)
+            if length < top:
+                ask(open_ & ~first, _sequences(words[1:length])[-1], frequent[length - 2], -BACKOFF)
+        hit = open_ & ~np.isnan(found[length - 1])
+        score[hit] += found[length - 1][hit]
+        open_ &= ~hit
+    ask(open_, words[0], frequent[0], 1.0)
+    if top > 2:  # the longest context of the next token
+        score += np.where((words[0] != END) & ~np.isnan(found[-2]), spent(BACKOFF * 10 ** found[-2]), 0)
+
+    times = np.diff(np.append(heads, len(order)))
+    text = text[order]
+    add = lambda values: np.bincount(text, np.repeat(values, times), size)
+    sums = {"known": add(~first & (counts[0] > 0)), "missing": add(open_), "base": add(~first * np.log10(counts[0] + 1)), "score": add(score)}
+    wanted = []
+    for rows, hashed, unit in asked:
+        each = np.repeat(np.arange(len(rows)), times[rows])
+        place = np.arange(len(each)) - np.repeat(np.cumsum(times[rows]) - times[rows], times[rows])
+        wanted.append((text[heads[rows][each] + place], hashed[each], unit))
+    given = []
+    for length in range(1, max(2, top - 1)):
+        at = np.searchsorted(heads, groups[length - 1])
+        at = at[(listed[length - 1][at] < 0) & (counts[length - 1][at] > 0)]
+        given.append(((words[1] if length == 1 else hashes[length - 1])[at], counts[length - 1][at], length))
+    return sums, wanted, given
+
+
+def _deal(docs: DataFrame, frequent: Frequent, shards: int) -> DataFrame:
+    """The tokens of texts with their histories, packed: a row holds what a chunk of texts has for one shard.
+
+    One more row for each chunk, with a negative shard, holds the texts themselves and what is scored already.
+    """
+    order = len(frequent)
 
-def _score_shards(batches: Iterator[pa.RecordBatch], frequent: list[Frequent], shards: int) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for waiting in _chunks(batches):
+            yield _pack(waiting, row, frequent, shards, order)
+            row += sum(len(w[1]) for w in waiting)
+
+    return docs.select("text", "doc_id", "learn").mapInArrow(pack, "shard long, first long, size int, words binary, tokens binary")
+
+
+def _pack(waiting: list[tuple], first: int, frequent: Frequent, shards: int, order: int) -> pa.RecordBatch:
+    sizes = np.concatenate([w[1] for w in waiting])
+    doc_ids, learn = (pa.concat_arrays([w[k] for w in waiting]) for k in (2, 3))
+    text = np.repeat(np.arange(len(sizes)), sizes + 1)
+    learned = learn.to_numpy(zero_copy_only=False)[text]
+    history = _histories(np.concatenate([w[0] for w in waiting]), sizes, order)
+    key, often = history[1], _look_up(history[1], frequent[0]) >= 0
+    for hashes, known in zip(_sequences(history)[1:], frequent[1:], strict=True):
+        key = np.where(often, hashes, key)
+        often &= _look_up(hashes, known) >= 0
+    vocabulary = np.unique(np.append(history[0], BEGIN))
+    history = [np.searchsorted(vocabulary, h) for h in history]
+
+    sums = {}
+    if often.any():
+        sums = _score(vocabulary, [h[often] for h in history], learned[often], text[often], len(sizes), frequent)[0]
+    texts = _part(row=first + np.arange(len(sizes)), doc_id=doc_ids, learn=learn, n=sizes + 1, **sums)
+    out = [(-1 - first, first, len(sizes), b"", _to_bytes(texts))]
+
+    rest = np.flatnonzero(~often)
+    rest = rest[np.argsort(history[1][rest] * len(vocabulary) + history[0][rest])]
+    shard = (mix(key[rest]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    by_shard = np.argsort(shard, kind="stable")
+    rest, shard = rest[by_shard], shard[by_shard]
+    tokens = np.stack([*(h[rest] for h in history), text[rest] * 2 + learned[rest]])
+    bounds = [0, *np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(shard)] if len(shard) else []
+    number, used = np.zeros(len(vocabulary), np.int64), np.zeros(len(vocabulary), bool)
+    press = zstandard.ZstdCompressor(level=1)
+    for begin, end in pairwise(bounds):
+        own = tokens[:, begin:end]
+        used[:] = False
+        used[own[:-1]] = True
+        words = np.flatnonzero(used)
+        number[words] = np.arange(len(words))
+        own[:-1] = number[own[:-1]]
+        own = own.astype(np.min_scalar_type(own.max()))
+        planes = np.ascontiguousarray(own.reshape(-1, 1).view(np.uint8).T)  # all low bytes, then all high ones
+        out.append((int(shard[begin]), first, int(end - begin), vocabulary[words].tobytes(), press.compress(planes.tobytes())))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+        zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "first", "size", "words", "tokens"])
+
+
+def _to_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatch]:
+    """Score all tokens of a shard; yields partial sums of texts, counts wanted for them, and counts of sequences."""
+    if rows[0]["shard"] < 0:
+        for row in rows:
+            yield from pa.ipc.open_stream(row["tokens"])
+        return
+    vocabulary, number = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
+    offset, parts = 0, []
+    for row in rows:
+        planes = np.frombuffer(zstandard.decompress(row["tokens"]), np.uint8)
+        width = len(planes) // (row["size"] * (len(frequent) + 1))
+        own = np.ascontiguousarray(planes.reshape(width, -1).T).view(f"u{width}").reshape(-1, row["size"]).astype(np.int64)
+        own[:-1] = number[offset + own[:-1]]
+        own[-1] += 2 * row["first"]
+        parts.append(own)
+        offset += len(row["words"]) // 8
+    *history, text = np.concatenate(parts, axis=1)
+    learn = (text & 1).astype(bool)
+    texts, text = np.unique(text >> 1, return_inverse=True)
+    sums, wanted, given = _score(vocabulary, history, learn, text, len(texts), frequent)
+    yield _part(row=texts, **sums)
+    for text, word, unit in wanted:
+        yield _part(row=texts[text], word=word.view(np.int64), added=np.full(len(text), unit))
+    for word, count, length in given:
+        yield _part(word=word.view(np.int64), n=count, known=np.full(len(word), length))
+
+
+def _score_shards(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
     """Score the shards of a partition in turn; their rows come one shard after another."""
     rows: list[dict] = []
     for batch in batches:
-        for k in range(len(batch)):
-            new = {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+        for new in batch.to_pylist():
             if rows and rows[0]["shard"] != new["shard"]:
-                yield from _score_shard(rows, frequent, shards)
+                yield from _score_shard(rows, frequent)
                 rows = []
             rows.append(new)
     if rows:
-        yield from _score_shard(rows, frequent, shards)
+        yield from _score_shard(rows, frequent)
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -275,30 +334,30 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     ``learn``, ``n_tokens``, ``n_known`` (tokens that occur in the texts learned from),
     ``train_tokens`` (tokens in these), ``base_score`` (log10 probability by single words with
     one added to every count) and ``score`` (by sequences of up to ``order`` words, at least 2). A NULL or empty text is the end token alone.
-    Repeated rows are learned from and scored each for itself.
+    Repeated rows are learned from and scored each for itself. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    frequent, learned, tokens = count_frequent(docs)
-    frequents = [frequent, *(count_frequent(docs, length)[0] for length in range(2, order))]
+    frequent, learned, tokens = count_frequent(docs, order)
     shards = tokens // SHARD_TOKENS + 1
-    packed = _pairs_by_shard(docs, frequents, shards).repartition(shards * len(frequents), "shard").sortWithinPartitions("shard")
-    folder = run_folder(spark, "pairs")
-    schema = "row long, doc_id long, learn boolean, word long, n long, known long, missing long, base double, score double"
-    packed.mapInArrow(lambda batches: _score_shards(batches, frequents, shards), schema).write.parquet(folder)
-
-    parts = spark.read.parquet(folder)
-    counts = parts.where("row is null").select("word", F.col("n").alias("count"))
-    different = counts.count() + int((frequent[1][frequent[0] != BEGIN] > 0).sum())
-    ends = int(frequent[1][frequent[0] == END][0])
+    packed = _deal(docs, frequent, shards).repartition(shards, "shard").sortWithinPartitions("shard")
+    folder = run_folder(spark, "sequences")
+    schema = "row long, doc_id long, learn boolean, n long, known int, missing int, base double, score float, word long, added float"
+    packed.mapInArrow(lambda batches: _score_shards(batches, frequent), schema).write.parquet(folder)
+
+    parts = spark.read.schema(schema).parquet(folder)
+    counts = parts.where("row is null").select("word", F.col("n").alias("count"), "known")
+    single, single_counts = frequent[0]
+    different = counts.where("known = 1").count() + int((single_counts[single != BEGIN] > 0).sum())
+    ends = int(single_counts[single == END][0])
     whole = float(np.log10(learned + different + 1))
     sums = ["n", "known", "missing", "base", "score"]
-    own = parts.where("row is not null and word is not null").select("row", "word").join(counts, "word").select(
-        "row", F.log10(F.col("count") + 1).alias("score"))
+    own = parts.where("row is not null and word is not null").select("row", "word", "added").join(counts.select("word", "count"), "word").select(
+        "row", (F.signum("added") * F.log10(1 + F.col("count") / F.abs("added"))).alias("score"))
     texts = (parts.where("word is null").select("row", "doc_id", "learn", *sums).unionByName(own, allowMissingColumns=True)
-             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("learn").alias("learn"), *(F.sum(c).alias(c) for c in sums)))
+             .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("learn").alias("learn"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums)))
     return texts.select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "learn", F.col("n").alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
+        "doc_id", "learn", F.col("n").alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(learned).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(ends + 1)) - F.col("n") * whole).alias("base_score"),
         (F.col("score") - F.col("missing") * whole).alias("score"))

@@ -1,91 +1,125 @@
-"""A compact trie of word pairs with smoothed probabilities.
+"""A compact trie of word sequences with quantised weights.
 
-The first level has the context words, the second their successors. Successors are numbered
-within the trie, and the pair of context and successor number is one value of a growing
-sequence, kept in Elias-Fano form: low bits in a plain array, the rest as a bit vector in which
-the zeros part the buckets and so point into the array. Probabilities are stored as one byte
-each. All levels are flat arrays that can be written to files and mapped into memory.
+Each level is flat: the words of its nodes, sorted below each parent, one byte for the weight of each
+node, and a growing sequence of pointers to where the children of each node begin. The pointers are in
+Elias-Fano form: low bits in a plain array, the rest as a bit vector with a one for each pointer.
+A sequence is looked up word by word, each only among the children of the node before it. All arrays
+can be written to files and mapped into memory.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 
-LEVELS = 256  # different probabilities that are told apart
+WEIGHTS = 256  # different weights that a level tells apart
+LOW_BITS = 8
+BLOCK = 8  # bytes of the bit vector between two entries of the rank table
 
 
 @dataclass
 class MonotoneSequence:
-    """Strictly growing numbers in Elias-Fano form."""
+    """Numbers that never fall, in Elias-Fano form."""
 
     low: np.ndarray
-    high: np.ndarray  # packed bits: a one for each number, a zero after each bucket
+    high: np.ndarray  # packed bits, in rows of BLOCK bytes
+    ranks: np.ndarray  # ones before each row
 
     @classmethod
-    def build(cls, values: np.ndarray, universe: int) -> MonotoneSequence:
-        ideal = max(0, (universe // max(1, len(values))).bit_length() - 1)
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32) if ideal <= np.iinfo(t).bits or t is np.uint32)
-        bits = np.iinfo(kind).bits
-        upper = values >> bits
-        high = np.zeros(len(values) + (universe >> bits) + 1, bool)
-        high[upper + np.arange(len(values))] = True
-        return cls((values & ((1 << bits) - 1)).astype(kind), np.packbits(high))
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Position of each wanted number, or -1."""
-        bits = self.low.dtype.itemsize * 8
-        zeros = np.flatnonzero(np.unpackbits(self.high) == 0)
-        limits = np.append(0, zeros - np.arange(len(zeros)))  # where the buckets begin and end
-        bucket, low = wanted >> bits, wanted & ((1 << bits) - 1)
-        begin, last = limits[bucket], limits[bucket + 1]
-        end = last.copy()
-        while (open_ := begin < end).any():  # the first number of the bucket that isn't smaller
-            middle = (begin + end) // 2
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            begin, end = np.where(less, middle + 1, begin), np.where(open_ & ~less, middle, end)
-        found = begin < last
-        found[found] = self.low[begin[found]] == low[found]
-        return np.where(found, begin, -1)
+    def build(cls, values: np.ndarray) -> MonotoneSequence:
+        ones = (values >> LOW_BITS) + np.arange(len(values))
+        bits = np.zeros((int(ones[-1]) // (8 * BLOCK) + 1 if len(values) else 0, 8 * BLOCK), bool)
+        bits.reshape(-1)[ones] = True
+        return cls((values & ((1 << LOW_BITS) - 1)).astype(np.uint8), np.packbits(bits, axis=1),
+                   np.append(0, np.cumsum(bits.sum(axis=1)))[:-1].astype(np.uint32))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at some places; of the bit vector, only the rows that hold them are unpacked."""
+        out = np.empty(len(places), np.int64)
+        for k in range(0, len(places), 1 << 15):
+            place = places[k:k + (1 << 15)]
+            row = np.searchsorted(self.ranks, place, "right") - 1
+            seen = np.cumsum(np.unpackbits(self.high[row], axis=1), axis=1, dtype=np.uint8)
+            one = (seen <= (place - self.ranks[row])[:, None]).sum(axis=1)
+            out[k:k + len(place)] = ((row * (8 * BLOCK) + one - place) << LOW_BITS) + self.low[place]
+        return out
+
+
+@dataclass
+class Level:
+    words: np.ndarray
+    codes: np.ndarray  # for each node, the number of its weight
+    scale: np.ndarray  # weights by number
+    children: MonotoneSequence  # where the children of each node begin in the next level, and the end
 
 
 @dataclass
 class NgramTrie:
-    contexts: np.ndarray  # word hashes, sorted
-    words: np.ndarray  # hashes of all successors, sorted
-    low: np.ndarray
-    high: np.ndarray
-    codes: np.ndarray  # for each pair, the number of its probability
-    scale: np.ndarray  # log10 probabilities by number
+    levels: list[Level]
 
     @classmethod
-    def build(cls, context: np.ndarray, word: np.ndarray, log_probability: np.ndarray) -> NgramTrie:
-        """From pairs sorted by context, then word."""
-        contexts, owner = np.unique(context, return_inverse=True)
-        words, number = np.unique(word, return_inverse=True)
-        pairs = MonotoneSequence.build(owner * len(words) + number, len(contexts) * len(words))
-        scale = np.linspace(log_probability.min(initial=0), 0, LEVELS)
-        codes = np.searchsorted((scale[1:] + scale[:-1]) / 2, log_probability).astype(np.uint8)
-        return cls(contexts, words, pairs.low, pairs.high, codes, scale)
-
-    def look_up(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word after its context; NaN for unknown pairs."""
-        out = np.full(len(context), np.nan)
-        if len(self.contexts):
-            owner = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            number = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-            known = np.flatnonzero((self.contexts[owner] == context) & (self.words[number] == word))
-            at = MonotoneSequence(self.low, self.high).find(owner[known] * len(self.words) + number[known])
-            out[known[at >= 0]] = self.scale[self.codes[at[at >= 0]]]
+    def build(cls, path: list[np.ndarray], weights: list[np.ndarray]) -> NgramTrie:
+        """From sorted sequences, a column for each of their words, and the weight of each beginning; NaN leaves it out."""
+        levels: list[Level] = []
+        new = np.zeros(len(path[0]), bool)
+        new[:1] = True
+        nodes, parent = [], np.zeros(len(new), np.int64)
+        for word, weight in zip(path, weights, strict=True):
+            new[1:] |= word[1:] != word[:-1]
+            node = np.flatnonzero(new & ~np.isnan(weight))
+            nodes.append((word[node], weight[node], parent[node]))
+            parent = np.searchsorted(node, np.arange(len(new)), "right") - 1
+        for depth, (word, weight, _) in enumerate(nodes):
+            scale = np.linspace(weight.min(initial=0), weight.max(initial=0), WEIGHTS)
+            below = nodes[depth + 1][2] if depth + 1 < len(nodes) else np.zeros(0, np.int64)
+            levels.append(Level(word, np.searchsorted((scale[1:] + scale[:-1]) / 2, weight).astype(np.uint8), scale,
+                                MonotoneSequence.build(np.searchsorted(below, np.arange(len(word) + 1)))))
+        return cls(levels)
+
+    def look_up(self, path: list[np.ndarray]) -> list[np.ndarray]:
+        """The weight of each beginning of the sequences; NaN for those that the trie doesn't have."""
+        out = []
+        alive = np.arange(len(path[0]))
+        begin, end = np.zeros(len(alive), np.int64), np.full(len(alive), len(self.levels[0].words))
+        for level, word in zip(self.levels, path, strict=True):
+            node = _find(level.words, word[alive], begin, end)
+            alive, node = alive[node >= 0], node[node >= 0]
+            found = np.full(len(word), np.nan)
+            found[alive] = level.scale[level.codes[node]]
+            out.append(found)
+            heads = np.flatnonzero(np.append(True, node[1:] != node[:-1])[:len(node)])  # neighbours often share a node
+            times = np.diff(np.append(heads, len(node)))
+            begin, end = (np.repeat(level.children.at(node[heads] + k), times) for k in (0, 1))
         return out
 
     def save(self, folder: str | Path) -> None:
-        for f in fields(self):
-            np.save(Path(folder, f"{f.name}.npy"), getattr(self, f.name))
+        for depth, level in enumerate(self.levels):
+            for name, values in {**vars(level), **vars(level.children)}.items():
+                if name != "children":
+                    np.save(Path(folder, f"{depth}-{name}.npy"), values)
 
     @classmethod
     def open(cls, folder: str | Path) -> NgramTrie:
         """Map a saved trie into memory."""
-        return cls(*(np.load(Path(folder, f"{f.name}.npy"), mmap_mode="r") for f in fields(cls)))
+        def read(depth: int, *names: str) -> list[np.ndarray]:
+            return [np.load(Path(folder, f"{depth}-{name}.npy"), mmap_mode="r") for name in names]
+
+        return cls([Level(*read(depth, "words", "codes", "scale"), MonotoneSequence(*read(depth, "low", "high", "ranks")))
+                    for depth in range(len(list(Path(folder).glob("*-words.npy"))))])
+
+
+def _find(words: np.ndarray, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where each wanted word stands in its own sorted stretch of ``words``, or -1."""
+    low, high = begin.copy(), end.copy()
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        less = words[middle] < wanted[open_]
+        low[open_[less]] = middle[less] + 1
+        high[open_[~less]] = middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    found = low < end
+    found[found] = words[low[found]] == wanted[found]
+    return np.where(found, low, -1)

@@ -68,7 +68,7 @@ def test_equals_plain_counts(spark, rows, small, order, monkeypatch):
 def test_frequent_words_are_found_wherever_they_are_stored(spark):
     texts = [f"the w{k} x{k}" for k in range(1500)] + [f"der v{k} y{k}" for k in range(300)]
     docs = spark.createDataFrame([(k, t, True) for k, t in enumerate(texts)], "doc_id long, text string, learn boolean").coalesce(1)
-    (words, counts), learned, _ = lm.count_frequent(docs)
+    [(words, counts)], learned, _ = lm.count_frequent(docs, 1)
     found = dict(zip(words.tolist(), counts.tolist(), strict=True))
     the, der = next(lm.hash_words(pa.array(["the der"]))).hashes.tolist()
     assert (found[the], found[der], learned) == (1500, 300, 4 * 1800)
@@ -81,21 +81,26 @@ def test_without_texts_to_learn_from(spark):
     assert [tuple(r) for r in found] == [(1, False, 3, 0, 0, 0.0, 0.0)]
 
 
-def test_monotone_sequence_finds_its_numbers():
+def test_monotone_sequence_returns_its_numbers():
     rng = np.random.default_rng(0)
-    for universe, size in ((10, 10), (1000, 3), (10**7, 5000), (10**13, 700), (1, 0)):
-        values = np.unique(rng.integers(0, universe, size))
-        wanted = np.append(values, rng.integers(0, universe, 500))
-        found = MonotoneSequence.build(values, universe).find(wanted)
-        assert (found[:len(values)] == np.arange(len(values))).all()
-        assert ((found >= 0) == np.isin(wanted, values)).all()
+    for universe, size in ((10, 10), (1000, 3), (10**7, 5000), (10**6, 70000), (1, 0)):
+        values = np.sort(rng.integers(0, universe, size))
+        places = rng.permutation(size)
+        assert (MonotoneSequence.build(values).at(places) == values[places]).all()
 
 
 def test_trie_from_mapped_files(tmp_path):
-    pairs = np.unique(np.random.default_rng(1).integers(0, 300, (2000, 2)).astype(np.uint64), axis=0)
-    p = -np.arange(len(pairs)) / len(pairs)
-    NgramTrie.build(pairs[:, 0], pairs[:, 1], p).save(tmp_path)
+    known = np.unique(np.random.default_rng(1).integers(0, 30, (2000, 3)), axis=0)
+    weight = {}
+    for k, path in enumerate(known.tolist()):
+        for depth in (1, 2, 3):
+            weight.setdefault(tuple(path[:depth]), -k / len(known) - depth)
+    del weight[tuple(known[5])]  # a sequence of which only the beginning is known
+    weights = [np.array([weight.get(tuple(p[:d]), np.nan) for p in known.tolist()]) for d in (1, 2, 3)]
+    NgramTrie.build(list(known.T), weights).save(tmp_path)
     trie = NgramTrie.open(tmp_path)
-    assert isinstance(trie.low, np.memmap)
-    assert np.abs(trie.look_up(pairs[:, 0], pairs[:, 1]) - p).max() < 0.01
-    assert np.isnan(trie.look_up(pairs[:5, 0], pairs[:5, 1] + np.uint64(1000))).all()
+    assert isinstance(trie.levels[1].children.low, np.memmap)
+    asked = np.random.default_rng(2).integers(0, 33, (5000, 3))
+    for depth, found in enumerate(trie.look_up(list(asked.T)), 1):
+        wanted = [weight.get(tuple(p[:depth]), np.nan) for p in asked.tolist()]
+        np.testing.assert_allclose(found, wanted, atol=0.01)
