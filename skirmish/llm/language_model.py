@@ -36,10 +36,11 @@ from skirmish.llm.words import hash_words, mix
 
 ORDER = 3  # words in the longest sequences
 BACKOFF = 5.0
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 3 << 19
 CHUNK_TOKENS = 1 << 21
 FREQUENT = 1 / 10000  # share of all tokens from which a sequence isn't left to one shard
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand before and after every text
+HASH_BYTES = 6  # of the hash of a word; among 10 million words, hardly two have the same
 
 Frequent = list[tuple[np.ndarray, np.ndarray]]  # for each length, sorted hashes of sequences and their counts
 PART = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("n", pa.int64()), ("known", pa.int32()),
@@ -56,13 +57,16 @@ def _look_up(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.
 
 def _histories(hashes: np.ndarray, sizes: np.ndarray, order: int) -> list[np.ndarray]:
     """The tokens of texts, END behind each text among them, and the tokens one place before, two places before, ..."""
-    ends = np.cumsum(sizes + 1)
-    word = np.full(ends[-1], END)
+    word = np.full(len(hashes) + len(sizes), END)
     inside = np.ones(len(word), bool)
-    inside[ends - 1] = False
+    inside[np.cumsum(sizes + 1) - 1] = False
     word[inside] = hashes
-    place = np.arange(len(word)) - np.repeat(ends - sizes - 1, sizes + 1)
-    return [word, *(np.where(place >= back, np.roll(word, back), BEGIN) for back in range(1, order))]
+    return _with_earlier(word, sizes, order, BEGIN)
+
+
+def _with_earlier(tokens: np.ndarray, sizes: np.ndarray, order: int, begin: int | np.uint64) -> list[np.ndarray]:
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+    return [tokens, *(np.where(place >= back, np.roll(tokens, back), begin) for back in range(1, order))]
 
 
 def _sequences(history: list[np.ndarray]) -> list[np.ndarray]:
@@ -107,7 +111,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     for batch in batches:
         for run in hash_words(batch.column(0)):
             sizes = np.diff(run.bounds)
-            waiting.append((run.hashes, sizes, *(c.slice(run.first, len(sizes)) for c in batch.columns[1:])))
+            waiting.append((run.hashes >> np.uint64(64 - 8 * HASH_BYTES), sizes, *(c.slice(run.first, len(sizes)) for c in batch.columns[1:])))
             size += len(run.hashes) + len(sizes)
             if size >= CHUNK_TOKENS:
                 yield waiting
@@ -157,7 +161,7 @@ def _score(vocabulary: np.ndarray, history: list[np.ndarray], learn: np.ndarray,
     columns = [history[1], history[0], *history[2:]]
     order = np.lexsort(columns[::-1])
     columns = [c[order] for c in columns]
-    learned = np.append(0, np.cumsum(learn[order]))
+    learned, text = np.append(0, np.cumsum(learn[order])), text[order]
     new = np.zeros(len(order), bool)
     new[0] = True
     groups = []
@@ -175,8 +179,9 @@ def _score(vocabulary: np.ndarray, history: list[np.ndarray], learn: np.ndarray,
         counts.append(np.where(known >= 0, known, here))
 
     with np.errstate(divide="ignore"):
-        weights = [np.where(c > 0, np.log10(c / BACKOFF), np.nan) for c in counts]
-    found = NgramTrie.build(columns, weights).look_up(columns)
+        trie = NgramTrie.build(columns, [np.where(c > 0, np.log10(c / BACKOFF), np.nan) for c in counts])
+    found = trie.look_up(columns)
+    del trie, columns
 
     spent = lambda count: -np.log10(1 + count / BACKOFF)  # what a context takes from the logarithm
     first = words[1] == BEGIN
@@ -206,7 +211,6 @@ def _score(vocabulary: np.ndarray, history: list[np.ndarray], learn: np.ndarray,
         score += np.where((words[0] != END) & ~np.isnan(found[-2]), spent(BACKOFF * 10 ** found[-2]), 0)
 
     times = np.diff(np.append(heads, len(order)))
-    text = text[order]
     add = lambda values: np.bincount(text, np.repeat(values, times), size)
     sums = {"known": add(~first & (counts[0] > 0)), "missing": add(open_), "base": add(~first * np.log10(counts[0] + 1)), "score": add(score)}
     wanted = []
@@ -248,8 +252,8 @@ def _pack(waiting: list[tuple], first: int, frequent: Frequent, shards: int, ord
     for hashes, known in zip(_sequences(history)[1:], frequent[1:], strict=True):
         key = np.where(often, hashes, key)
         often &= _look_up(hashes, known) >= 0
-    vocabulary = np.unique(np.append(history[0], BEGIN))
-    history = [np.searchsorted(vocabulary, h) for h in history]
+    vocabulary, number = np.unique(np.append(history[0], BEGIN), return_inverse=True)
+    history = _with_earlier(number[:-1].astype(np.int32), sizes, order, np.int32(number[-1]))
 
     sums = {}
     if often.any():
@@ -258,13 +262,13 @@ def _pack(waiting: list[tuple], first: int, frequent: Frequent, shards: int, ord
     out = [(-1 - first, first, len(sizes), b"", _to_bytes(texts))]
 
     rest = np.flatnonzero(~often)
-    rest = rest[np.argsort(history[1][rest] * len(vocabulary) + history[0][rest])]
+    rest = rest[np.argsort(history[1][rest] * np.int64(len(vocabulary)) + history[0][rest])]
     shard = (mix(key[rest]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     by_shard = np.argsort(shard, kind="stable")
     rest, shard = rest[by_shard], shard[by_shard]
-    tokens = np.stack([*(h[rest] for h in history), text[rest] * 2 + learned[rest]])
+    tokens = np.stack([*(h[rest] for h in history), (text[rest] * 2 + learned[rest]).astype(np.int32)])
     bounds = [0, *np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(shard)] if len(shard) else []
-    number, used = np.zeros(len(vocabulary), np.int64), np.zeros(len(vocabulary), bool)
+    number, used = np.zeros(len(vocabulary), np.int32), np.zeros(len(vocabulary), bool)
     press = zstandard.ZstdCompressor(level=1)
     for begin, end in pairwise(bounds):
         own = tokens[:, begin:end]
@@ -275,7 +279,7 @@ def _pack(waiting: list[tuple], first: int, frequent: Frequent, shards: int, ord
         own[:-1] = number[own[:-1]]
         own = own.astype(np.min_scalar_type(own.max()))
         planes = np.ascontiguousarray(own.reshape(-1, 1).view(np.uint8).T)  # all low bytes, then all high ones
-        out.append((int(shard[begin]), first, int(end - begin), vocabulary[words].tobytes(), press.compress(planes.tobytes())))
+        out.append((int(shard[begin]), first, int(end - begin), vocabulary[words].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes(), press.compress(planes.tobytes())))
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
         zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "first", "size", "words", "tokens"])
 
@@ -293,17 +297,19 @@ def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatc
         for row in rows:
             yield from pa.ipc.open_stream(row["tokens"])
         return
-    vocabulary, number = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
-    offset, parts = 0, []
+    short = np.frombuffer(b"".join(r["words"] for r in rows), np.uint8).reshape(-1, HASH_BYTES)
+    vocabulary, number = np.unique(np.pad(short, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64)[:, 0], return_inverse=True)
+    number = number.astype(np.int32)
+    offset, parts, texts = 0, [], []
     for row in rows:
         planes = np.frombuffer(zstandard.decompress(row["tokens"]), np.uint8)
         width = len(planes) // (row["size"] * (len(frequent) + 1))
-        own = np.ascontiguousarray(planes.reshape(width, -1).T).view(f"u{width}").reshape(-1, row["size"]).astype(np.int64)
-        own[:-1] = number[offset + own[:-1]]
-        own[-1] += 2 * row["first"]
-        parts.append(own)
-        offset += len(row["words"]) // 8
-    *history, text = np.concatenate(parts, axis=1)
+        own = np.ascontiguousarray(planes.reshape(width, -1).T).view(f"u{width}").reshape(-1, row["size"])
+        parts.append(number[offset:][own[:-1]])
+        texts.append(own[-1].astype(np.int64) + 2 * row["first"])
+        offset += len(row["words"]) // HASH_BYTES
+    history, text = list(np.concatenate(parts, axis=1)), np.concatenate(texts)
+    del parts
     learn = (text & 1).astype(bool)
     texts, text = np.unique(text >> 1, return_inverse=True)
     sums, wanted, given = _score(vocabulary, history, learn, text, len(texts), frequent)
@@ -343,7 +349,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     packed = _deal(docs, frequent, shards).repartition(shards, "shard").sortWithinPartitions("shard")
     folder = run_folder(spark, "sequences")
     schema = "row long, doc_id long, learn boolean, n long, known int, missing int, base double, score float, word long, added float"
-    packed.mapInArrow(lambda batches: _score_shards(batches, frequent), schema).write.parquet(folder)
+    packed.mapInArrow(lambda batches: _score_shards(batches, frequent), schema).write.parquet(folder, compression="zstd")
 
     parts = spark.read.schema(schema).parquet(folder)
     counts = parts.where("row is null").select("word", F.col("n").alias("count"), "known")

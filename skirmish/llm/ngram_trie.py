@@ -17,6 +17,7 @@ import numpy as np
 WEIGHTS = 256  # different weights that a level tells apart
 LOW_BITS = 8
 BLOCK = 8  # bytes of the bit vector between two entries of the rank table
+_ONES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8), axis=1, kind="stable")  # places of the ones in each byte
 
 
 @dataclass
@@ -36,13 +37,17 @@ class MonotoneSequence:
                    np.append(0, np.cumsum(bits.sum(axis=1)))[:-1].astype(np.uint32))
 
     def at(self, places: np.ndarray) -> np.ndarray:
-        """The numbers at some places; of the bit vector, only the rows that hold them are unpacked."""
+        """The numbers at some places; of the bit vector, only the rows that hold them are read."""
         out = np.empty(len(places), np.int64)
         for k in range(0, len(places), 1 << 15):
             place = places[k:k + (1 << 15)]
             row = np.searchsorted(self.ranks, place, "right") - 1
-            seen = np.cumsum(np.unpackbits(self.high[row], axis=1), axis=1, dtype=np.uint8)
-            one = (seen <= (place - self.ranks[row])[:, None]).sum(axis=1)
+            high, left = self.high[row], place - self.ranks[row]  # ones to pass within the row
+            seen = np.cumsum(np.bitwise_count(high), axis=1, dtype=np.uint8)
+            byte = (seen <= left[:, None]).sum(axis=1)
+            here = np.arange(len(row))
+            left -= np.where(byte > 0, seen[here, byte - 1], 0)
+            one = byte * 8 + _ONES[high[here, byte], left]
             out[k:k + len(place)] = ((row * (8 * BLOCK) + one - place) << LOW_BITS) + self.low[place]
         return out
 
@@ -84,14 +89,17 @@ class NgramTrie:
         alive = np.arange(len(path[0]))
         begin, end = np.zeros(len(alive), np.int64), np.full(len(alive), len(self.levels[0].words))
         for level, word in zip(self.levels, path, strict=True):
-            node = _find(level.words, word[alive], begin, end)
-            alive, node = alive[node >= 0], node[node >= 0]
+            mine = word[alive]
+            new = np.ones(len(mine), bool)  # neighbours often share a node and are looked up once
+            new[1:] = (mine[1:] != mine[:-1]) | (begin[1:] != begin[:-1]) | (end[1:] != end[:-1])
+            heads = np.flatnonzero(new)
+            times = np.diff(np.append(heads, len(mine)))
+            node = _find(level.words, mine[heads], begin[heads], end[heads])
+            alive, node, times = alive[np.repeat(node >= 0, times)], node[node >= 0], times[node >= 0]
             found = np.full(len(word), np.nan)
-            found[alive] = level.scale[level.codes[node]]
+            found[alive] = np.repeat(level.scale[level.codes[node]], times)
             out.append(found)
-            heads = np.flatnonzero(np.append(True, node[1:] != node[:-1])[:len(node)])  # neighbours often share a node
-            times = np.diff(np.append(heads, len(node)))
-            begin, end = (np.repeat(level.children.at(node[heads] + k), times) for k in (0, 1))
+            begin, end = (np.repeat(level.children.at(node + k), times) for k in (0, 1))
         return out
 
     def save(self, folder: str | Path) -> None:
