@@ -70,7 +70,7 @@ def test_frequent_words_are_found_wherever_they_are_stored(spark):
     docs = spark.createDataFrame([(k, t, True) for k, t in enumerate(texts)], "doc_id long, text string, learn boolean").coalesce(1)
     [(words, counts)], learned, _ = lm.count_frequent(docs, 1)
     found = dict(zip(words.tolist(), counts.tolist(), strict=True))
-    the, der = next(lm.hash_words(pa.array(["the der"]))).hashes.tolist()
+    the, der = next(lm._chunks(iter([pa.RecordBatch.from_pydict({"text": ["the der"]})])))[0][0].tolist()
     assert (found[the], found[der], learned) == (1500, 300, 4 * 1800)
 
 
