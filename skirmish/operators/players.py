@@ -102,6 +102,26 @@ def top_assassins(t: Tables, player_id: int | None = None, k: int = 15) -> DataF
                     percent("kills", "total_deaths").alias("pct")))
 
 
+@on_tables
+def frequent_teammates(t: Tables, player_id: int | None = None, k: int = 15) -> DataFrame:
+    """For every player, those most often on their team, as a share of the player's rounds.
+
+    The join pairs players within a team of a round, so a player gives no more pairs per round than a
+    server has slots.
+    """
+    lines = t.playerstats.select("player_id", "round_id", "team").dropna().distinct()
+    mates = lines.withColumnRenamed("player_id", "mate_id")
+    own = _only(lines, "player_id", player_id)
+    together = (own.join(mates, ["round_id", "team"]).filter("player_id != mate_id")
+                .groupBy("player_id", "mate_id").agg(F.count_distinct("round_id").alias("rounds_together")))
+    top = top_per_group(together, ["player_id"], [F.col("rounds_together").desc(), F.col("mate_id")], k)
+    rounds = own.groupBy("player_id").agg(F.count_distinct("round_id").alias("rounds"))
+    names = t.players.select(F.col("id").alias("mate_id"), F.col("name").alias("mate_name"))
+    return (top.join(rounds, "player_id").join(names, "mate_id", "left")
+            .select("player_id", F.col("position").cast("long").alias("position"), "mate_id", "mate_name",
+                    "rounds_together", percent("rounds_together", "rounds").alias("pct")))
+
+
 @on_tables
 def player_map_performance(t: Tables, player_id: int | None = None, k: int = 20) -> DataFrame:
     """Each player's score, kills and deaths per map, best maps first, share of total score."""
@@ -279,3 +299,16 @@ SELECT player_id, row_number() OVER (PARTITION BY player_id
        nickname AS name, times_used AS usage_count
 FROM nicknames WHERE player_id IS NOT NULL
 """
+
+TEAMMATES_SQL = """
+WITH l AS (SELECT DISTINCT player_id, round_id, team FROM playerstats
+           WHERE player_id IS NOT NULL AND round_id IS NOT NULL AND team IS NOT NULL),
+     r AS (SELECT player_id, count(DISTINCT round_id) AS rounds FROM l GROUP BY player_id),
+     m AS (SELECT a.player_id, b.player_id AS mate_id, count(DISTINCT a.round_id) AS rounds_together
+           FROM l a JOIN l b ON a.round_id = b.round_id AND a.team = b.team AND a.player_id <> b.player_id
+           GROUP BY a.player_id, b.player_id),
+     n AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY rounds_together DESC, mate_id) AS position FROM m)
+SELECT n.player_id, n.position, n.mate_id, p.name AS mate_name, n.rounds_together,
+       CAST((2 * n.rounds_together * 10000 + r.rounds) // (2 * r.rounds) AS DOUBLE) / 100 AS pct
+FROM n JOIN r USING (player_id) LEFT JOIN players p ON p.id = n.mate_id WHERE n.position <= 15
+"""

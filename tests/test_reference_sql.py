@@ -34,6 +34,7 @@ CASES = [
     (players.player_vehicles, players.PLAYER_VEHICLE_TIMES_SQL),
     (players.top_victims, players.TOP_VICTIMS_SQL),
     (players.top_assassins, players.TOP_ASSASSINS_SQL),
+    (players.frequent_teammates, players.TEAMMATES_SQL),
     (players.player_map_performance, players.PLAYER_MAP_SCORES_SQL),
     (players.player_last_games, players.PLAYER_RECENT_GAMES_SQL),
     (players.player_nicknames, players.PLAYER_NICKNAMES_SQL),
