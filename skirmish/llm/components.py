@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 
 from skirmish.session import checkpoint_dir
 
+HUB_SHARE = 1000  # a node with more than one in so many of all edges is a hub; there are at most twice as many hubs
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _with_least(edges: DataFrame, total: int) -> DataFrame:
+    """Add to every edge ``m``, the smallest ``b`` of its ``a``.
+
+    The edges of a hub would all meet in one task. So the few hubs go to the edges instead.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > max(total // HUB_SHARE, HUB_SHARE)).drop("n"))
+    others = edges.join(hubs.select("a"), "a", "left_anti").join(least.drop("n"), "a")
+    return edges.join(hubs, "a").unionByName(others)
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m"))
-    near = both.join(least, "a").where("b > a")
+    near = _with_least(both, total).where("b > a")
     return near.select(F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    near = _with_least(edges, total)
+    return near.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -38,6 +49,6 @@ def components(edges: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == before or not now[0]:
             break
-        before, edges = now, _small_star(_large_star(edges))
+        before, edges = now, _small_star(_large_star(edges, now[0]), now[0])
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from skirmish.llm.components import components
 from skirmish.llm.count_tree import CountTree
 from skirmish.llm.jaccard_join import Levels, near_duplicates, one_of_each_group, set_keys
 
@@ -115,3 +116,26 @@ def test_a_repeated_id_loses_only_the_text_that_has_a_copy(spark):
     docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, None)], "doc_id long, text string")
     kept = one_of_each_group(docs).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, None)], key=str)
+
+
+def test_components_with_hubs(spark):
+    rng = random.Random(9)
+    low = [(0, k) for k in range(1, 3000)]  # a hub below its neighbours, one above, and one amid
+    high = [(k, 20000) for k in range(10000, 13000)]
+    amid = [(31500, k) for k in range(30000, 33000) if k != 31500]
+    chain = [(k, k + 1) for k in range(40000, 40060)]
+    pairs = [(rng.randrange(50000, 50400), rng.randrange(50000, 50400)) for _ in range(250)]
+    edges = [*low, *high, *amid, *chain, *pairs, (7, 7), (0, 5)]
+    root = {k: k for edge in edges for k in edge if edge[0] != edge[1]}
+
+    def find(k: int) -> int:
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for a, b in edges:
+        if a != b:
+            smaller, larger = sorted((find(a), find(b)))
+            root[larger] = smaller
+    found = components(spark.createDataFrame(edges, "a long, b long").repartition(6)).collect()
+    assert len(found) == len(root) and {r.node: r.root for r in found} == {k: find(k) for k in root}
