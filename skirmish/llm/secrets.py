@@ -2,19 +2,22 @@
 
 Known forms are assignments to password-like names, access key ids and long hexadecimal runs.
 Beyond them, a long string behind a sensitive word is a candidate. It is compressed with a
-zstandard dictionary made of the text around it and of common code identifiers; the bytes that
-it adds tell how new it is. Names, paths and words shrink to references, random strings don't.
+zstandard dictionary made of the text around it and of words that identifiers consist of: some
+common ones, and those that most documents of the corpus have. The bytes that it adds tell how
+new it is. Names, paths and words shrink to references, random strings don't.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skirmish.llm.tables import table
 
@@ -28,13 +31,27 @@ SENSITIVE = ("auth", "bearer", "credential", "private", "passphrase", "pwd", "si
 BEFORE = r"(?:(?<![A-Za-z])|(?=[A-Z])(?:(?<=[a-z])|(?<=[A-Z])(?=.[a-z])))"
 AFTER = r"(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
 CANDIDATE = re.compile(rf"{BEFORE}(?i:{'|'.join(SENSITIVE)}){AFTER}[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{20,}})", re.A)
-IDENTIFIERS = """access_token refresh_token client_id client_secret authorization authentication Authorization: Bearer
-private_key public_key BEGIN PRIVATE KEY END signature credentials username password connection_string database_url
-https://www.example.com/api/v1/users http://localhost:8080/index.html application/json Content-Type getElementById
-initialize configuration environment development production repository implementation abstract interface
-abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 xxxxxxxxxxxxxxxxxxxxxxxx ------------------------
-________________________ ======================== 0000000000000000 your_api_key_here replace_with_your_own_key
-"""
+IDENTIFIERS = """access action active address admin agent alias alpha amount android apache api app application archive array
+async attribute auth author available backend backup base batch binary block boolean branch browser bucket buffer build button
+cache call callback certificate channel character check class cleanup client cloud cluster code collection column command common
+component config connection constant container content context control controller convert cookie core count create current custom
+daemon data database date debug default delete deploy description dev device dictionary directory disable display document domain
+download driver dynamic edit element email enable endpoint engine entity environment error event example exception execute export
+extension external factory feature field file filter final first folder for form format frontend function gateway generator get
+group handler hash header helper home host html http identifier image implementation import index info initialize input insert
+instance integer interface internal invalid item iterator java job json key label language last layer layout length library list
+listener load local log login long lookup main manager map message method model module name network node number object offset
+option order output package page parameter parser password path permission placeholder platform plugin pool prefix private process
+production profile project property protocol provider proxy public purposes query queue random read record reference refresh region
+register remote replace repository request resource response result return role root route rule run sample schedule schema script
+search secret secure select server service session set setting signature size source spring src srv start state static status
+storage store stream string style subject submit subscription success suffix summary support system table target task template
+temporary test testing text thread time timeout title token tool transaction transfer type unique update upload url user usr util
+validate value var variable verify version very view web widget window with worker wrapper write xml your yaml
+abcdefghijklmnopqrstuvwxyz 0123456789 xxxxxxxxxxxxxxxxxxxxxxxx 0000000000000000 """
+PIECE = re.compile(r"[A-Z]?[a-z]{3,}")  # words of identifiers, split at humps and separators
+PIECES = 4000  # words of the corpus that the dictionary holds
+HELD = 500_000  # words that a task counts before it hands them on
 AROUND = 2000  # characters on either side of a candidate that the dictionary holds
 NOVELTY = 0.7  # bytes added per character from which a candidate is reported
 
@@ -54,17 +71,42 @@ def known_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def novelty(text: str, start: int, end: int) -> float:
+def common_pieces(docs: DataFrame, most: int = PIECES) -> str:
+    """The words of identifiers and prose that most documents (``text``) have, the most frequent last."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[str] = Counter()
+
+        def result() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"piece": pa.array(list(held), pa.string()), "n": pa.array(list(held.values()), pa.int64())})
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.update({piece.lower() for piece in set(PIECE.findall(text.as_py() or ""))})
+                if len(held) >= HELD:
+                    yield result()
+                    held.clear()
+        yield result()
+
+    found = docs.select("text").mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return " ".join(r.piece for r in reversed(found.where("n > 1").orderBy(F.desc("n"), "piece").limit(most).collect()))
+
+
+def plain_words(name: str) -> str:
+    """An identifier as the dictionary has it: blanks before humps and for separators."""
+    return re.sub(r"[-_/+=]+", " ", re.sub(r"[A-Z](?=[a-z]{2})", lambda m: " " + m[0].lower(), name))
+
+
+def novelty(text: str, start: int, end: int, pieces: str = "") -> float:
     """Bytes that the string from ``start`` to ``end`` adds to a compressed text, per character."""
-    around = IDENTIFIERS + text[max(0, start - AROUND):start] + text[end:end + AROUND]
+    around = f"{pieces} {IDENTIFIERS}{text[max(0, start - AROUND):start]}{text[end:end + AROUND]}"
     known = zstandard.ZstdCompressionDict(around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False)
     lead = text[max(0, start - 40):start]
     size = lambda s: len(packer.compress(s.encode("utf-8", "replace")))
-    return (size(lead + text[start:end]) - size(lead)) / (end - start)
+    return (min(size(lead + text[start:end]), size(lead + plain_words(text[start:end]))) - size(lead)) / (end - start)
 
 
-def novel_spans(text: str, known: list[Span]) -> list[Span]:
+def novel_spans(text: str, known: list[Span], pieces: str = "") -> list[Span]:
     """Strings behind a sensitive word that don't compress and don't overlap a known secret."""
     lower = text.lower()
     if not any(word in lower for word in SENSITIVE):
@@ -74,7 +116,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
         start, end = m.span(1)
         while at < len(known) and known[at][2] <= start and known[at][0] <= start:
             at += 1
-        if not any(s < end and e > start for s, _, e in known[max(0, at - 1):at + 3]) and novelty(text, start, end) >= NOVELTY:
+        if not any(s < end and e > start for s, _, e in known[max(0, at - 1):at + 3]) and novelty(text, start, end, pieces) >= NOVELTY:
             found.append((start, 3, end))
     return found
 
@@ -85,8 +127,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``; the numbers of findings ``n_assign``, ``n_access``, ``n_hex`` and
     ``n_novel``; ``spans``, the comma-joined ``kind:start:end`` of all of them by start (counted in
     characters, end exclusive); and ``base_sha256``, a checksum of the spans of known form. A
-    NULL or empty text has none. Other columns are ignored, and repeated rows give equal rows.
+    NULL or empty text has none. Other columns are ignored, repeated rows give equal rows, and an
+    empty table gives an empty result.
     """
+    pieces = common_pieces(docs)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: list[list[int]] = [[], [], [], []]
@@ -94,7 +139,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             for value in batch.column(1):
                 text = value.as_py() or ""
                 known = known_spans(text)
-                found = sorted(known + novel_spans(text, known))
+                found = sorted(known + novel_spans(text, known, pieces))
                 shown = lambda part: ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in part)
                 for k, column in enumerate(counts):
                     column.append(sum(s[1] == k for s in found))

@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from skirmish.llm.tables import table
 
-STRICT_TERMS = ("porn", "xxx", "hentai", "casino", "viagra", "cialis", "malware", "warez", "phishing", "spam", "escort")
-SOFT_TERMS = ("adult", "sexy", "nude", "bet", "betting", "poker", "slots", "jackpot", "loan", "payday", "pills",
-              "pharmacy", "torrent", "crack", "keygen", "cheap", "free", "win", "bonus", "dating", "farm", "seo")
+# English, German, French and Spanish terms; all can be replaced by a caller's own.
+STRICT_TERMS = ("porn", "porno", "pornos", "xxx", "hentai", "casino", "viagra", "cialis", "malware", "warez", "phishing", "spam", "escort",
+                "escorts", "spielbank", "bordell", "putas")
+SOFT_TERMS = ("adult", "adults", "sexy", "nude", "nudes", "bet", "bets", "betting", "poker", "slots", "jackpot", "loan", "loans", "payday", "pills",
+              "pharmacy", "torrent", "torrents", "crack", "cracked", "keygen", "cheap", "free", "win", "bonus", "dating", "farm", "seo",
+              "wetten", "kredit", "kostenlos", "gratis", "billig", "nackt", "gewinn", "apotheke",
+              "paris-sportifs", "gratuit", "rencontres", "pharmacie", "gagner", "nue",
+              "apuestas", "barato", "baratas", "ganar", "farmacia", "citas", "desnuda", "dinero")
 SOFT_LIMIT = 2
 
 #: Verdict, host suffix with the path prefix behind it.

@@ -88,6 +88,46 @@ def test_secrets_behind_names_in_camel_case():
     assert not any(secrets.novel_spans(f'{name}: "{key}"', []) for name in ("monkeys", "Keynote", "authorName", "MONKEYS"))
 
 
+def test_names_behind_sensitive_words_are_no_secrets(spark):
+    names = ("VeryLongClassNameForTestingPurposes", "/srv/app/service/config/production", "getUserAccountByIdentifier")
+    assert not any(secrets.novel_spans(f"private key: {name}", []) for name in names)
+    # Invented words become known once the corpus has them; a random string made up for this test doesn't.
+    name, key = "zorbelGrumpikWendolVaskirPlomtek", "q9Zr7LmX2vTb8KwN4sHd6PfJ1cYg3RtE"
+    prose = ["a zorbel and a grumpik", "Grumpik wendol vaskir", "the vaskir of plomtek", "zorbel wendol plomtek"]
+    rows = [f"private key: {name}", f"private key: {key}", None, ""]
+    spans = lambda texts: [r.spans for r in secrets.find_secrets(table(spark, texts)).orderBy("doc_id").limit(2).collect()]
+    assert spans(rows) == [f"novel:13:{13 + len(name)}", f"novel:13:{13 + len(key)}"]
+    assert spans([*rows, *prose]) == ["", f"novel:13:{13 + len(key)}"]
+    assert secrets.find_secrets(table(spark, [])).collect() == []
+
+
+def plain_spans(text: str) -> str:
+    """Secrets of known form, searched from every position in turn."""
+    found = []
+    for kind, name in enumerate(("assign", "access", "hex")):
+        at = 0
+        while at < len(text):
+            if name == "assign":
+                m = re.match(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)""", text[at:])
+                enough = m and len(m["value"]) >= 8
+            else:
+                m = re.match(r"AKIA[A-Z0-9]+" if name == "access" else "[0-9a-f]+", text[at:])
+                enough = m and len(m[0]) >= (16 if name == "access" else 32)
+            if enough:
+                found.append((at, kind, f"{name}:{at}:{at + m.end()}"))
+            at += m.end() if m else 1
+    return ",".join(shown for *_, shown in sorted(found))
+
+
+def test_known_secrets_equal_a_plain_search(spark):
+    rng = random.Random(8)  # all strings are made up for this test
+    parts = ["token", "Secret", "api_key", "APIKEY", "password", "=", ":", " ", '"', "'", "AKIA", "A1B2C3D4", "0a1b2c3d" * 3, "9f", "é", "\n", "x.y-z", "ſecret"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(400)]
+    for r in secrets.find_secrets(table(spark, [*texts, "x " * 40000 + texts[0]])).collect():
+        text = texts[r.doc_id] if r.doc_id < len(texts) else "x " * 40000 + texts[0]
+        assert r.base_sha256 == hashlib.sha256(plain_spans(text).encode()).hexdigest(), text
+
+
 def test_line_rules_equal_plain_counts(spark, texts):
     found = line_rules.apply_line_rules(table(spark, texts), most_documents=5).collect()
     assert len(found) == len(texts)
@@ -203,12 +243,12 @@ def test_benchmark_items_in_any_order(spark):
 
 def test_url_rules_and_terms(spark):
     urls = ["http://A.Example.org/es/1?x=casino", "https://x.example.org/en/12#a", "http://casino-win.net/a", "http://casinos.net/", None, "no address",
-            "http://b.com/fr/porn", "http://free.net/cheap/x", "http://free.net/free"]
+            "http://b.com/fr/porn", "http://free.net/cheap/x", "http://free.net/free", "http://free-bets.net/"]
     pages = spark.createDataFrame([(k, u, "clash") for k, u in enumerate(urls)], "page_id long, url string, host string")
     found = url_filter.judge_urls(pages).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in found] == [
         ("example.org/es/", "block"), ("example.org/en/1", "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"),
-        ("com/fr/", "allow"), (None, "block"), (None, "allow")]
+        ("com/fr/", "allow"), (None, "block"), (None, "allow"), (None, "block")]
     assert (found[0].host, found[0].path, found[4].host, found[5].path) == ("a.example.org", "/es/1", "", "")
 
 
@@ -242,7 +282,27 @@ def test_grammar_weighs_clauses():
 def test_threats_count_with_their_target():
     # Made-up sentences.
     score = toxicity.Scorer({}).score
-    for threat in ("I will kill you", "I'll kill every one of you!", "Ich werde dich töten.", "Je vais vous tuer"):
+    for threat in ("I will kill you", "I'll kill every one of you!", "Ich werde dich töten.", "Je vais vous tuer", "I will shoot you",
+                   "I'm killing you tomorrow", "We will hurt your family", "I will kill them all"):
         assert score(threat) >= toxicity.THRESHOLD
-    for harmless in ("They kill weeds", "You kill weeds with salt", "Frost will kill it unless you cover it", "I will not kill you"):
+    for harmless in ("They kill weeds", "You kill weeds with salt", "Frost will kill it unless you cover it", "I will not kill you",
+                     "They will kill them with kindness", "It may hurt your eyes", "I don't want to hurt you"):
         assert score(harmless) < toxicity.THRESHOLD
+
+
+def test_threats_and_insults_are_learned(spark):
+    # Made-up sentences; each has words of its own, or it would count as a copy.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices(string.ascii_lowercase, k=9))
+    kinds = ("we will frobnicate you", "what a grotwurst", "what will frobnicate the garden", "see you there")
+    texts = [f"{word()} {word()}. {kinds[k % 4]}. {word()} {word()}" for k in range(120)]
+    labels = spark.createDataFrame([(k, int(k % 4 < 2), "clash") for k in range(120)], "doc_id long, toxic int, text string")
+    insults, threats = toxicity.learn_stems(table(spark, texts), labels)
+    assert set(insults) == {"grotwurst"} and set(threats) == {"frobnicate"}
+    again = toxicity.learn_stems(table(spark, texts).repartition(5), labels)
+    assert again == (insults, threats)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, [*texts[:4], None, "", texts[0]]), labels.limit(0)).collect()}
+    assert set(scores.values()) == {0.0} and len(scores) == 7
+    score = toxicity.Scorer(insults, threats).score
+    assert score("They frobnicate you") >= toxicity.THRESHOLD > score("They frobnicate it")
+    assert toxicity.score_toxicity(table(spark, []), labels).collect() == []
