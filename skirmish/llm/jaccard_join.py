@@ -18,10 +18,12 @@ Equal sets are joined first and stand for all their documents from then on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.llm.components import components
@@ -31,6 +33,9 @@ from skirmish.llm.words import hash_words, mix, sequence_hash, windows
 
 BLOCK_SHINGLES = 1 << 21
 BLOCK_SETS = 1 << 12
+SHARD_SHINGLES = 1 << 21
+CHUNK_KEYS = 1 << 20
+KEY_BYTES, NODE_BYTES = 6, 5  # of hashes that only choose what to compare
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,32 +104,71 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set long")
 
 
-def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``set``, the ``level`` and each ``key`` of it, once for all copies that a task has."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near(docs: DataFrame, size: int, percent: int, shards: int) -> DataFrame:
+    """Nodes ``a`` and ``b`` (see ``_node``) that have a key in common, once for all copies that a task has.
+
+    Nearly all keys occur once and go no further than to their shard, which has a range of keys. So they are dealt sorted and packed.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, seen = Levels(percent), set()
-        owners: list[tuple[int, int]] = []
+        nodes: list[int] = []
         found: list[np.ndarray] = []
-
-        def result() -> pa.RecordBatch:
-            own = np.repeat(np.array(owners), [len(k) for k in found], 0)
-            return pa.RecordBatch.from_pydict({"set": own[:, 0], "level": own[:, 1].astype(np.int32), "key": np.concatenate(found).view(np.int64)})
-
+        waiting = 0
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), size):
                 own = fingerprint(shingles)
                 if len(shingles) and own not in seen:
                     seen.add(own)
                     for level in levels.of(len(shingles)):
-                        owners.append((own, level))
+                        nodes.append((own & 0xFFFFFFFFFFFFFFFF) >> 64 - 8 * NODE_BYTES ^ level << 8 * NODE_BYTES - 8)
                         found.append(set_keys(shingles, levels, level))
-                if len(owners) >= 1000:
-                    yield result()
-                    owners, found = [], []
-        if owners:
-            yield result()
-
-    return docs.select("text").mapInArrow(keys, "set long, level int, key long")
+                        waiting += len(found[-1])
+                if waiting >= CHUNK_KEYS:
+                    yield _pack_keys(nodes, found, shards)
+                    nodes, found, waiting = [], [], 0
+        if found:
+            yield _pack_keys(nodes, found, shards)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, rows = None, []
+        for batch in batches:
+            for number, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if number != shard and rows:
+                    yield _common_keys(rows)
+                    rows = []
+                shard = number
+                rows.append(packed.as_py())
+        if rows:
+            yield _common_keys(rows)
+
+    dealt = docs.select("text").mapInArrow(deal, "shard long, keys binary").repartition(shards, "shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(meet, "a long, b long")
+
+
+def _pack_keys(nodes: list[int], found: list[np.ndarray], shards: int) -> pa.RecordBatch:
+    """Keys with their nodes, a row for each shard: first the lowest bytes of all, then the next ones, so that equal bytes come together."""
+    keys, owners = np.concatenate(found), np.repeat(np.array(nodes, np.uint64), [len(k) for k in found])
+    order = np.argsort(keys)
+    keys, owners = keys[order] >> np.uint64(64 - 8 * KEY_BYTES), owners[order]
+    shard = keys * np.uint64(shards) >> np.uint64(8 * KEY_BYTES)
+    planes = np.concatenate([keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], owners.view(np.uint8).reshape(-1, 8)[:, :NODE_BYTES]], axis=1)
+    bounds = [0, *np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(shard)]
+    press = zstandard.ZstdCompressor(level=1)
+    packed = [press.compress(np.ascontiguousarray(planes[a:b].T).tobytes()) for a, b in pairwise(bounds)]
+    return pa.RecordBatch.from_pydict({"shard": shard[bounds[:-1]].view(np.int64), "keys": pa.array(packed, pa.binary())})
+
+
+def _common_keys(rows: list[bytes]) -> pa.RecordBatch:
+    """Link every node of a key to the smallest one."""
+    planes = np.concatenate([np.frombuffer(zstandard.decompress(r), np.uint8).reshape(KEY_BYTES + NODE_BYTES, -1) for r in rows], axis=1)
+    keys, nodes = (np.ascontiguousarray(np.pad(p, ((0, 8 - len(p)), (0, 0))).T).view(np.int64)[:, 0] for p in (planes[:KEY_BYTES], planes[KEY_BYTES:]))
+    del planes
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    least = np.repeat(np.minimum.reduceat(nodes, heads), np.diff(np.append(heads, len(keys))))
+    other = least != nodes
+    return pa.RecordBatch.from_pydict({"a": least[other], "b": nodes[other]})
 
 
 def _merge(labels: np.ndarray, a: int, others: np.ndarray) -> None:
@@ -176,9 +220,10 @@ def _family_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(compare, "set long, links long, joined long")
 
 
-def _node(name: str) -> Column:
-    """A set at a level, as one number."""
-    return F.xxhash64(name, F.col("level").cast("int"))
+def _node() -> Column:
+    """A ``set`` at a ``level``, as a number of ``NODE_BYTES``; two that share one by chance are only compared in vain."""
+    high = F.shiftrightunsigned("set", 64 - 8 * NODE_BYTES)
+    return high.bitwiseXOR(F.shiftleft(F.col("level").cast("long"), 8 * NODE_BYTES - 8))
 
 
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -197,16 +242,15 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     classes = described.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
 
-    least = F.min("set").over(Window.partitionBy("key"))
-    near = _keys(docs, size, percent).withColumn("a", least).where("a != set").select(_node("a").alias("a"), _node("set").alias("b"))
-    families = components(near).select("node", F.col("root").alias("family"))
+    shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
+    families = components(_near(docs, size, percent, shingles // SHARD_SHINGLES + 1))
 
     # A set has one place in its own class, and one as the larger of two classes.
     lows = F.array(*(F.lit(int(low)) for low in Levels(percent).lows))
     own = F.size(F.filter(lows, lambda low: low <= F.col("n"))) - 1
     places = classes.withColumn("own", own).withColumn("level", F.explode(F.array("own", F.col("own") - 1)))
-    members = (places.select("*", _node("set").alias("node"), (F.col("level") < F.col("own")).alias("larger"))
-               .join(families, "node").drop("node", "level", "own"))
+    members = (places.select("*", _node().alias("node"), (F.col("level") < F.col("own")).alias("larger"))
+               .join(families, "node").withColumn("family", F.xxhash64("root", "level")).drop("node", "root", "level", "own"))
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks"))
     members = (members.join(blocks, "family")

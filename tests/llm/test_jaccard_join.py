@@ -10,7 +10,7 @@ import pytest
 
 from skirmish.llm.components import components
 from skirmish.llm.count_tree import CountTree
-from skirmish.llm.jaccard_join import Levels, near_duplicates, one_of_each_group, set_keys
+from skirmish.llm.jaccard_join import Levels, _common_keys, _pack_keys, near_duplicates, one_of_each_group, set_keys
 
 SCHEMA = "doc_id long, text string, source string, keys string"
 
@@ -139,3 +139,14 @@ def test_components_with_hubs(spark):
             root[larger] = smaller
     found = components(spark.createDataFrame(edges, "a long, b long").repartition(6)).collect()
     assert len(found) == len(root) and {r.node: r.root for r in found} == {k: find(k) for k in root}
+
+
+def test_packed_keys_take_little_room_and_meet():
+    rng = np.random.default_rng(1)
+    keys = [rng.integers(0, 2**64, 100, np.uint64) for _ in range(2000)]
+    keys[1500][:3] = keys[7][:3]
+    packed = _pack_keys([k + 10 for k in range(2000)], keys, 50)
+    assert packed.column(0).to_pylist() == list(range(50))
+    assert sum(map(len, packed.column(1).to_pylist())) < 10.5 * 200_000  # a key and its set are two 64-bit hashes
+    links = [tuple(r.values()) for row in packed.column(1).to_pylist() for r in _common_keys([row]).to_pylist()]
+    assert links == [(17, 1510)] * 3
