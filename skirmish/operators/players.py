@@ -6,11 +6,12 @@ Every list is computed for all players at once: facts are aggregated to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.columns import clock, name_search, percent, ratio
 from skirmish.functions.ordering import number_rows, top_per_group
+from skirmish.functions.team_mates import shared_rounds
 from skirmish.operators.games import SURVIVING_GAMES_SQL, surviving_games
 from skirmish.operators.ranking import RANKING_TABLE_SQL, stored_ranking
 from skirmish.sources.tables import Tables, on_tables
@@ -104,22 +105,17 @@ def top_assassins(t: Tables, player_id: int | None = None, k: int = 15) -> DataF
 
 @on_tables
 def frequent_teammates(t: Tables, player_id: int | None = None, k: int = 15) -> DataFrame:
-    """For every player, those most often on their team, as a share of the player's rounds.
-
-    The join pairs players within a team of a round, so a player gives no more pairs per round than a
-    server has slots.
-    """
-    lines = t.playerstats.select("player_id", "round_id", "team").dropna().distinct()
-    mates = lines.withColumnRenamed("player_id", "mate_id")
-    own = _only(lines, "player_id", player_id)
-    together = (own.join(mates, ["round_id", "team"]).filter("player_id != mate_id")
-                .groupBy("player_id", "mate_id").agg(F.count_distinct("round_id").alias("rounds_together")))
-    top = top_per_group(together, ["player_id"], [F.col("rounds_together").desc(), F.col("mate_id")], k)
-    rounds = own.groupBy("player_id").agg(F.count_distinct("round_id").alias("rounds"))
+    """For every player, those most often on their team, as a share of the player's rounds."""
+    lines = t.playerstats.select("player_id", "round_id", "team").dropna()
+    shared = shared_rounds(lines, k, player_id)
+    own = F.col("mate_id") == F.col("player_id")
+    # Everyone comes first in their own list, with all their rounds.
+    top = top_per_group(shared, ["player_id"], [own.desc(), F.col("rounds").desc(), F.col("mate_id")], k + 1)
+    top = top.withColumn("all_rounds", F.max(F.when(own, F.col("rounds"))).over(Window.partitionBy("player_id"))).where(~own)
     names = t.players.select(F.col("id").alias("mate_id"), F.col("name").alias("mate_name"))
-    return (top.join(rounds, "player_id").join(names, "mate_id", "left")
-            .select("player_id", F.col("position").cast("long").alias("position"), "mate_id", "mate_name",
-                    "rounds_together", percent("rounds_together", "rounds").alias("pct")))
+    return (top.join(names, "mate_id", "left")
+            .select("player_id", (F.col("position") - 1).alias("position"), "mate_id", "mate_name",
+                    F.col("rounds").alias("rounds_together"), percent("rounds", "all_rounds").alias("pct")))
 
 
 @on_tables
