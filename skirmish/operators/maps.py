@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.columns import text_key
+from skirmish.functions.frequent_keys import frequent_parts, join_frequent
 from skirmish.functions.ordering import number_rows, top_per_group
 from skirmish.sources.tables import Tables, on_tables
 
@@ -141,7 +142,7 @@ def _player_names(t: Tables) -> DataFrame:
 @on_tables
 def map_best_rounds(t: Tables, mapid: str | None = None, k: int = 3) -> DataFrame:
     """For each map id, the ``k`` highest-scoring single stat lines."""
-    lines = _lines_on_maps(t, mapid).join(_player_names(t), "player_id")
+    lines = join_frequent(_lines_on_maps(t, mapid), _player_names(t), "player_id", frequent_parts(t.playerstats, "player_id"))
     top = top_per_group(lines, ["mapid"], [F.col("score").desc_nulls_last(), F.col("id")], k)
     return top.select("mapid", "position", "score", "kills", "deaths", "tks",
                       F.col("captures").alias("conquests"), "player_id", "player_name",
