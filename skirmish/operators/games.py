@@ -13,6 +13,7 @@ from skirmish.functions.columns import (
     seconds_between,
     text_key,
 )
+from skirmish.functions.frequent_keys import frequent_parts, join_frequent
 from skirmish.functions.ordering import number_rows, top_per_group, top_rows
 from skirmish.sources.tables import Tables, on_tables
 
@@ -197,7 +198,7 @@ def game_scoreboard(t: Tables, game_id: int | None = None) -> DataFrame:
         rounds = rounds.filter(F.col("game_id") == game_id)
     rounds = rounds.join(t.games.select(F.col("id").alias("game_id")), "game_id", "left_semi")
     players = t.players.select(F.col("id").alias("player_id"), F.col("name").alias("player_name"))
-    lines = (t.playerstats.join(rounds, "round_id").join(players, "player_id"))
+    lines = join_frequent(t.playerstats.join(rounds, "round_id"), players, "player_id", frequent_parts(t.playerstats, "player_id"))
     numbered = top_per_group(lines, ["game_id"],
                              [F.col("score").desc_nulls_last(), F.col("id")], None)
     return numbered.select("game_id", "position", "id", "round_id", "player_id", "player_name",
