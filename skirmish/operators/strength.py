@@ -6,6 +6,7 @@ kill of a strong player is worth more. The ratings are the fixed point of that r
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ def player_strength(t: Tables) -> DataFrame:
     kills = (t.kills_player.filter("player_id != victim_id and times_killed > 0")
              .groupBy("player_id", "victim_id").agg(F.sum("times_killed").alias("times")).checkpoint())
     killed = kills.groupBy("victim_id").agg(F.sum("times").alias("all_times"))
+    # Kept as dealt by victim, so that a round moves ratings only, not the edges.
     edges = kills.join(killed, "victim_id").select(
-        "player_id", "victim_id", (F.col("times") / F.col("all_times")).alias("share")).checkpoint()
+        "player_id", "victim_id", (F.col("times") / F.col("all_times")).alias("share")).repartition(
+        int(t.spark.conf.get("spark.sql.shuffle.partitions")), "victim_id").persist(StorageLevel.MEMORY_AND_DISK)
     ends = kills.select("player_id", F.lit(1).alias("victims"), F.lit(False).alias("was_killed")).union(
         kills.select("victim_id", F.lit(0), F.lit(True)))
     ratings = ends.groupBy("player_id").agg(
@@ -45,4 +48,5 @@ def player_strength(t: Tables) -> DataFrame:
         moved = ratings.withColumnRenamed("rating", "before").join(gained, "player_id", "left").withColumn("rating", new).checkpoint()
         change, shared = moved.agg(F.max(F.abs(F.col("rating") - F.col("before")) / F.col("rating")), unbeaten).first()
         ratings = moved.drop("before", "gained")
+    edges.unpersist()
     return ratings.select("player_id", "rating", "victims")
