@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.columns import text_key
-from skirmish.functions.frequent_keys import frequent_parts, join_frequent
 from skirmish.functions.ordering import number_rows, top_per_group
 from skirmish.sources.tables import Tables, on_tables
 
@@ -139,10 +138,23 @@ def _player_names(t: Tables) -> DataFrame:
     return t.players.select(F.col("id").alias("player_id"), F.col("name").alias("player_name"))
 
 
+def lines_in_reach(lines: DataFrame, players: DataFrame, k: int) -> DataFrame:
+    """The stat lines that can be among the ``k`` of their map id with the highest score.
+
+    The best score of the k-th best player is one that ``k`` lines reach, so lines below it are dropped before any are sorted.
+    """
+    best = (lines.filter(F.col("player_id").isNotNull()).groupBy("mapid", "player_id").agg(F.max("score").alias("reached"))
+            .join(players, "player_id", "left_semi"))
+    least = top_per_group(best, ["mapid"], [F.col("reached").desc_nulls_last(), F.col("player_id")], k).filter(F.col("position") == k)
+    return (lines.join(F.broadcast(least.select("mapid", "reached")), "mapid", "left")
+            .filter(F.col("reached").isNull() | (F.col("score") >= F.col("reached"))).drop("reached"))
+
+
 @on_tables
 def map_best_rounds(t: Tables, mapid: str | None = None, k: int = 3) -> DataFrame:
     """For each map id, the ``k`` highest-scoring single stat lines."""
-    lines = join_frequent(_lines_on_maps(t, mapid), _player_names(t), "player_id", frequent_parts(t.playerstats, "player_id"))
+    names = _player_names(t)
+    lines = lines_in_reach(_lines_on_maps(t, mapid), names, k).join(names, "player_id")
     top = top_per_group(lines, ["mapid"], [F.col("score").desc_nulls_last(), F.col("id")], k)
     return top.select("mapid", "position", "score", "kills", "deaths", "tks",
                       F.col("captures").alias("conquests"), "player_id", "player_name",

@@ -140,3 +140,13 @@ def test_jobs_write_their_tables(spark, data_dir, tmp_path):
     jobs.ban_sync_job(t, out)
     files = spark.read.text(f"{out}/ban_files")
     assert files.select("server_id").distinct().count() == t.server_files.filter("file_name = 'serverbanlist.con'").count()
+
+
+def test_few_lines_are_sorted_for_the_best_of_a_map(spark):
+    lines = spark.createDataFrame(
+        [("a", n, n % 10, n) for n in range(200)] + [("a", 200, 99, 999), ("a", 201, None, 999)]  # player 99 isn't known
+        + [("b", 300, 1, 5), ("b", 301, 1, None), ("b", 302, 2, 7)]
+        + [("c", 400 + n, n, None if n else 3) for n in range(4)], "mapid string, id long, player_id long, score long")
+    players = spark.createDataFrame([(n,) for n in range(10)], "player_id long")
+    found = {r.id for r in maps.lines_in_reach(lines, players, 3).collect()}
+    assert found == {197, 198, 199, 200, 201, 300, 301, 302, 400, 401, 402, 403}
