@@ -38,6 +38,7 @@ ORDER = 3  # words in the longest sequences
 BACKOFF = 5.0
 SHARD_TOKENS = 3 << 19
 CHUNK_TOKENS = 1 << 21
+PART_TOKENS = 1 << 18  # of a shard that are scored at once; scoring takes some 250 bytes a token
 FREQUENT = 1 / 10000  # share of all tokens from which a sequence isn't left to one shard
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand before and after every text
 HASH_BYTES = 6  # of the hash of a word; among 10 million words, hardly two have the same
@@ -150,8 +151,22 @@ def _part(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name]).cast(f.type, safe=False) if f.name in columns else pa.nulls(size, f.type) for f in PART], schema=PART)
 
 
+def _weight_limits(vocabulary: np.ndarray, history: np.ndarray, learn: np.ndarray, frequent: Frequent) -> list[tuple[float, float]]:
+    """For each length, the least and the greatest weight that sequences have in a trie of all these tokens, 0 included."""
+    out = []
+    for length, known in enumerate(frequent, 1):
+        hashes = vocabulary[history[1]] if length == 1 else _sequences([vocabulary[h] for h in history[:length]])[-1]
+        listed = _look_up(hashes, known)
+        own = np.sort(hashes[learn & (listed < 0)])
+        counts = np.diff(np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]]))) if len(own) else own
+        counts = np.concatenate([[c.min(), c.max()] for c in (counts, listed[listed > 0]) if len(c)] or [[BACKOFF]])
+        weights = np.log10(counts / BACKOFF)
+        out.append((weights.min(initial=0), weights.max(initial=0)))
+    return out
+
+
 def _score(vocabulary: np.ndarray, history: list[np.ndarray], learn: np.ndarray, text: np.ndarray, size: int,
-           frequent: Frequent) -> tuple[dict[str, np.ndarray], list[tuple], list[tuple]]:
+           frequent: Frequent, limits: list[tuple[float, float]] | None = None) -> tuple[dict[str, np.ndarray], list[tuple], list[tuple]]:
     """Score tokens by their histories, given as numbers of words in ``vocabulary``.
 
     Returns sums for each of ``size`` texts; the texts, hashes and summands of counts that are
@@ -179,7 +194,7 @@ def _score(vocabulary: np.ndarray, history: list[np.ndarray], learn: np.ndarray,
         counts.append(np.where(known >= 0, known, here))
 
     with np.errstate(divide="ignore"):
-        trie = NgramTrie.build(columns, [np.where(c > 0, np.log10(c / BACKOFF), np.nan) for c in counts])
+        trie = NgramTrie.build(columns, [np.where(c > 0, np.log10(c / BACKOFF), np.nan) for c in counts], limits)
     found = trie.look_up(columns)
     del trie, columns
 
@@ -291,8 +306,11 @@ def _to_bytes(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """Score all tokens of a shard; yields partial sums of texts, counts wanted for them, and counts of sequences."""
+def _score_shard(rows: list[dict], frequent: Frequent, part_tokens: int = PART_TOKENS) -> Iterator[pa.RecordBatch]:
+    """Score all tokens of a shard; yields partial sums of texts, counts wanted for them, and counts of sequences.
+
+    Tokens behind different words have no sequence in common, so they are scored in parts of about ``part_tokens``.
+    """
     if rows[0]["shard"] < 0:
         for row in rows:
             yield from pa.ipc.open_stream(row["tokens"])
@@ -308,16 +326,26 @@ def _score_shard(rows: list[dict], frequent: Frequent) -> Iterator[pa.RecordBatc
         parts.append(number[offset:][own[:-1]])
         texts.append(own[-1].astype(np.int64) + 2 * row["first"])
         offset += len(row["words"]) // HASH_BYTES
-    history, text = list(np.concatenate(parts, axis=1)), np.concatenate(texts)
-    del parts
+    history, text = np.concatenate(parts, axis=1), np.concatenate(texts)
+    del parts, own
     learn = (text & 1).astype(bool)
     texts, text = np.unique(text >> 1, return_inverse=True)
-    sums, wanted, given = _score(vocabulary, history, learn, text, len(texts), frequent)
-    yield _part(row=texts, **sums)
-    for text, word, unit in wanted:
-        yield _part(row=texts[text], word=word.view(np.int64), added=np.full(len(text), unit))
-    for word, count, length in given:
-        yield _part(word=word.view(np.int64), n=count, known=np.full(len(word), length))
+    text = text.astype(np.int32)
+    count = len(text) // part_tokens + 1
+    part = history[1] % count
+    limits = _weight_limits(vocabulary, history, learn, frequent) if count > 1 else None  # all parts round alike
+    total: dict[str, np.ndarray] = {}
+    for k in range(count):
+        at = np.flatnonzero(part == k)
+        if not len(at):
+            continue
+        sums, wanted, given = _score(vocabulary, [h[at] for h in history], learn[at], text[at], len(texts), frequent, limits)
+        total = {name: total.get(name, 0) + values for name, values in sums.items()}
+        for rows_of, word, unit in wanted:
+            yield _part(row=texts[rows_of], word=word.view(np.int64), added=np.full(len(word), unit))
+        for word, n, length in given:
+            yield _part(word=word.view(np.int64), n=n, known=np.full(len(word), length))
+    yield _part(row=texts, **total)
 
 
 def _score_shards(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:

@@ -65,8 +65,11 @@ class NgramTrie:
     levels: list[Level]
 
     @classmethod
-    def build(cls, path: list[np.ndarray], weights: list[np.ndarray]) -> NgramTrie:
-        """From sorted sequences, a column for each of their words, and the weight of each beginning; NaN leaves it out."""
+    def build(cls, path: list[np.ndarray], weights: list[np.ndarray], limits: list[tuple[float, float]] | None = None) -> NgramTrie:
+        """From sorted sequences, a column for each of their words, and the weight of each beginning; NaN leaves it out.
+
+        Weights are rounded to a scale between the least and the greatest of their level, or between its ``limits``.
+        """
         levels: list[Level] = []
         new = np.zeros(len(path[0]), bool)
         new[:1] = True
@@ -77,7 +80,8 @@ class NgramTrie:
             nodes.append((word[node], weight[node], parent[node]))
             parent = np.searchsorted(node, np.arange(len(new)), "right") - 1
         for depth, (word, weight, _) in enumerate(nodes):
-            scale = np.linspace(weight.min(initial=0), weight.max(initial=0), WEIGHTS)
+            low, high = limits[depth] if limits else (weight.min(initial=0), weight.max(initial=0))
+            scale = np.linspace(low, high, WEIGHTS)
             below = nodes[depth + 1][2] if depth + 1 < len(nodes) else np.zeros(0, np.int64)
             levels.append(Level(word, np.searchsorted((scale[1:] + scale[:-1]) / 2, weight).astype(np.uint8), scale,
                                 MonotoneSequence.build(np.searchsorted(below, np.arange(len(word) + 1)))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -104,3 +105,24 @@ def test_trie_from_mapped_files(tmp_path):
     for depth, found in enumerate(trie.look_up(list(asked.T)), 1):
         wanted = [weight.get(tuple(p[:depth]), np.nan) for p in asked.tolist()]
         np.testing.assert_allclose(found, wanted, atol=0.01)
+
+
+def test_a_shard_is_scored_in_parts():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 2000) % 50000) for _ in range(60)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "doc_id": range(60), "learn": [k % 3 > 0 for k in range(60)]})
+    [waiting] = lm._chunks(iter([batch]))
+    marks, none = (np.array([lm.BEGIN, lm.END]), np.array([40, 40])), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    rows = [r for r in lm._pack(waiting, 0, [marks, none, none], 1, 3).to_pylist() if r["shard"] >= 0]
+
+    def scored(part_tokens: int) -> tuple[list, int]:
+        tracemalloc.start()
+        out = pa.Table.from_batches(lm._score_shard(rows, [marks, none, none], part_tokens))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        columns = ("row", "word", "known", "n", "missing", "added", "base", "score")
+        return sorted([-1 if r[c] is None else r[c] for c in columns] for r in out.to_pylist()), most
+
+    (parts, less), (whole, most) = scored(8000), scored(1 << 30)
+    np.testing.assert_allclose(parts, whole, rtol=1e-5)
+    assert less < most / 2
