@@ -37,6 +37,7 @@ from skirmish.llm.tables import run_folder, table
 SEQUENCE = 1024
 SHARD_TOKENS = 1 << 22
 BATCH_ROWS = 1024
+REMEMBERED_LETTERS = 2_000_000  # of each kind of string; with their ids they take about 25 times as many bytes
 
 
 PLAIN = re.compile(r"[\t-\r -~\u00A1-\u00FF]*")  # characters that have one form and one small letter
@@ -70,7 +71,7 @@ class WordEncoder:
 
     _open: dict[str, WordEncoder] = {}
 
-    def __init__(self, path: str, most_letters: int = 10_000_000):
+    def __init__(self, path: str, most_letters: int = REMEMBERED_LETTERS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

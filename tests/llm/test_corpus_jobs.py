@@ -70,6 +70,18 @@ def test_words_are_encoded_as_in_their_text():
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_remembered_words_take_little_memory():
+    import os
+    import sys
+
+    words = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).words
+    words.encode = lambda word: b"1234"
+    entry = sys.getsizeof("w0000000") + sys.getsizeof(b"1234")
+    for k in range(1_000_000):
+        words[f"w{k:07}"]
+        assert k % 50_000 or sys.getsizeof(words) + len(words) * entry < 64e6
+
+
 def test_secrets(spark):
     # All credentials below are made up for this test.
     key = "q9Zr7LmX2vTb8KwN4sHd6PfJ1cYg3RtE"
