@@ -178,6 +178,12 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def poll_changes(polls: DataFrame) -> DataFrame:
+    """Distinct polls with only what segments and their pings are made from, saved once for all branches."""
+    return materialized(status_rows(polls).select(
+        "server_id", "poll_id", "ts", "online", "map_slug", "tickets_team1", "tickets_team2", "_slots"))
+
+
 def observations(status: DataFrame) -> DataFrame:
     """Online polls with their signature; ``pings`` has the names with a ping, how often, and its sum."""
     pings = F.transform(F.filter("_slots", lambda s: s["ping"] > 0), lambda s: F.struct(
@@ -193,7 +199,7 @@ def online_segments(status: DataFrame) -> DataFrame:
 @on_tables
 def segment_polls(t: Tables) -> DataFrame:
     """Online polls of each server cut into segments at map or ticket changes."""
-    segs = online_segments(materialized(status_rows(t.polls)))
+    segs = online_segments(poll_changes(t.polls))
     return segs.select("server_id", "poll_id", "ts", "segment", "signature", "closed")
 
 
@@ -223,7 +229,7 @@ def closed_segment_pings(segs: DataFrame) -> DataFrame:
 @on_tables
 def segment_pings(t: Tables) -> DataFrame:
     """Mean ping (> 0) of each name in each closed segment, to 1 dp, halves up."""
-    pings = closed_segment_pings(online_segments(materialized(status_rows(t.polls))))
+    pings = closed_segment_pings(online_segments(poll_changes(t.polls)))
     return pings.select("server_id", "segment", "name", "start_ts", "close_ts",
                         F.col("samples").cast("bigint"),
                         ratio("ping_sum", "samples", scale=1).alias("avg_ping"))
@@ -327,7 +333,7 @@ def ping_values(segs: DataFrame, players: DataFrame) -> DataFrame:
 @on_tables
 def ping_summary(t: Tables) -> DataFrame:
     """Each player's running average ping over closed segments, folded in time order."""
-    segs = online_segments(drop_late(materialized(status_rows(t.polls))))
+    segs = online_segments(drop_late(poll_changes(t.polls)))
     return fold_ping_values(ping_values(segs, t.players))
 
 
